@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,18 +9,32 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-def city_key_text(text: str | None) -> str | None:
-    """One key per place: NFKD form without combining marks, lower case, blanks collapsed."""
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-    return " ".join(stripped.lower().split())
+def _make_city_key():
+    # Built in a closure so the function travels to executors by value and workers do
+    # not need this package on their import path.
+    def city_key_text(text):
+        """One key per place: NFKD form without combining marks, lower case, blanks collapsed."""
+        import unicodedata
+        if text is None:
+            return None
+        decomposed = unicodedata.normalize("NFKD", text)
+        stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+        return " ".join(stripped.lower().split())
+    return city_key_text
+
+
+city_key_text = _make_city_key()
+
+
+def _make_city_key_udf():
+    key = _make_city_key()
+
+    def keys(texts: pd.Series) -> pd.Series:
+        return texts.map(key, na_action="ignore")
+    return pandas_udf(keys, StringType())
 
 
-@pandas_udf(StringType())
-def _city_key_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(city_key_text, na_action="ignore")
+_city_key_udf = _make_city_key_udf()
 
 
 def city_key(col: Column | str) -> Column:

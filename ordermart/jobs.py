@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import marts, staging
+from .plans import cohorts, customers, estimates, fulfillment, marts, quality, revenue, staging
 from .sources.raw import read_raw_tables
 
 
@@ -53,3 +53,268 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staged_inputs(spark, data_dir)
     return marts.customer_retention(s.orders, s.customers)
+
+
+# --- purchase history and cohorts -------------------------------------------------
+
+def _retention(s: Staged) -> DataFrame:
+    return marts.customer_retention(s.orders, s.customers)
+
+
+def _retention_with_account(s: Staged) -> DataFrame:
+    orders = marts.delivered_orders_with_person(s.orders, s.customers)
+    return marts.purchase_sequence(orders)
+
+
+def cohort_retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_rate(_retention(staged_inputs(spark, data_dir)))
+
+
+def repeat_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.repeat_order_distribution(_retention(staged_inputs(spark, data_dir)))
+
+
+def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.customer_churn(_retention(staged_inputs(spark, data_dir)))
+
+
+def cohort_retention_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_pivot(_retention(staged_inputs(spark, data_dir)))
+
+
+def cohort_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return cohorts.cohort_revenue_matrix(_retention(s), s.payments)
+
+
+def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return cohorts.cohort_ltv_curve(_retention(s), s.payments)
+
+
+def retention_by_first_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return cohorts.retention_by_first_payment_type(_retention(s), read_raw_tables(spark, data_dir).payments)
+
+
+def second_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.second_order_conversion(_retention(staged_inputs(spark, data_dir)))
+
+
+def days_between_orders_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.days_between_orders_histogram(_retention(staged_inputs(spark, data_dir)))
+
+
+def repeat_purchase_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.repeat_purchase_share_monthly(_retention(staged_inputs(spark, data_dir)))
+
+
+def churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return cohorts.churn_by_state(_retention_with_account(s), s.customers)
+
+
+# --- per person ------------------------------------------------------------------
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return customers.top_customers_by_spend(s.orders, s.payments, s.customers)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return customers.customer_lifetime_value(_retention(s), s.payments)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return customers.rfm_scores(_retention(s), s.payments)
+
+
+def order_history_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return customers.order_history_with_revenue(s.orders, s.customers, s.payments)
+
+
+def purchase_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return customers.purchase_episodes(s.orders, s.customers)
+
+
+def multi_account_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return customers.multi_account_persons(raw.customers, raw.orders)
+
+
+# --- revenue ---------------------------------------------------------------------
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.monthly_revenue(s.orders, s.payments)
+
+
+def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.revenue_by_payment_type(s.orders, s.payments)
+
+
+def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.revenue_by_state(s.orders, s.payments, s.customers)
+
+
+def top_cities_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.top_cities_by_revenue(s.orders, s.payments, s.customers)
+
+
+def running_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.running_revenue_total(s.orders, s.payments)
+
+
+def revenue_moving_average_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.revenue_moving_average_7d(s.orders, s.payments)
+
+
+def average_order_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.average_order_value_daily(s.orders, s.payments)
+
+
+def top_revenue_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.top_revenue_days_per_month(s.orders, s.payments)
+
+
+def year_over_year_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.year_over_year_monthly_revenue(s.orders, s.payments)
+
+
+def revenue_rollup_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.revenue_rollup_state_city(s.orders, s.payments, s.customers)
+
+
+def revenue_cube_type_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.revenue_cube_type_state(s.orders, s.payments, s.customers)
+
+
+def order_value_percentiles_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return revenue.order_value_percentiles_monthly(s.orders, s.payments)
+
+
+# --- fulfilment ------------------------------------------------------------------
+
+def delivery_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.delivery_time_monthly(read_raw_tables(spark, data_dir).orders)
+
+
+def late_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.late_delivery_rate(read_raw_tables(spark, data_dir).orders)
+
+
+def approval_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.approval_lag_daily(read_raw_tables(spark, data_dir).orders)
+
+
+def fulfillment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.fulfillment_funnel(read_raw_tables(spark, data_dir).orders)
+
+
+def order_status_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.order_status_monthly(staged_inputs(spark, data_dir).orders)
+
+
+def orders_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.orders_by_weekday_hour(staged_inputs(spark, data_dir).orders)
+
+
+def installments_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.installments_distribution(read_raw_tables(spark, data_dir).payments)
+
+
+# --- data quality ----------------------------------------------------------------
+
+def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_tables(spark, data_dir).orders
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.primary_key_violations(read_raw_tables(spark, data_dir))
+
+
+def invalid_purchase_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_purchase_timestamps(read_raw_tables(spark, data_dir).orders)
+
+
+def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.length_violations(read_raw_tables(spark, data_dir))
+
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_quality_report(read_raw_tables(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(read_raw_tables(spark, data_dir))
+
+
+def city_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.city_name_normalization(read_raw_tables(spark, data_dir).customers)
+
+
+def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return quality.orphan_payments(raw.payments, raw.orders)
+
+
+def orders_without_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return quality.orders_without_payments(raw.orders, raw.payments)
+
+
+def orders_unknown_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return quality.orders_unknown_customer(raw.orders, raw.customers)
+
+
+def accounts_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return quality.accounts_without_orders(raw.customers, raw.orders)
+
+
+def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_payment_rows(read_raw_tables(spark, data_dir).payments)
+
+
+def mixed_payment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mixed_payment_orders(read_raw_tables(spark, data_dir).payments)
+
+
+# --- approximate -----------------------------------------------------------------
+
+def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return estimates.approx_order_value_percentiles(s.orders, s.payments)
+
+
+def approx_distinct_buyers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_daily(_retention(staged_inputs(spark, data_dir)))
+
+
+def approx_distinct_persons_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_persons_by_state(read_raw_tables(spark, data_dir).customers)
+
+
+def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return estimates.sampled_revenue_estimate(s.orders, read_raw_tables(spark, data_dir).payments)
+
+
+def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_cities(read_raw_tables(spark, data_dir).customers)

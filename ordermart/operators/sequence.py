@@ -75,15 +75,18 @@ def ordered_sequence(
     running_sums = dict(running_sums or {})
     group_mins = dict(group_mins or {})
     original = df.columns
+    group_type = df.schema[group].dataType
     bucket_names = [name for name, _ in buckets]
 
     # Non-NULL group columns, so every join below is a plain equi-join on the same
     # columns the windows partition by.
+    # The group column itself is rebuilt from them at the end, so the row side and the
+    # summary side carry the same columns into the bucket shuffle and share it.
     rows = df.withColumns({
         "_g_null": F.col(group).isNull(),
         "_g_value": F.coalesce(F.col(group).cast("string"), F.lit("")),
         **{name: expr for name, expr in buckets},
-    })
+    }).drop(group)
     keys = ["_g_null", "_g_value", *bucket_names]
 
     local = Window.partitionBy(*keys).orderBy(*order)
@@ -123,7 +126,9 @@ def ordered_sequence(
     summary = summary.withColumns(summary_cols).select(*keys, *summary_cols.keys())
 
     joined = rows.join(summary, on=keys, how="inner")
-    out_cols: dict[str, Column] = {}
+    out_cols: dict[str, Column] = {
+        group: F.when(~F.col("_g_null"), F.col("_g_value")).cast(group_type),
+    }
     if seq:
         out_cols[seq] = (F.col("_s_off") + F.col("_l_rn")).cast("long")
     for out in lags:
@@ -132,4 +137,5 @@ def ordered_sequence(
         out_cols[out] = F.col(f"_s_sum_{out}") + F.col(f"_l_sum_{out}")
     for out, _ in group_mins.items():
         out_cols[out] = F.col(f"_s_min_{out}")
-    return joined.select(*original, *[c.alias(n) for n, c in out_cols.items()])
+    rest = [c for c in original if c != group]
+    return joined.select(*rest, *[c.alias(n) for n, c in out_cols.items()]).select(*original, *list(out_cols)[1:])
