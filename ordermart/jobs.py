@@ -7,12 +7,17 @@ tokens become NULL) and staging rules, and returns its result lazily.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import cohorts, customers, estimates, fulfillment, marts, quality, revenue, staging
-from .sources.raw import read_raw_tables
+from .plans import refresh
+from .plans.warehouse import Warehouse
+from .schemas import RAW_TABLES
+from .session import shared_dir
+from .sources.raw import read_raw_tables, source_path
 
 
 @dataclass
@@ -318,3 +323,43 @@ def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_top_cities(read_raw_tables(spark, data_dir).customers)
+
+
+# --- table-writing jobs -----------------------------------------------------------
+
+def parquet_sources(data_dir: str) -> list:
+    """The delivered files of a data folder as load sources, in load order."""
+    return [refresh.SourceFile(spec, source_path(data_dir, spec.name), "parquet") for spec in RAW_TABLES]
+
+
+def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared folder, with catalog schemas of its own."""
+    tag = uuid.uuid4().hex[:10]
+    return Warehouse(spark, f"{shared_dir(spark)}/warehouse-{tag}", prefix=f"wh{tag}_")
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    wh.init_tables()
+    report = refresh.load_raw_tables(wh, parquet_sources(data_dir))
+    return refresh.report_frame(spark, report).select("table_name", "status", "row_count")
+
+
+def refresh_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    wh.init_tables()
+    refresh.load_raw_tables(wh, parquet_sources(data_dir))
+    return refresh.report_frame(spark, refresh.refresh_staging(wh)).select("table_name", "row_count")
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    wh.init_tables()
+    refresh.load_raw_tables(wh, parquet_sources(data_dir))
+    refresh.refresh_staging(wh)
+    return refresh.report_frame(spark, refresh.build_marts(wh)).select("table_name", "row_count")
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    return refresh.report_frame(spark, refresh.full_refresh(wh, parquet_sources(data_dir)))

@@ -75,3 +75,12 @@ history AS (
 CUSTOMER_RETENTION_SQL = f"""WITH {HISTORY_CTES_SQL}
 SELECT cohort_month, customer_unique_id, days_since_prev_order, order_id, order_seq_num,
   prev_purchase_date, purchase_date FROM history"""
+
+
+ORACLES = {
+    "stage_customers": STAGE_CUSTOMERS_SQL,
+    "stage_orders": STAGE_ORDERS_SQL,
+    "stage_payments": STAGE_PAYMENTS_SQL,
+    "daily_revenue": DAILY_REVENUE_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+}
