@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -22,8 +24,12 @@ def _partitions(df: DataFrame) -> int:
 def prefix_counts(counts: DataFrame, value: str, count: str = "count") -> DataFrame:
     """For (value, count) rows with distinct non-NULL values: add ``below``, the total
     count of all rows with a strictly smaller value."""
+    # Range bounds come from sampling, so two evaluations may place a value in
+    # different partitions. The partition id is stored once (a reliable checkpoint in
+    # the shared folder) and both the per-partition totals and the rows read it.
+    shared_dir(counts.sparkSession)
     ranged = counts.repartitionByRange(_partitions(counts), F.col(value).asc()) \
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_order = Window.partitionBy("_pid").orderBy(F.col(value).asc())
     local = ranged.withColumns({
         "_below_local": F.coalesce(F.sum(count).over(

@@ -94,4 +94,4 @@ def installments_distribution(raw_payments: DataFrame, payment_type: str = "cred
     return (raw_payments.where(F.col("payment_type") == payment_type)
             .groupBy("payment_installments")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").cast(MONEY_SUM).alias("total_value"),
-                 F.avg("payment_value").cast("double").alias("avg_value")))
+                 (F.sum("payment_value").cast("double") / F.count("payment_value")).alias("avg_value")))

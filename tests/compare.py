@@ -26,10 +26,10 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (Decimal, int)):
-        return Decimal(v).quantize(Decimal("0.01")) if isinstance(v, Decimal) else v
+    if isinstance(v, Decimal):
+        return v.quantize(Decimal("0.01"))
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -37,6 +37,19 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    """Sort key with floats left out, so rows pair up before floats are compared."""
+    return tuple((0, "") if v is None else (1, "") if isinstance(v, float) else (2, repr(v)) for v in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of_duck(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
 
@@ -45,14 +58,20 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def same_rows(actual, expected, ordered=False):
+    """None when equal (floats within 1e-9), else a short description of the difference."""
+    if len(actual) != len(expected):
+        a, e = Counter(map(_key, actual)), Counter(map(_key, expected))
+        return (f"{len(actual)} rows vs {len(expected)} expected; only in result {list((a - e).items())[:3]}; "
+                f"only expected {list((e - a).items())[:3]}")
+    if not ordered:
+        actual, expected = sorted(actual, key=_key), sorted(expected, key=_key)
+    for x, y in zip(actual, expected):
+        if len(x) != len(y) or not all(_close(a, b) for a, b in zip(x, y)):
+            return f"row differs: {x} vs expected {y}"
+    return None
+
+
 def assert_same_rows(spark_df, con, sql, ordered=False):
-    expected = rows_of_duck(con, sql)
-    actual = rows_of_spark(spark_df)
-    if ordered:
-        assert actual == expected
-    else:
-        missing = Counter(expected) - Counter(actual)
-        extra = Counter(actual) - Counter(expected)
-        assert not missing and not extra, (
-            f"{len(actual)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; "
-            f"extra {list(extra.items())[:5]}")
+    problem = same_rows(rows_of_spark(spark_df), rows_of_duck(con, sql), ordered)
+    assert problem is None, problem
