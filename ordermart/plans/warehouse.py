@@ -105,14 +105,23 @@ class Warehouse:
             return {}
         return json.loads(self._read_small_file(f"{commits}/{names[-1]}"))["tables"]
 
-    def commit(self, layer: str, versions: dict[TableSpec, str], replace_schema: bool = False) -> None:
-        """Publish new versions of some tables of one layer in one step, then re-point
-        the catalog. Tables of the layer not named keep their current version."""
+    def commit_paths(self, layer: str, paths: dict[str, str]) -> None:
+        """Publish entries (name -> version folder) of a layer in one new commit file;
+        entries not named keep their current folder."""
         tables = dict(self.current(layer))
-        tables.update({spec.name: path for spec, path in versions.items()})
+        tables.update(paths)
         commit_id = new_version_id()
         self._write_small_file(f"{self._commit_dir(layer)}/{commit_id}.json",
                                json.dumps({"commit": commit_id, "tables": tables}, sort_keys=True))
+
+    def new_folder(self, layer: str, name: str) -> str:
+        """A fresh, never-used version folder for entry ``name`` of ``layer``."""
+        return f"{self._layer_dir(layer)}/{name}/v={new_version_id()}"
+
+    def commit(self, layer: str, versions: dict[TableSpec, str], replace_schema: bool = False) -> None:
+        """Publish new versions of some tables of one layer in one step, then re-point
+        the catalog. Tables of the layer not named keep their current version."""
+        self.commit_paths(layer, {spec.name: path for spec, path in versions.items()})
         for spec, path in versions.items():
             self._point(spec, path, replace_schema)
 
@@ -160,7 +169,7 @@ class Warehouse:
         """Write ``df`` as a new, unpublished version of ``spec``; returns its path and
         row count. Row checks passed as ``metrics`` are observed in the same pass, over
         all columns of ``df``; ``columns`` (default: all) are what is written."""
-        path = f"{self._layer_dir(spec.layer)}/{spec.name}/v={new_version_id()}"
+        path = self.new_folder(spec.layer, spec.name)
         obs = Observation(f"write_{spec.layer}_{spec.name}_{uuid.uuid4().hex[:6]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *(metrics or []))
         if columns is not None:
