@@ -1,7 +1,8 @@
 """Approximate aggregates for large histories, each with a stated error bound.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-  standard deviation of 1%; for small groups the sketch is exact (sparse form).
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg`` with 2^14 buckets,
+  relative standard error about 0.8%); small groups are counted exactly (list mode),
+  and sketches of groups can be merged later with ``hll_union_agg``.
 * Percentiles use Greenwald-Khanna summaries (``percentile_approx``): each returned
   value is an actual input value whose rank is within n / accuracy of the target.
 * Sampling keeps each row independently with a fixed probability; the seed is applied
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
@@ -23,7 +24,7 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, out: str,
     """Estimated distinct non-NULL ``value`` per group, with the exact row count ``rows``.
     With ``cap`` the estimate is limited to that column (a distinct count never exceeds it)."""
     agg = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"),
-                                  F.approx_count_distinct(value, DISTINCT_RSD).alias(out))
+                                  F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).alias(out))
     if cap:
         agg = agg.withColumn(out, F.least(F.col(out), F.col(cap)))
     return agg

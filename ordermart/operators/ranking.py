@@ -14,34 +14,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def prefix_counts(counts: DataFrame, value: str, count: str = "count") -> DataFrame:
+def prefix_counts(counts: DataFrame, value: str, count: str = "count", boundaries: Sequence | None = None) -> DataFrame:
     """For (value, count) rows with distinct non-NULL values: add ``below``, the total
-    count of all rows with a strictly smaller value."""
-    # Range bounds come from sampling, so two evaluations may place a value in
-    # different partitions. The partition id is stored once (a reliable checkpoint in
-    # the shared folder) and both the per-partition totals and the rows read it.
-    shared_dir(counts.sparkSession)
-    ranged = counts.repartitionByRange(_partitions(counts), F.col(value).asc()) \
-        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    local_order = Window.partitionBy("_pid").orderBy(F.col(value).asc())
-    local = ranged.withColumns({
-        "_below_local": F.coalesce(F.sum(count).over(
-            local_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "_part_total": F.sum(count).over(Window.partitionBy("_pid")),
-    })
-    totals = local.groupBy("_pid").agg(F.max("_part_total").alias("_part_total"))
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_offset")
-    return (local.join(F.broadcast(offsets), "_pid")
+    count of all rows with a strictly smaller value.
+
+    Values are split into ordered buckets by ``boundaries`` (sorted; by default
+    approximate quantiles of the values, one bucket per shuffle partition). A bucket is
+    a pure function of the value, so every evaluation places a value in the same bucket.
+    Per-bucket totals form a table with one row per bucket, broadcast to add offsets.
+    """
+    if boundaries is None:
+        boundaries = value_boundaries(counts, value, _partitions(counts))
+    bucket = _bucket_of(F.col(value), boundaries)
+    keyed = counts.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy("_bucket").orderBy(F.col(value).asc())
+    local = keyed.withColumn("_below_local", F.coalesce(F.sum(count).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    totals = keyed.groupBy("_bucket").agg(F.sum(count).alias("_bucket_total"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("_bucket", "_offset")
+    return (local.join(F.broadcast(offsets), "_bucket")
             .withColumn("below", (F.col("_offset") + F.col("_below_local")).cast("long"))
-            .drop("_pid", "_offset", "_below_local", "_part_total"))
+            .drop("_bucket", "_offset", "_below_local"))
+
+
+def value_boundaries(df: DataFrame, value: str, buckets: int) -> list:
+    """Up to ``buckets - 1`` distinct cut points splitting the values into similar parts
+    (approximate quantiles; only balance depends on them, never the result)."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(F.col(value).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
+    return sorted(set(c for c in cuts if c is not None))
+
+
+def _bucket_of(col: Column, boundaries: Sequence) -> Column:
+    """Number of boundaries strictly below the value: non-decreasing in the value."""
+    if not boundaries:
+        return F.lit(0)
+    cuts = F.array(*[F.lit(float(b)) for b in boundaries])
+    return F.size(F.filter(cuts, lambda b: b < col.cast("double")))
 
 
 def quantile_scores(df: DataFrame, value: str, out: str, buckets: int = 5, descending: bool = False) -> DataFrame:

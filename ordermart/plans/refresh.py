@@ -9,6 +9,7 @@ the same tables a clean run gives.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,17 @@ def load_raw_tables(wh: Warehouse, sources: list[SourceFile]) -> list[tuple]:
     return report
 
 
+def write_all(wh: Warehouse, frames: dict) -> dict:
+    """Write the tables of one layer as concurrent Spark jobs (the scheduler shares the
+    cluster between them); raises the first error after all writes have ended."""
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {spec: pool.submit(wh.write, df, spec) for spec, df in frames.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {spec: f.result() for spec, f in futures.items()}
+
+
 def refresh_staging(wh: Warehouse) -> list[tuple]:
     """Rebuild the three staging tables from raw and publish them together.
 
@@ -108,7 +120,7 @@ def refresh_staging(wh: Warehouse) -> list[tuple]:
         STAGING_ORDERS: staging.stage_orders(wh.table(RAW_ORDERS), dedupe=False),
         STAGING_PAYMENTS: staging.stage_payments(wh.table(RAW_PAYMENTS)),
     }
-    written = {spec: wh.write(df, spec) for spec, df in frames.items()}
+    written = write_all(wh, frames)
     wh.commit("staging", {spec: w.path for spec, w in written.items()})
     return [("staging", spec.qualified, "built", w.rows) for spec, w in written.items()]
 
@@ -121,7 +133,7 @@ def build_marts(wh: Warehouse) -> list[tuple]:
         MART_DAILY_REVENUE: marts.daily_revenue(orders, payments),
         MART_CUSTOMER_RETENTION: marts.customer_retention(orders, customers),
     }
-    written = {spec: wh.write(df, spec) for spec, df in frames.items()}
+    written = write_all(wh, frames)
     wh.commit("marts", {spec: w.path for spec, w in written.items()}, replace_schema=True)
     return [("marts", spec.qualified, "built", w.rows) for spec, w in written.items()]
 
