@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cohorts, customers, estimates, fulfillment, marts, quality, revenue, staging
+from .plans import cohorts, customers, estimates, fulfillment, marts, models, quality, revenue, staging
 from .plans import refresh
 from .plans.warehouse import Warehouse
 from .schemas import RAW_TABLES
@@ -363,3 +363,25 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     return refresh.report_frame(spark, refresh.full_refresh(wh, parquet_sources(data_dir)))
+
+
+# --- models ----------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return models.customer_segments_kmeans(_retention(s), s.payments)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return models.revenue_forecast(s.orders, s.payments)
+
+
+def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return models.churn_propensity(_retention(s), s.payments)
+
+
+def next_purchase_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return models.next_purchase_days(_retention(s), s.payments)
