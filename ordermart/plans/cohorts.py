@@ -146,9 +146,12 @@ def retention_by_first_payment_type(retention: DataFrame, raw_payments: DataFram
     typed = (firsts.join(first_payment_types(raw_payments), "order_id", "left")
              .select("customer_unique_id",
                      F.coalesce(F.col("payment_type"), F.lit("none")).alias("first_payment_type")))
-    active = (h.join(typed, "customer_unique_id")
+    # Distinct (person, offset) pairs first: a hot person shrinks to one row per month
+    # before the join with the per-person group.
+    pairs = h.select("customer_unique_id", "month_offset").distinct()
+    active = (pairs.join(typed, "customer_unique_id")
               .groupBy("first_payment_type", "month_offset")
-              .agg(F.count_distinct("customer_unique_id").alias("active_customers")))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
     return _rates(active, "first_payment_type", "group_size").select(
         "first_payment_type", "month_offset", "active_customers", "group_size", "retention_rate")
 

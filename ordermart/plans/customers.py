@@ -9,9 +9,8 @@ from ..operators.ranking import quantile_scores
 from ..session import shared_dir
 from ..operators.sequence import ordered_sequence, rank_buckets, time_buckets
 from .cohorts import history_with_order_revenue
-from .marts import (RETENTION_COLUMNS, delivered_orders_with_person, matched_order_revenue,
-                    order_payment_totals, purchase_sequence)
-from .revenue import with_account
+from .marts import RETENTION_COLUMNS, delivered_orders_with_person, order_payment_totals, purchase_sequence
+from .revenue import per_account_revenue
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -20,10 +19,10 @@ def top_customers_by_spend(staged_orders: DataFrame, staged_payments: DataFrame,
                            top: int = 100) -> DataFrame:
     """The ``top`` persons by spend on delivered orders; ties by person id, NULL spend last.
     Per-partition top-k then a merge: no global sort of all persons."""
-    orders = with_account(matched_order_revenue(staged_orders, staged_payments), staged_customers) \
+    accounts = per_account_revenue(staged_orders, staged_payments, staged_customers) \
         .where(F.col("customer_unique_id").isNotNull())
-    persons = orders.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").cast(MONEY_SUM).alias("spend"))
+    persons = accounts.groupBy("customer_unique_id").agg(
+        F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("spend"))
     order = [F.col("spend").desc_nulls_last(), F.col("customer_unique_id").asc()]
     best = persons.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),

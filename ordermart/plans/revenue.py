@@ -35,6 +35,23 @@ def with_account(df: DataFrame, staged_customers: DataFrame) -> DataFrame:
     return df.join(accounts, "customer_id", "inner")
 
 
+def per_account_revenue(staged_orders: DataFrame, staged_payments: DataFrame, staged_customers: DataFrame,
+                        by: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered revenue and order count per account (and ``by`` columns of the matched
+    rows), joined to the account. Aggregating per account before the join collapses the
+    hot reseller account to one row, so the join carries no skewed key. Each order has
+    one account, so sums and order counts add up exactly in later groupings."""
+    if by:
+        rows = matched_payment_rows(staged_orders, staged_payments)
+        agg = rows.groupBy("customer_id", *by).agg(
+            F.sum("payment_value").alias("revenue"), F.count(F.lit(1)).alias("payments"))
+    else:
+        rows = matched_order_revenue(staged_orders, staged_payments)
+        agg = rows.groupBy("customer_id").agg(
+            F.sum("order_revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    return with_account(agg, staged_customers)
+
+
 def monthly_revenue(staged_orders: DataFrame, staged_payments: DataFrame) -> DataFrame:
     """Revenue of delivered orders per purchase month (NULL month for NULL times)."""
     return (matched_order_revenue(staged_orders, staged_payments)
@@ -52,9 +69,9 @@ def revenue_by_payment_type(staged_orders: DataFrame, staged_payments: DataFrame
 
 def revenue_by_state(staged_orders: DataFrame, staged_payments: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Delivered orders with payments and their revenue per normalised buyer state."""
-    orders = with_account(matched_order_revenue(staged_orders, staged_payments), staged_customers)
-    return (orders.groupBy("customer_state")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").cast(MONEY_SUM).alias("revenue")))
+    accounts = per_account_revenue(staged_orders, staged_payments, staged_customers)
+    return (accounts.groupBy("customer_state")
+            .agg(F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
 
 
 def _by_city_key(per_spelling: DataFrame, sums: list[str], group: list[str] | None = None) -> DataFrame:
@@ -68,9 +85,9 @@ def _by_city_key(per_spelling: DataFrame, sums: list[str], group: list[str] | No
 def top_cities_by_revenue(staged_orders: DataFrame, staged_payments: DataFrame, staged_customers: DataFrame,
                           top: int = 20) -> DataFrame:
     """The ``top`` cities (by city key) with the highest delivered revenue."""
-    orders = with_account(matched_order_revenue(staged_orders, staged_payments), staged_customers)
-    per_spelling = orders.groupBy("customer_city").agg(
-        F.sum("order_revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    accounts = per_account_revenue(staged_orders, staged_payments, staged_customers)
+    per_spelling = accounts.groupBy("customer_city").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     cities = _by_city_key(per_spelling, ["revenue", "orders"])
     order = [F.col("revenue").desc_nulls_last(), F.col("city_key").asc()]
     best = cities.orderBy(*order).limit(top)
@@ -148,9 +165,9 @@ def year_over_year_monthly_revenue(staged_orders: DataFrame, staged_payments: Da
 def revenue_rollup_state_city(staged_orders: DataFrame, staged_payments: DataFrame,
                               staged_customers: DataFrame) -> DataFrame:
     """Revenue and orders per (state, city key), per state, and in total."""
-    orders = with_account(matched_order_revenue(staged_orders, staged_payments), staged_customers)
-    per_spelling = orders.groupBy("customer_state", "customer_city").agg(
-        F.sum("order_revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    accounts = per_account_revenue(staged_orders, staged_payments, staged_customers)
+    per_spelling = accounts.groupBy("customer_state", "customer_city").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     keyed = per_spelling.withColumn(
         "city_key", F.when(F.col("customer_city").isNotNull(), city_key("customer_city")))
     keyed = keyed.withColumn("city_key", F.when(F.col("city_key") != "", F.col("city_key")))
@@ -164,9 +181,9 @@ def revenue_rollup_state_city(staged_orders: DataFrame, staged_payments: DataFra
 def revenue_cube_type_state(staged_orders: DataFrame, staged_payments: DataFrame,
                             staged_customers: DataFrame) -> DataFrame:
     """Revenue and matched payment rows for every (payment type, state) grouping set."""
-    rows = with_account(matched_payment_rows(staged_orders, staged_payments), staged_customers)
+    rows = per_account_revenue(staged_orders, staged_payments, staged_customers, by=("payment_type",))
     cubed = rows.cube("payment_type", "customer_state").agg(
-        F.sum("payment_value").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("payments"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("payments").cast("long").alias("payments"),
         F.grouping("payment_type").alias("_gt"), F.grouping("customer_state").alias("_gs"))
     return cubed.select("payment_type", "customer_state", (F.col("_gt") == 1).alias("grouped_type"),
                         (F.col("_gs") == 1).alias("grouped_state"), "revenue", "payments")
