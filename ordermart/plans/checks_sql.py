@@ -500,7 +500,7 @@ UNION ALL SELECT 'marts', 'marts.daily_revenue', 'built', (SELECT count(*) FROM
 UNION ALL SELECT 'marts', 'marts.customer_retention', 'built', (SELECT count(*) FROM history)"""
 
 
-ORACLES = {
+STATEMENTS = {
     name.lower(): value
     for name, value in dict(globals()).items()
     if name.endswith("_SQL") and name[:-4].lower() in {
@@ -520,4 +520,4 @@ ORACLES = {
         "orders_unknown_customer", "accounts_without_orders", "duplicate_payment_rows", "mixed_payment_orders",
         "load_raw_tables", "refresh_staging", "build_marts", "full_refresh"}
 }
-ORACLES = {name[:-4]: sql for name, sql in ORACLES.items()}
+STATEMENTS = {name[:-4]: sql for name, sql in STATEMENTS.items()}

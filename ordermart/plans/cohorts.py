@@ -60,7 +60,7 @@ def person_churn(retention: DataFrame, inactive_days: int = 180, as_of=None) ->
         ref = h.agg(F.max("purchase_date").alias("_as_of"))
     else:
         ref = h.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
-    # One-row reference table: broadcasting it is bounded by construction.
+    # One-row as-of table: broadcasting it is bounded by construction.
     h = h.crossJoin(F.broadcast(ref)).where(F.col("purchase_date") <= F.col("_as_of"))
     per_person = h.groupBy("customer_unique_id", "cohort_month").agg(
         F.max("purchase_date").alias("last_purchase_date"), F.first("_as_of").alias("_as_of"))

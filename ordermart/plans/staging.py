@@ -1,7 +1,7 @@
 """Staging layer: cleaned copies of the raw tables.
 
 Inputs are raw tables "as loaded": whole-cell missing-value tokens are already NULL.
-``dedupe`` removes exact repeated rows, as the staging contract states. When the input's
+``dedupe`` removes exact repeated rows, as the staging layer defines. When the input's
 key is known to be unique (a validated raw table, or a source that promises it), every
 projected row already differs in its key, so the distinct is a no-op; passing
 ``dedupe=False`` then saves a full shuffle of the table without changing the result.
