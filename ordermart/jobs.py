@@ -223,6 +223,11 @@ def late_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.late_delivery_rate(read_raw_tables(spark, data_dir).orders)
 
 
+def late_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    return fulfillment.late_delivery_by_state(read_raw_tables(spark, data_dir).orders, s.customers)
+
+
 def approval_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.approval_lag_daily(read_raw_tables(spark, data_dir).orders)
 

@@ -348,6 +348,13 @@ SELECT CAST(date_trunc('month', CAST(pts AS DATE)) AS DATE) AS purchase_month, c
        sum(CASE WHEN CAST(dts AS DATE) > CAST(ets AS DATE) THEN 1 ELSE 0 END) / count(*) AS late_rate
 FROM ms WHERE order_status = 'delivered' AND pts IS NOT NULL AND dts IS NOT NULL AND ets IS NOT NULL GROUP BY 1"""
 
+LATE_DELIVERY_BY_STATE_SQL = f"""WITH {MILESTONES_CTE_SQL}
+SELECT upper(trim(c.customer_state)) AS customer_state, count(*) AS orders,
+       sum(CASE WHEN CAST(dts AS DATE) > CAST(ets AS DATE) THEN 1 ELSE 0 END) AS late_orders,
+       sum(CASE WHEN CAST(dts AS DATE) > CAST(ets AS DATE) THEN 1 ELSE 0 END) / count(*) AS late_rate
+FROM ms JOIN staged_customers c ON c.customer_id = ms.customer_id
+WHERE order_status = 'delivered' AND pts IS NOT NULL AND dts IS NOT NULL AND ets IS NOT NULL GROUP BY 1"""
+
 APPROVAL_LAG_DAILY_SQL = f"""WITH {MILESTONES_CTE_SQL}
 SELECT CAST(pts AS DATE) AS purchase_date, count(*) AS orders,
        avg(date_diff('microsecond', pts, ats) / 3600e6) AS avg_hours, max(date_diff('microsecond', pts, ats) / 3600e6) AS max_hours
@@ -513,7 +520,7 @@ STATEMENTS = {
         "year_over_year_monthly_revenue", "revenue_rollup_state_city", "revenue_cube_type_state",
         "order_value_percentiles_monthly", "top_customers_by_spend", "customer_lifetime_value", "rfm_scores",
         "order_history_with_revenue", "purchase_episodes", "multi_account_persons", "delivery_time_monthly",
-        "late_delivery_rate", "approval_lag_daily", "fulfillment_funnel", "order_status_monthly",
+        "late_delivery_rate", "late_delivery_by_state", "approval_lag_daily", "fulfillment_funnel", "order_status_monthly",
         "orders_by_weekday_hour", "installments_distribution", "normalize_missing_tokens",
         "primary_key_violations", "invalid_purchase_timestamps", "length_violations", "raw_quality_report",
         "column_profile", "city_name_normalization", "orphan_payments", "orders_without_payments",

@@ -38,14 +38,20 @@ def delivery_time_monthly(raw_orders: DataFrame) -> DataFrame:
                  F.max("days").alias("max_days")))
 
 
-def late_delivery_rate(raw_orders: DataFrame) -> DataFrame:
-    """Share of delivered orders whose delivery date is after the promised date."""
-    rows = (staged_with_milestones(raw_orders)
+def _delivered_with_promise(raw_orders: DataFrame) -> DataFrame:
+    """Delivered orders with a purchase time and valid delivery and promise times."""
+    return (staged_with_milestones(raw_orders)
             .where((F.col("order_status") == "delivered") & F.col("purchase_ts").isNotNull())
             .withColumns({"delivered_ts": parse_timestamp("order_delivered_customer_date"),
                           "estimate_ts": parse_timestamp("order_estimated_delivery_date")})
-            .where(F.col("delivered_ts").isNotNull() & F.col("estimate_ts").isNotNull()))
-    late = to_date("delivered_ts") > to_date("estimate_ts")
+            .where(F.col("delivered_ts").isNotNull() & F.col("estimate_ts").isNotNull())
+            .withColumn("late", to_date("delivered_ts") > to_date("estimate_ts")))
+
+
+def late_delivery_rate(raw_orders: DataFrame) -> DataFrame:
+    """Share of delivered orders whose delivery date is after the promised date."""
+    rows = _delivered_with_promise(raw_orders)
+    late = F.col("late")
     return (rows.groupBy(month_start(to_date("purchase_ts")).alias("purchase_month"))
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late_orders"))
             .withColumn("late_rate", F.col("late_orders").cast("double") / F.col("orders")))
@@ -95,3 +101,16 @@ def installments_distribution(raw_payments: DataFrame, payment_type: str = "cred
             .groupBy("payment_installments")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").cast(MONEY_SUM).alias("total_value"),
                  (F.sum("payment_value").cast("double") / F.count("payment_value")).alias("avg_value")))
+
+
+def late_delivery_by_state(raw_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Late-delivery share per buyer state (trimmed, upper case; missing as NULL), for
+    delivered orders of known accounts. Counted per account first, so the join with the
+    accounts carries one row per account even for a hot account."""
+    per_account = _delivered_with_promise(raw_orders).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("late").alias("late_orders"))
+    accounts = staged_customers.select("customer_id", F.upper(F.trim("customer_state")).alias("customer_state"))
+    return (per_account.join(accounts, "customer_id")
+            .groupBy("customer_state")
+            .agg(F.sum("orders").cast("long").alias("orders"), F.sum("late_orders").cast("long").alias("late_orders"))
+            .withColumn("late_rate", F.col("late_orders").cast("double") / F.col("orders")))
