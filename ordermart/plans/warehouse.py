@@ -135,7 +135,12 @@ class Warehouse:
         if exists:
             # External table: dropping the catalog entry keeps every version folder.
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+
+    def _mkdirs(self, path: str) -> None:
+        p, fs = self._fs_path(path)
+        fs.mkdirs(p)
 
     # --- setup -------------------------------------------------------------------
     def init_layers(self, layers=LAYERS) -> None:
@@ -158,8 +163,10 @@ class Warehouse:
                 if spec.name in committed:
                     self._point(spec, committed[spec.name], replace_schema=True)
                 else:
-                    empty = self.spark.createDataFrame([], spec.schema)
-                    missing[spec] = self.write(empty, spec).path
+                    # An empty version folder; the declared schema comes from the catalog entry.
+                    folder = self.new_folder(spec.layer, spec.name)
+                    self._mkdirs(folder)
+                    missing[spec] = folder
             if missing:
                 self.commit(layer, missing, replace_schema=True)
 
