@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ordermart.functions import (MISSING_TOKENS, is_valid_timestamp_text, month_offset, normalize_nulls,
                                  parse_timestamp)

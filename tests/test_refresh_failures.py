@@ -1,6 +1,5 @@
 """A refresh with one bad delivery: the error propagates and tables keep their rows."""
 
-import os
 
 import pytest
 
