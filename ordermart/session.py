@@ -35,8 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or already set on the context).
-    Only when neither is set, as in a local test session, a fresh local folder is
-    created and registered as the checkpoint folder.
+    Only when neither is set and the session runs in local mode, as in tests, a fresh
+    local folder is created and registered; a cluster session without the setting is an
+    error, since executors on other machines cannot share a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="ordermart-")
     sc.setCheckpointDir(local)
     return local
