@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import days_between, month_start, to_date
 from ..operators.sequence import ordered_sequence, time_buckets
+from ..operators.skew import salted_lookup_join
 
 DELIVERED = "delivered"
 
@@ -54,13 +55,13 @@ def delivered_orders_with_person(staged_orders: DataFrame, staged_customers: Dat
                                  status: str = DELIVERED) -> DataFrame:
     """Delivered orders of known accounts with the person behind the account.
 
-    Columns: customer_unique_id, order_id, customer_id, order_purchase_timestamp.
-    The account side is not broadcast: it grows with the orders. A hot account is a
-    skewed sort-merge join partition, which adaptive execution splits.
+    Columns: customer_id, order_id, order_purchase_timestamp, customer_unique_id.
+    The account side is not broadcast: it grows with the orders. A hot account (one
+    reseller places a tenth of all orders) is salted over several tasks.
     """
     orders = delivered(staged_orders, status).select("order_id", "customer_id", "order_purchase_timestamp")
     accounts = staged_customers.select("customer_id", "customer_unique_id")
-    return orders.join(accounts, "customer_id", "inner")
+    return salted_lookup_join(orders, accounts, "customer_id", identity=["order_id"])
 
 
 def purchase_sequence(orders_with_person: DataFrame, revenue_col: str | None = None) -> DataFrame:

@@ -90,3 +90,17 @@ def test_nearest_rank_values_brute_force(spark):
         assert out[g]["n"] == n
         assert out[g]["p50"] == vals[math.ceil(n / 2) - 1]
         assert out[g]["p90"] == vals[math.ceil(9 * n / 10) - 1]
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from ordermart.operators.skew import hot_keys, salted_lookup_join
+    rnd = random.Random(13)
+    rows = [(f"o{i}", "hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{rnd.randrange(200)}")) for i in range(3000)]
+    big = spark.createDataFrame(rows, "order_id string, key string")
+    lookup = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k1", "B")] + [(f"k{i}", f"v{i}") for i in range(2, 150)],
+                                   "key string, value string")
+    assert [r["key"] for r in hot_keys(big, "key", max_hot=10).collect()] == ["hot"]
+    got = sorted(tuple(r) for r in salted_lookup_join(big, lookup, "key", ["order_id"], salts=8, max_hot=10)
+                 .select("order_id", "key", "value").collect())
+    exp = sorted(tuple(r) for r in big.join(lookup, "key").select("order_id", "key", "value").collect())
+    assert got == exp

@@ -12,9 +12,20 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def single_task_steps(plan: str) -> list[str]:
+    """Operators fed by a single-partition exchange, other than keyless aggregates
+    (which move one partial row per partition)."""
+    lines = plan.split("\n")
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line and i > 0 and "HashAggregate(keys=[]" not in lines[i - 1]:
+            found.append(lines[i - 1].strip())
+    return found
+
+
 def test_retention_plan_is_parallel_and_jvm_only(spark):
     plan = plan_text(jobs.customer_retention(spark, DATA))
-    assert "SinglePartition" not in plan
+    assert single_task_steps(plan) == []
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<order_id:string,customer_id:string,order_status:string,order_purchase_timestamp:string>" in plan
 
