@@ -30,11 +30,14 @@ from .revenue import dated_revenue
 SEED = 42
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def _materialized(df: DataFrame, key: str) -> DataFrame:
     """Fitting passes over its input many times; write the features once to the shared
-    checkpoint folder so the history behind them is computed once."""
+    checkpoint folder so the history behind them is computed once. Rows are placed by a
+    hash of ``key`` into a fixed number of partitions and sorted there, so the fit sees
+    the same partitions in the same order on every run and seeded models repeat."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
 
 
 def _rfm(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def customer_segments_kmeans(retention: DataFrame, staged_payments: DataFrame, k
         "_r": F.col("recency_days").cast("double"),
         "_f": F.log1p(F.col("frequency").cast("double")),
         "_m": F.log1p(F.col("monetary").cast("double"))})
-    rfm = _materialized(rfm)
+    rfm = _materialized(rfm, "customer_unique_id")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -87,7 +90,7 @@ def revenue_forecast(staged_orders: DataFrame, staged_payments: DataFrame, horiz
                      history_days: int | None = None) -> DataFrame:
     """Forecast per day after the last purchase date: order_date, forecast_revenue (>= 0).
     ``history_days`` limits the fit to the most recent days (all by default)."""
-    hist = _materialized(_forecast_features(_calendar_revenue(staged_orders, staged_payments)))
+    hist = _materialized(_forecast_features(_calendar_revenue(staged_orders, staged_payments)), "order_date")
     if history_days:
         last_t = hist.agg(F.max("t").alias("_last"))
         hist = hist.crossJoin(F.broadcast(last_t)).where(F.col("t") > F.col("_last") - history_days).drop("_last")
@@ -143,7 +146,7 @@ def churn_model(training: DataFrame):
 
 def churn_propensity(retention: DataFrame, staged_payments: DataFrame, horizon_days: int = 180) -> DataFrame:
     """Per person: churn_probability from current features, with the features used."""
-    model = churn_model(_materialized(churn_training_set(retention, staged_payments, horizon_days)))
+    model = churn_model(_materialized(churn_training_set(retention, staged_payments, horizon_days), "customer_unique_id"))
     hist = history_with_order_revenue(retention, staged_payments)
     now = hist.crossJoin(F.broadcast(hist.agg(F.max("purchase_date").alias("_as_of"))))
     scored = model.transform(_person_features(now, "_as_of"))
@@ -181,7 +184,7 @@ def next_purchase_model(examples: DataFrame):
 def next_purchase_days(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
     """Per returning person (two or more orders): predicted days from their latest order
     to the next one, and the implied date."""
-    examples = _materialized(next_purchase_examples(retention, staged_payments))
+    examples = _materialized(next_purchase_examples(retention, staged_payments), "order_id")
     model = next_purchase_model(examples)
     latest = examples.where(F.col("label").isNull() & (F.col("order_seq_num") >= 2))
     return model.transform(latest).select(
