@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -44,6 +44,14 @@ def test_forecast_beats_mean_on_held_out_month(spark):
     assert mae_model < mae_mean
 
 
+def auc(scored):
+    """Area under the ROC curve: the chance a positive outranks a negative (ties half)."""
+    pos = [p for p, y in scored if y == 1.0]
+    neg = [p for p, y in scored if y == 0.0]
+    wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
+    return wins / (len(pos) * len(neg))
+
+
 def _history_rows(spark):
     """Made-up purchase histories: steady buyers keep buying every 20 days until mid-2018,
     lapsed buyers stop at some point in 2017, so churn is predictable from recency."""
@@ -74,9 +82,9 @@ def test_churn_model_ranks_held_out_persons(spark):
     shared_dir(spark)
     data = models.churn_training_set(retention, payments).checkpoint()
     train, test = data.randomSplit([0.7, 0.3], seed=7)
-    scored = models.churn_model(train).transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    assert auc > 0.9
+    scored = models.churn_model(train).transform(test).select(
+        "label", vector_to_array("probability")[1].alias("p")).collect()
+    assert auc([(r["p"], r["label"]) for r in scored]) > 0.9
     scores = models.churn_propensity(retention, payments)
     assert scores.count() == 400
 
