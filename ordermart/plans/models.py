@@ -13,7 +13,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -48,6 +50,17 @@ def _rfm(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
         F.col("delivered_orders").alias("frequency"), F.col("revenue").alias("monetary"))
 
 
+def _fit(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
+    """Fit, then save the model to the shared folder and load it back. A loaded model has
+    no training summary; a fitted one keeps the session in its summary, and its
+    prediction functions would then fail to serialize once the session has observed
+    metrics (the table writes observe row counts)."""
+    model = pipeline.fit(df)
+    path = f"{shared_dir(df.sparkSession)}/model-{uuid.uuid4().hex[:12]}"
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def customer_segments_kmeans(retention: DataFrame, staged_payments: DataFrame, k: int = 5) -> DataFrame:
     """Per person: segment (0 = lowest mean spend .. k-1) and the three features."""
     rfm = _rfm(retention, staged_payments).withColumns({
@@ -60,7 +73,7 @@ def customer_segments_kmeans(retention: DataFrame, staged_payments: DataFrame, k
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=SEED, maxIter=50),
     ])
-    scored = pipeline.fit(rfm).transform(rfm)
+    scored = _fit(pipeline, rfm).transform(rfm)
     # One row per cluster: renumber clusters by their mean spend so labels are stable.
     order = scored.groupBy("_cluster").agg(F.avg("_m").alias("_mean_m")).withColumn(
         "segment", (F.row_number().over(Window.orderBy("_mean_m", "_cluster")) - 1).cast("int"))
@@ -94,10 +107,10 @@ def revenue_forecast(staged_orders: DataFrame, staged_payments: DataFrame, horiz
     if history_days:
         last_t = hist.agg(F.max("t").alias("_last"))
         hist = hist.crossJoin(F.broadcast(last_t)).where(F.col("t") > F.col("_last") - history_days).drop("_last")
-    model = Pipeline(stages=[
+    model = _fit(Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="revenue", regParam=0.01),
-    ]).fit(hist)
+    ]), hist)
     last = hist.agg(F.max("order_date").alias("_last"), F.max("t").alias("_t"))
     future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"), "_last", "_t").select(
         F.date_add("_last", F.col("_h")).alias("order_date"), (F.col("_t") + F.col("_h")).alias("t"))
@@ -136,12 +149,12 @@ def churn_training_set(retention: DataFrame, staged_payments: DataFrame, horizon
         "label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0)).drop("_bought")
 
 
-def churn_model(training: DataFrame):
-    return Pipeline(stages=[
+def churn_model(training: DataFrame) -> PipelineModel:
+    return _fit(Pipeline(stages=[
         VectorAssembler(inputCols=PERSON_INPUTS, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=100),
-    ]).fit(training)
+    ]), training)
 
 
 def churn_propensity(retention: DataFrame, staged_payments: DataFrame, horizon_days: int = 180) -> DataFrame:
@@ -174,11 +187,11 @@ def next_purchase_examples(retention: DataFrame, staged_payments: DataFrame) ->
 NEXT_INPUTS = ["x_seq", "x_gap", "x_value", "x_age", "x_month"]
 
 
-def next_purchase_model(examples: DataFrame):
-    return Pipeline(stages=[
+def next_purchase_model(examples: DataFrame) -> PipelineModel:
+    return _fit(Pipeline(stages=[
         VectorAssembler(inputCols=NEXT_INPUTS, outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="label", maxIter=30, maxDepth=4, seed=SEED),
-    ]).fit(examples.where(F.col("label").isNotNull()))
+    ]), examples.where(F.col("label").isNotNull()))
 
 
 def next_purchase_days(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:

@@ -107,3 +107,11 @@ def test_next_purchase_beats_mean_on_held_out_orders(spark):
     assert mae_model < mae_mean
     out = jobs.next_purchase_days_model(spark, DATA)
     assert out.where("predicted_days < 0").count() == 0 and out.count() > 0
+
+
+def test_models_score_after_observed_table_writes(spark):
+    # Table writes observe row counts; fitted models must still serialize afterwards.
+    small = os.path.join(data_root(), "sf0.001")
+    jobs.load_raw_tables(spark, small).collect()
+    assert jobs.churn_propensity_model(spark, small).count() > 0
+    assert jobs.customer_segments_kmeans(spark, small).count() > 0
