@@ -52,15 +52,19 @@ def daily_revenue(staged_orders: DataFrame, staged_payments: DataFrame, status:
 
 
 def delivered_orders_with_person(staged_orders: DataFrame, staged_customers: DataFrame,
-                                 status: str = DELIVERED) -> DataFrame:
+                                 status: str = DELIVERED, salted: bool = True) -> DataFrame:
     """Delivered orders of known accounts with the person behind the account.
 
     Columns: customer_id, order_id, order_purchase_timestamp, customer_unique_id.
     The account side is not broadcast: it grows with the orders. A hot account (one
-    reseller places a tenth of all orders) is salted over several tasks.
+    reseller places a tenth of all orders) is salted over several tasks. A streaming
+    ``staged_orders`` uses ``salted=False``: finding hot keys needs an aggregate over the
+    whole input, and a micro-batch bounds the skew anyway.
     """
     orders = delivered(staged_orders, status).select("order_id", "customer_id", "order_purchase_timestamp")
     accounts = staged_customers.select("customer_id", "customer_unique_id")
+    if not salted or orders.isStreaming:
+        return orders.join(accounts, "customer_id", "inner")
     return salted_lookup_join(orders, accounts, "customer_id", identity=["order_id"])
 
 
