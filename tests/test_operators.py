@@ -104,3 +104,14 @@ def test_salted_lookup_join_equals_plain_join(spark):
                  .select("order_id", "key", "value").collect())
     exp = sorted(tuple(r) for r in big.join(lookup, "key").select("order_id", "key", "value").collect())
     assert got == exp
+
+
+def test_hot_keys_respect_the_broadcast_bound(spark):
+    from ordermart.operators.skew import hot_keys
+    rows = [(f"k{i % 40}",) for i in range(4000)] + [(None,)] * 500
+    df = spark.createDataFrame(rows, "key string")
+    # 40 keys with 1/40 of the rows each: all above 1/50, none above 1/20.
+    assert len(hot_keys(df, "key", max_hot=50).collect()) == 40
+    assert hot_keys(df, "key", max_hot=20).count() == 0
+    for max_hot in (10, 50, 100):
+        assert hot_keys(df, "key", max_hot=max_hot).count() < max_hot
