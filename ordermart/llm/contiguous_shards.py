@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ordermart.llm.storage import fresh_name, new_folder
+from ordermart.llm.storage import fresh_name, new_folder, stored
 
 #: Each search round splits an open hash range into this many (as a power of two).
 FIRST_BITS, NEXT_BITS = 14, 8
@@ -35,37 +36,29 @@ def row_bytes() -> Column:
     return F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 1
 
 
-def greedy_cuts(sizes: Sequence[int], capacity: int) -> list[int]:
-    """First positions of all shards but the first, each filled as far as ``capacity`` allows."""
-    cuts, filled = [], 0
-    for at, size in enumerate(sizes):
-        if filled and filled + size > capacity:
-            cuts.append(at)
-            filled = 0
-        filled += size
-    return cuts
+def shard_end(ends: Sequence[int], start: int, capacity: int, divisible: Sequence[bool] = ()) -> int:
+    """Where a shard that starts at byte ``start`` ends if it takes as much as fits. ``ends`` are
+    the running sums of sizes, from 0; a divisible size may be cut anywhere."""
+    at = bisect.bisect_right(ends, start + capacity) - 1
+    return start + capacity if divisible and at < len(ends) - 1 and divisible[at] else ends[at]
 
 
-def smallest_capacity(sizes: Sequence[int], shards: int) -> int:
-    """The least capacity with which ``greedy_cuts`` needs at most ``shards`` shards."""
-    low, high = max([-(-sum(sizes) // shards), *sizes]), max(sum(sizes), 1)
+def smallest_capacity(ends: Sequence[int], shards: int, divisible: Sequence[bool] = ()) -> int:
+    """The least capacity with which shards that take as much as fits need at most ``shards``."""
+    low, high = -(-ends[-1] // shards), max(ends[-1], 1)
     while low < high:
-        middle = (low + high) // 2
-        if len(greedy_cuts(sizes, middle)) < shards:
-            high = middle
-        else:
-            low = middle + 1
+        middle, start = (low + high) // 2, 0
+        for _ in range(shards):
+            start = shard_end(ends, start, middle, divisible)
+        low, high = (low, middle) if start == ends[-1] else (middle + 1, high)
     return low
 
 
-def even_cuts(sizes: Sequence[int], capacity: int, shards: int) -> list[int]:
+def even_cuts(ends: Sequence[int], capacity: int, shards: int) -> list[int]:
     """First positions of shards 1, 2, ...: no shard exceeds ``capacity``, and each takes an even
     part of what is left, so that one large group doesn't leave other shards empty."""
-    ends = [0]
-    for size in sizes:
-        ends.append(ends[-1] + size)
-    needed = [0] * (len(sizes) + 1)  # shards that the groups from here on need
-    for at in range(len(sizes) - 1, -1, -1):
+    needed = [0] * len(ends)  # shards that the groups from here on need
+    for at in range(len(ends) - 2, -1, -1):
         needed[at] = 1 + needed[bisect.bisect_right(ends, ends[at] + capacity) - 1]
     cuts, first = [], 0
     for left in range(shards - 1, 0, -1):
@@ -80,25 +73,17 @@ def even_cuts(sizes: Sequence[int], capacity: int, shards: int) -> list[int]:
     return cuts
 
 
-def _open_ranges(ranges: list[Range], shards: int) -> set[int]:
-    """Positions of ranges of several groups in which a cut may fall."""
-    sizes = [r[2] for r in ranges]
-    ends = [0]
-    for size in sizes:
-        ends.append(ends[-1] + size)
-    high = smallest_capacity(sizes, shards)
-    low = max([-(-ends[-1] // shards), *(r[2] for r in ranges if r[3] == 1)])
+def open_ranges(ranges: Sequence[Range], shards: int) -> set[int]:
+    """Positions of those ranges of several groups in which a cut may still fall."""
+    ends = [0, *accumulate(r[2] for r in ranges)]
+    several = [r[3] > 1 for r in ranges]
+    # The least capacity lies between what ranges that can be cut anywhere need, and what
+    # ranges that can't be cut need. Each shard's end lies between those of two such walks.
+    low, high = smallest_capacity(ends, shards, several), smallest_capacity(ends, shards)
     found, first, last = set(), 0, 0
-    # A shard's end lies between where it would be if ranges could be cut anywhere but held
-    # whole groups only (no capacity left unused by less than the range), and with ``high``.
     for _ in range(shards):
-        # ``first`` and ``last``: least and largest number of bytes before the next shard.
-        near = bisect.bisect_right(ends, first + low) - 1
-        far = min(bisect.bisect_right(ends, last + high) - 1, len(ranges) - 1)
-        found.update(i for i in range(near, far + 1) if ranges[i][3] > 1)
-        if near >= len(ranges):
-            break
-        first, last = ends[near], min(last + high, ends[-1])
+        first, last = shard_end(ends, first, low), shard_end(ends, last, high, several)
+        found.update(i for i in range(bisect.bisect_right(ends, first) - 1, bisect.bisect_left(ends, last)) if several[i])
     return found
 
 
@@ -113,21 +98,14 @@ def balanced_cuts(docs: DataFrame, shards: int) -> list[int]:
 
     below = 63 - FIRST_BITS
     ranges = measured(rows, below)
-    while wanted := _open_ranges(ranges, shards):
-        below = max(0, min(ranges[i][1] for i in wanted) - NEXT_BITS)
-        spans = [(ranges[i][0], ranges[i][0] + (1 << ranges[i][1]) - 1) for i in sorted(wanted)]
-        merged = [list(spans[0])]
-        for a, b in spans[1:]:
-            if a == merged[-1][1] + 1:
-                merged[-1][1] = b
-            else:
-                merged.append([a, b])
+    while wanted := open_ranges(ranges, shards):
         inside = F.lit(False)
-        for a, b in merged:
-            inside = inside | F.col("h").between(a, b)
+        for bits in {ranges[i][1] for i in wanted}:
+            inside = inside | F.shiftright("h", bits).isin([ranges[i][0] >> bits for i in wanted if ranges[i][1] == bits])
+        below = max(0, min(ranges[i][1] for i in wanted) - NEXT_BITS)
         ranges = sorted([r for i, r in enumerate(ranges) if i not in wanted] + measured(rows.where(inside), below))
-    sizes = [r[2] for r in ranges]
-    cuts = even_cuts(sizes, smallest_capacity(sizes, shards), shards)
+    ends = [0, *accumulate(r[2] for r in ranges)]
+    cuts = even_cuts(ends, smallest_capacity(ends, shards), shards)
     return [ranges[at][0] if at < len(ranges) else (1 << 63) - 1 for at in cuts]
 
 
@@ -154,5 +132,6 @@ def write_shards(docs: DataFrame, shards: int, path: str | None = None) -> DataF
     placed = written.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
     files = placed.groupBy(shard, file).agg(F.count(F.lit(1)).alias("rows"))
     earlier = Window.partitionBy(shard).orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.select(file, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(base))
+    # Stored, so that the planner knows the size: one row for each file.
+    bases = stored(files.select(file, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(base)))
     return placed.join(bases, file).withColumn(slot, F.col(base) + F.col(row)).drop(file, row, base)
