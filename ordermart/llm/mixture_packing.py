@@ -126,7 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     tokens = queue_tokens(docs, tokenizer_path, end_id)
     parts = tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("here"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("queue", "part", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("base"))
+    # Stored, so that the planner knows its size: a row for each queue and writing task.
+    bases = stored(parts.select("queue", "part", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("base")))
     totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("here").alias("n")).collect()}  # 2 * OWN_QUEUES rows at most
     queues = sorted(totals)
     sizes = np.array([totals[q] for q in queues], np.int64)
