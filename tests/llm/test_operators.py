@@ -1,0 +1,184 @@
+"""The operators on small tables with nulls, empty and long texts, repeated rows and clashing columns."""
+
+import os
+from zlib import crc32
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from ordermart.llm import (contiguous_shards, hidden_markov, jobs, mixture_packing, piece_encoding, pseudonyms, quality_rules,
+                           secret_ledger, simhash, token_blocks, vector_links)
+
+SCHEMA = "doc_id long, text string, lang string, source string, shard string, _node int, _spans int"
+PROSE = "The quick brown fox jumps over the lazy dog while nine small birds watch from an old stone wall near the river today"
+#: Invented credentials and personal data.
+SECRET = 'set token = "abcdef0123456789abcdef01" now'
+PRIVATE = "call +1 (212) 555-0100 or pay 4111 1111 1111 1111, not 4111 1111 1111 1112; from 10.0.0.1 on 2024-02-29 by ann.b7@example.org"
+TEXTS = [PROSE, PROSE, PROSE + " again", None, "", "   ", SECRET, PRIVATE, "long " * 30_000, "x" * 50_000, "Ünï 漢字 <|endoftext|> it's\n\n#"]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    rows = [(i, t, "en" if i % 3 else None, None if i % 4 == 0 else f"s{i % 2}", "s", 1, 2) for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame([*rows, rows[0], (None, "no id", None, None, None, None, None)], SCHEMA).repartition(3)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def encoded(end):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(jobs.tokenizer(jobs.WORD_TOKENIZER))
+    return {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for i, t in enumerate(TEXTS)}
+
+
+def test_token_table(spark, docs, empty, tmp_path):
+    for name, table in (("all", docs), ("none", empty)):
+        token_blocks.write_token_table(table, str(tmp_path / name), jobs.tokenizer(jobs.WORD_TOKENIZER), 2)
+    assert token_blocks.read_token_table(spark, str(tmp_path / "none")).count() == 0
+    rows = token_blocks.read_token_table(spark, str(tmp_path / "all")).orderBy("start").collect()
+    ids = [r["doc_id"] for r in rows]
+    assert ids == [None, 0, *range(len(TEXTS))]
+    assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1]]
+    wanted = encoded(2)
+    assert all(np.frombuffer(r["ids"], "<u4").tolist() == wanted[r["doc_id"]] for r in rows[1:])
+
+
+def test_packing(docs, empty):
+    path = jobs.tokenizer(jobs.WORD_TOKENIZER)
+    assert mixture_packing.pack_documents(empty, path, 1).count() == 0
+    rows = mixture_packing.pack_documents(docs, path, 1, length=256, quantum=16).orderBy("sequence_id", "offset").collect()
+    assert [r["sequence_id"] * 256 + r["offset"] for r in rows] == [0, *np.cumsum([r["length"] for r in rows])[:-1]]
+    wanted = encoded(1)
+    for r in rows:
+        if r["doc_id"] is not None:
+            assert np.frombuffer(r["ids"], "<u4").tolist() == wanted[r["doc_id"]][r["start"]:r["start"] + r["length"]]
+    assert sum(r["length"] for r in rows if r["doc_id"] == 0) == 2 * len(wanted[0])
+
+
+def test_scores(docs, empty):
+    assert hidden_markov.score_texts(empty, rounds=1).count() == 0
+    rows = hidden_markov.score_texts(docs, rounds=1).collect()
+    assert len(rows) == len(TEXTS) + 2
+    assert all(r["score"] < 0 and r["base_score"] < 0 and r["n_known"] <= r["n_tokens"] for r in rows)
+    assert {r["doc_id"]: r["held_out"] for r in rows if r["doc_id"] is not None} == {i: crc32(str(i).encode()) % 5 == 1 for i in range(len(TEXTS))}
+    assert {r["n_tokens"] for r in rows if r["doc_id"] in (3, 4, 5)} == {1}
+
+
+def test_near_copies(docs, empty):
+    assert simhash.near_copies(empty).count() == 0 and simhash.without_near_copies(empty).count() == 0
+    found = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash.near_copies(docs).collect()}
+    assert found[0] == found[1] and found[0][1] == 0
+    assert found[3] == found[4] == found[5] == ("0" * 16, 3)
+    kept = simhash.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert ids.count(0) == 1 and not {1, 4, 5} & set(ids)
+
+
+def test_chain_of_links_is_one_component(spark):
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    from ordermart.llm.components import component_roots
+    rows = component_roots(links.union(spark.createDataFrame([(1000, 1001)], "a long, b long"))).collect()
+    assert {r["node"]: r["root"] for r in rows} == {**dict.fromkeys(range(301), 0), 1000: 1000, 1001: 1000}
+
+
+def test_pseudonyms(docs, empty):
+    assert pseudonyms.pseudonymized(empty, "k").count() == 0
+    changed = pseudonyms.pseudonymized(docs, "k")
+    assert changed.columns == [*docs.columns, "n_replaced"]
+    rows = {r["doc_id"]: r for r in changed.collect()}
+    assert all(rows[i]["text"] == t and not rows[i]["n_replaced"] for i, t in enumerate(TEXTS) if t != PRIVATE)
+    text = rows[TEXTS.index(PRIVATE)]["text"]
+    assert rows[TEXTS.index(PRIVATE)]["n_replaced"] == 5 and "4111 1111 1111 1112" in text and "@example.org" in text
+    assert not any(v in text for v in ("555-0100", "4111 1111 1111 1111,", "10.0.0.1", "2024-02-29", "ann.b7"))
+
+
+def test_pseudonyms_are_one_to_one(spark):
+    ids = spark.range(5000)
+    numbers = ids.select(pseudonyms.permuted_number(F.col("id"), 100, 50, "k").alias("n"))
+    assert sorted(r["n"] for r in numbers.collect()) == list(range(5000))
+    texts = ids.where("id < 1000").select(pseudonyms.permuted_text(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("t"))
+    assert len({r["t"] for r in texts.collect()}) == 1000
+
+
+def test_secrets(docs, empty, tmp_path):
+    assert secret_ledger.find_secrets(empty).count() == 0
+    rows = {r["doc_id"]: [(s["kind"], s["start"], s["stop"]) for s in r["spans"]] for r in secret_ledger.find_secrets(docs).collect()}
+    assert rows.pop(6) == [("assign", 4, 37), ("hex", 13, 37)] and not any(rows.values())
+    hidden = secret_ledger.without_secrets(docs)
+    texts = {r["doc_id"]: r["text"] for r in hidden.collect()}
+    assert hidden.columns == docs.columns and texts[6] == 'set ' + "*" * 33 + '" now' and texts[0] == PROSE and texts[3] is None
+
+
+def test_ledger_scans_each_pair_once(spark, docs, tmp_path):
+    path = str(tmp_path / "ledger")
+    first = secret_ledger.RULES[:1]
+    secret_ledger.update_ledger(docs, path=None)
+    spark.createDataFrame([], secret_ledger.LEDGER).write.parquet(path)
+    secret_ledger.update_ledger(docs.where("doc_id = 6"), path, first)
+    secret_ledger.update_ledger(docs.where("doc_id in (0, 6)"), path)
+    again = secret_ledger.update_ledger(docs.where("doc_id in (0, 6)"), path)
+    written = spark.read.parquet(path).selectExpr("blob", "explode(rules) as rule")
+    assert written.count() == written.distinct().count() == 2 * len(secret_ledger.RULES)
+    assert sorted(len(r["spans"]) for r in again.collect()) == [0, 2]
+
+
+def test_vector_links(spark):
+    base = np.random.default_rng(2).standard_normal((40, 16))
+    near = base[:20] + 0.1 * np.random.default_rng(3).standard_normal((20, 16))
+    vectors = np.concatenate([base, near, base[:5]]).tolist()
+    odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0, 2.0]]
+    table = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = {r["vec_id"]: r for r in vector_links.linked_vectors(table).collect()}
+    assert [rows[i]["n_links"] for i in range(len(vectors))] == links.tolist()
+    assert all(rows[40 + i]["component_id"] == i and not rows[40 + i]["kept"] for i in range(20))
+    assert all(rows[len(vectors) + i]["n_links"] == 0 and rows[len(vectors) + i]["kept"] for i in range(len(odd)))
+    assert vector_links.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_large_bucket_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 16)
+    vectors = (np.ones((100, 8)) + 0.01 * np.random.default_rng(4).standard_normal((100, 8))).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert {(r["n_links"], r["component_id"]) for r in vector_links.linked_vectors(table).collect()} == {(99, 0)}
+
+
+def test_quality(spark, docs, empty):
+    labels = spark.createDataFrame([(0, 1), (None, 0), (7, None)], "doc_id long, quality int")
+    assert quality_rules.judged(empty, labels).count() == 0
+    rows = {r["doc_id"]: r for r in quality_rules.judged(docs, labels).collect()}
+    assert rows[0]["kept"] and not rows[3]["kept"] and rows[3]["n_words"] == 0
+    assert rows[8]["n_repeat_words"] == 30_000 and rows[8]["base_failed"]
+    kept = quality_rules.without_poor_documents(docs, labels)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 0, 1, 2, 7]
+
+
+def test_cutoffs_keep_good_documents(spark):
+    faults = [f"0 as {r}" for r in quality_rules.RULES[1:]]
+    labelled = spark.range(4000).selectExpr("'en' as stratum", "int(id % 2) as quality", "if(id % 2 = 1, 40, 400) as symbols", *faults)
+    cutoffs = {r["rule"]: r["cutoff"] for r in quality_rules.fit_cutoffs(labelled).collect()}
+    assert cutoffs["symbols"] == 50 and quality_rules.fit_cutoffs(labelled.limit(40)).count() == 0
+
+
+def test_shards(docs, empty):
+    assert contiguous_shards.write_shards(empty, 4).count() == 0
+    placed = contiguous_shards.write_shards(docs, 4)
+    assert placed.columns == [*docs.columns, "shard_", "slot"]
+    rows = placed.collect()
+    assert len(rows) == len(TEXTS) + 2 and len({r["shard_"] for r in rows if r["text"] == PROSE}) == 1
+    for shard in range(4):
+        slots = sorted(r["slot"] for r in rows if r["shard_"] == shard)
+        assert slots == list(range(len(slots)))
+
+
+def test_pieces(docs, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)
+    assert piece_encoding.encode_texts(empty, path).count() == 0
+    rows = piece_encoding.decode_ids(piece_encoding.encode_texts(docs, path), path).collect()
+    assert {r["doc_id"]: r["text"] for r in rows if r["doc_id"] is not None} == {i: t or "" for i, t in enumerate(TEXTS)}
