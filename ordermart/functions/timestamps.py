@@ -13,7 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an accepted text; calendar and clock validity are checked by the cast.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+
+
+def micros_between(end: str, start: str) -> Column:
+    """Microseconds from one ``timestamp_ntz`` column to another, whatever the session's zone."""
+    gap = f"({end} - {start})"
+    return F.expr(f"((extract(DAY FROM {gap}) * 24L + extract(HOUR FROM {gap})) * 60 + extract(MINUTE FROM {gap})) * 60000000"
+                  f" + CAST(extract(SECOND FROM {gap}) * 1000000 AS BIGINT)")
 
 
 def _col(col: Column | str) -> Column:

@@ -11,11 +11,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import cohorts, customers, estimates, fulfillment, marts, models, quality, revenue, staging
 from .plans import refresh
 from .plans.warehouse import Warehouse
-from .schemas import RAW_TABLES
+from .schemas import (MART_CUSTOMER_RETENTION, MART_DAILY_REVENUE, RAW_TABLES, STAGING_CUSTOMERS, STAGING_ORDERS,
+                      STAGING_PAYMENTS, TableSpec)
 from .session import shared_dir
 from .sources.raw import read_raw_tables, source_path
 
@@ -38,26 +40,35 @@ def staged_inputs(spark: SparkSession, data_dir: str) -> Staged:
     )
 
 
+def replaced(spark: SparkSession, spec: TableSpec, df: DataFrame) -> DataFrame:
+    """Replace the rows of one table with ``df`` and return the table. If ``df`` can't be
+    computed, nothing is published and the table keeps its rows."""
+    wh = fresh_warehouse(spark)
+    wh.init_layers((spec.layer,))
+    wh.commit(spec.layer, {spec: wh.write(df, spec).path}, replace_schema=True)
+    return wh.table(spec)
+
+
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_customers(read_raw_tables(spark, data_dir).customers)
+    return replaced(spark, STAGING_CUSTOMERS, staging.stage_customers(read_raw_tables(spark, data_dir).customers))
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_orders(read_raw_tables(spark, data_dir).orders)
+    return replaced(spark, STAGING_ORDERS, staging.stage_orders(read_raw_tables(spark, data_dir).orders))
 
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_payments(read_raw_tables(spark, data_dir).payments)
+    return replaced(spark, STAGING_PAYMENTS, staging.stage_payments(read_raw_tables(spark, data_dir).payments))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staged_inputs(spark, data_dir)
-    return marts.daily_revenue(s.orders, s.payments)
+    return replaced(spark, MART_DAILY_REVENUE, marts.daily_revenue(s.orders, s.payments)).orderBy(F.col("order_date").asc_nulls_last())
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staged_inputs(spark, data_dir)
-    return marts.customer_retention(s.orders, s.customers)
+    return replaced(spark, MART_CUSTOMER_RETENTION, marts.customer_retention(s.orders, s.customers))
 
 
 # --- purchase history and cohorts -------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, to_date
-from ..functions.timestamps import parse_timestamp, parse_timestamp_or_fail
+from ..functions.timestamps import micros_between, parse_timestamp, parse_timestamp_or_fail
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -23,7 +23,7 @@ def staged_with_milestones(raw_orders: DataFrame) -> DataFrame:
 
 
 def _seconds_between(end: str, start: str):
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})") / F.lit(1_000_000.0)
+    return micros_between(end, start) / F.lit(1_000_000.0)
 
 
 def delivery_time_monthly(raw_orders: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ Untouched dates keep their rows, so the result always equals a full rebuild.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +31,13 @@ from .warehouse import Warehouse
 class RevenueStore:
     """Stored batches of staged orders and payments, and the daily revenue mart built from them."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
+        """``prefix`` names the catalog schemas; by default it follows from ``root``, so that
+        two stores, or a store and a warehouse, never share a table."""
         self.spark = spark
         self.root = root.rstrip("/")
+        if prefix is None:
+            prefix = f"store_{zlib.crc32(self.root.encode()):08x}_"
         self.warehouse = Warehouse(spark, f"{self.root}/tables", prefix)
 
     def _stored(self, kind: str) -> DataFrame | None:

@@ -73,10 +73,12 @@ def load_table(wh: Warehouse, source: SourceFile) -> int:
     written = wh.write(both, spec, checks, out_cols)
     problems = {k: v for k, v in written.metrics.items() if k != "rows" and v}
     if spec.key:
-        repeated = (wh.spark.read.parquet(written.path).where(F.col(spec.key[0]).isNotNull())
-                    .groupBy(*spec.key).count().where(F.col("count") > 1).limit(5).collect())
-        if repeated:
-            problems["repeated_keys"] = [tuple(r)[:-1] for r in repeated]
+        keys, rows = (wh.spark.read.parquet(written.path).where(F.col(spec.key[0]).isNotNull())
+                      .groupBy(*spec.key).count().where(F.col("count") > 1)
+                      .agg(F.count(F.lit(1)), F.sum("count")).first())
+        if keys:
+            # plans.quality.primary_key_violations lists them.
+            problems["repeated_keys"] = f"{keys} keys in {rows} rows"
     if problems:
         raise LoadRejected(f"{source.path} rejected for {spec.qualified}: {problems}")
     wh.commit(spec.layer, {spec: written.path})

@@ -128,6 +128,13 @@ class Warehouse:
     def _point(self, spec: TableSpec, path: str, replace_schema: bool) -> None:
         name = self.table_name(spec)
         exists = self.spark.catalog.tableExists(name)
+        if exists:
+            held = self._location(name)
+            if not f"{held}/".startswith(f"{self._location_of(self.root)}/"):
+                raise ValueError(f"{name} belongs to another warehouse, at {held}; give this one a prefix of its own")
+            columns = [(f.name, f.dataType) for f in self.spark.table(name).schema.fields]
+            replace_schema = replace_schema and columns != [(f.name, f.dataType) for f in spec.schema.fields]
+        # Readers find the old or the new version; only a changed schema needs a new entry.
         if exists and not replace_schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
@@ -138,6 +145,16 @@ class Warehouse:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
 
+    def _location_of(self, path: str) -> str:
+        """A path with its file system, as the catalog writes it."""
+        p, fs = self._fs_path(path)
+        return self.spark.sparkContext._jvm.java.net.URI(fs.makeQualified(p).toString()).getPath().rstrip("/")
+
+    def _location(self, name: str) -> str:
+        """Where the files of a catalog table lie."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").collect()
+        return self._location_of(rows[0]["data_type"])
+
     def _mkdirs(self, path: str) -> None:
         p, fs = self._fs_path(path)
         fs.mkdirs(p)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timestamps import parse_timestamp
+from ..functions.timestamps import micros_between, parse_timestamp
 from ..functions.tokens import normalize_nulls
 from ..plans.warehouse import Warehouse
 from ..schemas import Column, TableSpec
@@ -42,11 +42,11 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def wall_to_instant(col: str):
     """The instant whose UTC reading equals the zone-free wall time."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, {col})"))
+    return F.timestamp_micros(micros_between(col, EPOCH_NTZ))
 
 
 def instant_to_wall(col: str):
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({col}), {EPOCH_NTZ})")
+    return F.expr(f"{EPOCH_NTZ} + make_dt_interval(0, 0, 0, CAST(unix_micros({col}) AS DECIMAL(20, 0)) / 1000000)")
 
 
 def hourly_order_counts(orders: DataFrame, allowed_lateness: str = "2 days") -> DataFrame:
@@ -86,7 +86,7 @@ def start_late_orders(orders: DataFrame, warehouse: Warehouse, checkpoint: str,
                 else warehouse.spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias("latest_seen")))
         late = (timed.crossJoin(F.broadcast(seen))
                 .withColumn("hours_behind",
-                            F.expr("timestampdiff(MICROSECOND, purchase_ts, latest_seen)") / 3.6e9)
+                            micros_between("latest_seen", "purchase_ts") / 3.6e9)
                 .where(F.col("hours_behind") > threshold_hours)
                 .withColumn("batch_id", F.lit(epoch_id).cast("long")))
         mark = timed.agg(F.max("purchase_ts").alias("latest_seen")).select(

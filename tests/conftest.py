@@ -2,13 +2,10 @@ import os
 
 import pytest
 
+from data_folder import data_root
 from ordermart.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from ordermart import jobs
 from ordermart.functions.text import normalize_state
 from ordermart.sources.raw import read_raw_tables

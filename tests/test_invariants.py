@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from ordermart import jobs
 
 DATA = os.path.join(data_root(), "sf0.01")

@@ -6,7 +6,7 @@ import os
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from ordermart import jobs
 from ordermart.plans import marts, models
 from ordermart.session import shared_dir

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from data_folder import data_root
 from ordermart import jobs
 
 DATA = os.path.join(data_root(), "sf0.001")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duck, rows_of_duck, rows_of_spark, same_rows
-from conftest import data_root
+from data_folder import data_root
 from ordermart import jobs
 from ordermart.plans.checks_sql import STATEMENTS
 
