@@ -63,3 +63,20 @@ def test_city_key(spark):
     assert city_key_text("ﬁgueira") == "figueira"
     df = spark.createDataFrame([("Goiânia",), (None,), ("   ",)], "c string")
     assert [r[0] for r in df.select(city_key("c")).collect()] == ["goiania", None, ""]
+
+
+def test_time_text_with_line_break_is_rejected(spark):
+    from ordermart.functions.timestamps import parse_timestamp
+    rows = spark.createDataFrame([("2018-01-01\n",), ("2018-01-01",)], "t string").select(parse_timestamp("t").alias("p")).collect()
+    assert rows[0]["p"] is None and rows[1]["p"] is not None
+
+
+def test_time_between_ignores_session_zone(spark):
+    from ordermart.functions.timestamps import micros_between
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # its clocks changed between these times
+    try:
+        times = spark.sql("SELECT timestamp_ntz'2018-11-03 23:30:00' AS a, timestamp_ntz'2018-11-04 00:30:00.5' AS b")
+        assert times.select(micros_between("b", "a")).first()[0] == 3_600_500_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
