@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .plans import cohorts, customers, estimates, fulfillment, marts, models, quality, revenue, staging
 from .plans import refresh
+from .plans.buyer_days import buyer_days
 from .plans.warehouse import Warehouse
 from .schemas import (MART_CUSTOMER_RETENTION, MART_DAILY_REVENUE, RAW_TABLES, STAGING_CUSTOMERS, STAGING_ORDERS,
                       STAGING_PAYMENTS, TableSpec)
@@ -73,61 +74,55 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- purchase history and cohorts -------------------------------------------------
 
-def _retention(s: Staged) -> DataFrame:
-    return marts.customer_retention(s.orders, s.customers)
-
-
-def _retention_with_account(s: Staged) -> DataFrame:
-    orders = marts.delivered_orders_with_person(s.orders, s.customers)
-    return marts.purchase_sequence(orders)
+def _buyer_days(spark: SparkSession, data_dir: str, revenue: bool = False, **options) -> DataFrame:
+    """Delivered purchases per person and day, with what was paid if ``revenue`` is set."""
+    s = staged_inputs(spark, data_dir)
+    return buyer_days(s.orders, s.customers, s.payments if revenue else None, **options)
 
 
 def cohort_retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_retention_rate(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.cohort_retention_rate(_buyer_days(spark, data_dir))
 
 
 def repeat_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.repeat_order_distribution(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.repeat_order_distribution(_buyer_days(spark, data_dir))
 
 
 def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.customer_churn(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.customer_churn(_buyer_days(spark, data_dir))
 
 
 def cohort_retention_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_retention_pivot(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.cohort_retention_pivot(_buyer_days(spark, data_dir))
 
 
 def cohort_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return cohorts.cohort_revenue_matrix(_retention(s), s.payments)
+    return cohorts.cohort_revenue_matrix(_buyer_days(spark, data_dir, revenue=True))
 
 
 def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return cohorts.cohort_ltv_curve(_retention(s), s.payments)
+    return cohorts.cohort_ltv_curve(_buyer_days(spark, data_dir, revenue=True))
 
 
 def retention_by_first_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return cohorts.retention_by_first_payment_type(_retention(s), read_raw_tables(spark, data_dir).payments)
+    return cohorts.retention_by_first_payment_type(
+        _buyer_days(spark, data_dir, first_order=True), read_raw_tables(spark, data_dir).payments)
 
 
 def second_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.second_order_conversion(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.second_order_conversion(_buyer_days(spark, data_dir))
 
 
 def days_between_orders_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.days_between_orders_histogram(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.days_between_orders_histogram(_buyer_days(spark, data_dir, unknown_person=True))
 
 
 def repeat_purchase_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.repeat_purchase_share_monthly(_retention(staged_inputs(spark, data_dir)))
+    return cohorts.repeat_purchase_share_monthly(_buyer_days(spark, data_dir))
 
 
 def churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return cohorts.churn_by_state(_retention_with_account(s), s.customers)
+    return cohorts.churn_by_state(_buyer_days(spark, data_dir, first_order=True))
 
 
 # --- per person ------------------------------------------------------------------
@@ -138,13 +133,11 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return customers.customer_lifetime_value(_retention(s), s.payments)
+    return customers.customer_lifetime_value(_buyer_days(spark, data_dir, revenue=True))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return customers.rfm_scores(_retention(s), s.payments)
+    return customers.rfm_scores(_buyer_days(spark, data_dir, revenue=True))
 
 
 def order_history_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +202,12 @@ def year_over_year_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFr
     return revenue.year_over_year_monthly_revenue(s.orders, s.payments)
 
 
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_inputs(spark, data_dir)
+    arrivals = spark.read.parquet(f"{data_dir}/order_arrivals.parquet")
+    return revenue.monthly_revenue_restatement(s.orders, s.payments, arrivals)
+
+
 def revenue_rollup_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staged_inputs(spark, data_dir)
     return revenue.revenue_rollup_state_city(s.orders, s.payments, s.customers)
@@ -243,6 +242,10 @@ def approval_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.approval_lag_daily(read_raw_tables(spark, data_dir).orders)
 
 
+def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.open_orders_daily(read_raw_tables(spark, data_dir).orders)
+
+
 def fulfillment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.fulfillment_funnel(read_raw_tables(spark, data_dir).orders)
 
@@ -317,6 +320,11 @@ def mixed_payment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.mixed_payment_orders(read_raw_tables(spark, data_dir).payments)
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return quality.payment_reconciliation(raw.payments, raw.orders)
+
+
 # --- approximate -----------------------------------------------------------------
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +333,8 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_distinct_buyers_daily(_retention(staged_inputs(spark, data_dir)))
+    s = staged_inputs(spark, data_dir)
+    return estimates.approx_distinct_buyers_daily(s.orders, s.customers)
 
 
 def approx_distinct_persons_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,8 +393,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models ----------------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return models.customer_segments_kmeans(_retention(s), s.payments)
+    return models.customer_segments_kmeans(_buyer_days(spark, data_dir, revenue=True))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,10 +402,8 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return models.churn_propensity(_retention(s), s.payments)
+    return models.churn_propensity(_buyer_days(spark, data_dir, revenue=True))
 
 
 def next_purchase_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = staged_inputs(spark, data_dir)
-    return models.next_purchase_days(_retention(s), s.payments)
+    return models.next_purchase_days(_buyer_days(spark, data_dir, revenue=True))

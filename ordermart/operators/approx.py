@@ -5,8 +5,8 @@
   and sketches of groups can be merged later with ``hll_union_agg``.
 * Percentiles use Greenwald-Khanna summaries (``percentile_approx``): each returned
   value is an actual input value whose rank is within n / accuracy of the target.
-* Sampling keeps each row independently with a fixed probability; the seed is applied
-  right after the file scan, where row order is fixed by the files, so reruns agree.
+* Sampling keeps each row with a fixed probability, by a hash of the seed and the row's
+  place in its file, so that neither reruns nor the splits of a scan change the sample.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, out: str, cap: str | None = None) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per group, with the exact row count ``rows``.
+def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, out: str, cap: str | None = None,
+                    weight: str | None = None) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per group, with the exact row count ``rows`` (or
+    the sum of ``weight``, for rows that stand for several).
     With ``cap`` the estimate is limited to that column (a distinct count never exceeds it)."""
-    agg = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"),
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    agg = df.groupBy(*groups).agg(rows.alias("rows"),
                                   F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).alias(out))
     if cap:
         agg = agg.withColumn(out, F.least(F.col(out), F.col(cap)))
@@ -41,6 +44,8 @@ def approx_percentiles(df: DataFrame, groups: Sequence[str], value: str,
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``. Apply it to a scan
-    (before any shuffle) so the same files and seed give the same rows."""
-    return df.where(F.rand(seed) < F.lit(fraction))
+    """Keep each row of a parquet scan with probability ``fraction``. The place of a row is
+    its index in the file and the file's name and size, so a moved folder gives the same rows."""
+    place = [F.col(f"_metadata.{field}") for field in ("file_name", "file_size", "row_index")]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 30))
+    return df.where(draw < F.lit(round(fraction * (1 << 30))))

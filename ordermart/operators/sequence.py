@@ -46,11 +46,6 @@ def time_buckets(ts: str, tiebreak: str) -> list[tuple[str, Column]]:
     ]
 
 
-def rank_buckets(seq: str, size: int = 4096) -> list[tuple[str, Column]]:
-    """Buckets of ``size`` consecutive positions, for a second pass ordered by ``seq``."""
-    return [("_b_rank", F.floor((F.col(seq) - 1) / size).cast("long"))]
-
-
 def ordered_sequence(
     df: DataFrame,
     group: str,

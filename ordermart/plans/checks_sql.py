@@ -482,6 +482,39 @@ SELECT order_id, list_sort(list(DISTINCT payment_type) FILTER (WHERE payment_typ
        count(*) AS payment_rows, sum(payment_value) AS total_value
 FROM raw_payments WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT payment_type) >= 2"""
 
+PAYMENT_RECONCILIATION_SQL = f"""WITH {STAGED_CTES_SQL},
+judged AS (SELECT p.payment_value, CASE WHEN p.order_id IS NULL THEN 'no_order_id'
+    WHEN NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = p.order_id) THEN 'unknown_order'
+    WHEN NOT EXISTS (SELECT 1 FROM staged_orders o WHERE o.order_id = p.order_id) THEN 'no_status'
+    WHEN NOT EXISTS (SELECT 1 FROM staged_orders o WHERE o.order_id = p.order_id AND o.order_status = 'delivered')
+      THEN 'not_delivered' ELSE 'in_revenue' END AS outcome FROM raw_payments p)
+SELECT n.outcome, count(j.outcome) AS payment_rows, coalesce(sum(j.payment_value), 0) AS total_value
+FROM (VALUES ('no_order_id'), ('unknown_order'), ('no_status'), ('not_delivered'), ('in_revenue')) n(outcome)
+LEFT JOIN judged j ON j.outcome = n.outcome GROUP BY 1"""
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = f"""WITH {STAGED_CTES_SQL},
+paid AS (SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS order_month, coalesce(p.payment_value, 0) AS v,
+    coalesce((SELECT min(a.received_date) FROM order_arrivals a WHERE a.order_id = o.order_id)
+             <= last_day(o.order_purchase_timestamp), false) AS in_time
+  FROM staged_orders o JOIN staged_payments p ON o.order_id = p.order_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL)
+SELECT order_month, coalesce(sum(v) FILTER (in_time), 0) AS first_revenue, coalesce(sum(v) FILTER (NOT in_time), 0) AS late_revenue,
+  sum(v) AS final_revenue, coalesce(sum(v) FILTER (NOT in_time), 0)::DOUBLE / nullif(sum(v), 0)::DOUBLE AS late_share
+FROM paid GROUP BY 1"""
+
+# Every day is compared with every order, which states the result as it is defined.
+OPEN_ORDERS_DAILY_SQL = f"""WITH {STAGED_CTES_SQL},
+orders AS (SELECT order_status, CAST({parse_ts('order_purchase_timestamp')} AS DATE) AS bought,
+    CAST({parse_ts('order_approved_at')} AS DATE) AS approved, CAST({parse_ts('order_delivered_carrier_date')} AS DATE) AS handed,
+    CAST({parse_ts('order_delivered_customer_date')} AS DATE) AS delivered
+  FROM raw_orders WHERE order_status NOT IN ('canceled', 'unavailable')),
+kept AS (SELECT * FROM orders WHERE bought IS NOT NULL AND (order_status <> 'delivered' OR delivered IS NOT NULL)),
+days AS (SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 DAY)) AS DATE) AS day FROM kept),
+waiting AS (SELECT day, CASE WHEN handed <= day THEN 't' WHEN approved <= day THEN 'h' ELSE 'a' END AS step
+  FROM days JOIN kept ON bought <= day AND (delivered IS NULL OR delivered > day))
+SELECT d.day, count(*) FILTER (step = 'a') AS awaiting_approval, count(*) FILTER (step = 'h') AS awaiting_handover,
+  count(*) FILTER (step = 't') AS in_transit, count(step) AS open_orders FROM days d LEFT JOIN waiting w ON w.day = d.day GROUP BY 1"""
+
 # --- table-writing jobs: reports of rows per table ------------------------------------
 
 _RAW_COUNTS = f"""SELECT 'raw' AS layer, 'raw.customers' AS table_name, 'loaded' AS status, count(*) AS row_count FROM buyer_accounts
@@ -526,6 +559,7 @@ STATEMENTS = {
         "primary_key_violations", "invalid_purchase_timestamps", "length_violations", "raw_quality_report",
         "column_profile", "city_name_normalization", "orphan_payments", "orders_without_payments",
         "orders_unknown_customer", "accounts_without_orders", "duplicate_payment_rows", "mixed_payment_orders",
+        "payment_reconciliation", "monthly_revenue_restatement", "open_orders_daily",
         "load_raw_tables", "refresh_staging", "build_marts", "full_refresh"}
 }
 STATEMENTS = {name[:-4]: sql for name, sql in STATEMENTS.items()}

@@ -1,29 +1,21 @@
-"""Cohort, retention and churn metrics on the purchase history.
+"""Cohort, retention and churn metrics.
 
-Most read the *history*: purchase-history rows without a NULL person or a NULL
-purchase date. A person's cohort is the month of their first delivered purchase, so
-every person of the history buys at month offset 0; group sizes are therefore read
+All read the purchases per person and day (``buyer_days``), which leave out unknown
+persons and orders without a purchase time. A person's cohort is the month of their first
+delivered purchase, so every person buys at month offset 0; group sizes are therefore read
 from the offset-0 rows instead of a second distinct count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import days_between, month_offset, month_start
-from ..functions.text import normalize_state
-from .marts import order_payment_totals
-
-
-def history(retention: DataFrame) -> DataFrame:
-    """Purchase-history rows with a known person and purchase date."""
-    return retention.where(F.col("customer_unique_id").isNotNull() & F.col("purchase_date").isNotNull())
-
-
-def _with_offset(hist: DataFrame) -> DataFrame:
-    return hist.withColumn("month_offset", month_offset("purchase_date", "cohort_month"))
+from ..functions.dates import days_between, month_start
+from .buyer_days import with_previous_day
 
 
 def _rates(active: DataFrame, group: str, size_name: str, rate_name: str = "retention_rate") -> DataFrame:
@@ -34,98 +26,91 @@ def _rates(active: DataFrame, group: str, size_name: str, rate_name: str = "rete
             .withColumn(rate_name, F.col("active_customers").cast("double") / F.col(size_name)))
 
 
-def cohort_retention_rate(retention: DataFrame) -> DataFrame:
+def cohort_retention_rate(days: DataFrame) -> DataFrame:
     """Share of each monthly cohort buying in each later calendar month (offset 0 = 1.0)."""
-    h = _with_offset(history(retention))
-    active = (h.groupBy("cohort_month", "month_offset")
-              .agg(F.count_distinct("customer_unique_id").alias("active_customers")))
+    months = days.groupBy("customer_unique_id", "cohort_month", "month_offset").agg(F.lit(1).alias("_active"))
+    active = months.groupBy("cohort_month", "month_offset").agg(F.count("_active").alias("active_customers"))
     return _rates(active, "cohort_month", "cohort_size").select(
         "cohort_month", "month_offset", "active_customers", "cohort_size", "retention_rate")
 
 
-def repeat_order_distribution(retention: DataFrame) -> DataFrame:
+def repeat_order_distribution(days: DataFrame) -> DataFrame:
     """Number of persons with exactly 1, 2, 3, ... delivered orders."""
-    per_person = history(retention).groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("order_count"))
+    per_person = days.groupBy("customer_unique_id").agg(F.sum("orders").alias("order_count"))
     return per_person.groupBy("order_count").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def person_churn(retention: DataFrame, inactive_days: int = 180, as_of=None) -> DataFrame:
-    """Per person of the history: cohort_month, last purchase and whether churned.
+def churned_share(days: DataFrame, group: Column, name: str, inactive_days: int = 180,
+                  as_of: dt.date | None = None) -> DataFrame:
+    """Persons, churned persons and their share per ``group``, an expression that is constant
+    for each person.
 
-    as_of defaults to the latest purchase date of the history; rows after it are ignored.
-    Churned when as_of minus the last purchase is more than ``inactive_days`` days.
+    as_of defaults to the latest purchase date; purchases after it are ignored. A person has
+    churned when as_of minus their last purchase is more than ``inactive_days`` days. Persons
+    are counted per group and last purchase date before as_of comes in, so finding the latest
+    date costs no second pass over the purchases.
     """
-    h = history(retention)
-    if as_of is None:
-        ref = h.agg(F.max("purchase_date").alias("_as_of"))
-    else:
-        ref = h.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
-    # One-row as-of table: broadcasting it is bounded by construction.
-    h = h.crossJoin(F.broadcast(ref)).where(F.col("purchase_date") <= F.col("_as_of"))
-    per_person = h.groupBy("customer_unique_id", "cohort_month").agg(
-        F.max("purchase_date").alias("last_purchase_date"), F.first("_as_of").alias("_as_of"))
-    return per_person.withColumn(
-        "churned", days_between("_as_of", "last_purchase_date") > F.lit(inactive_days)).drop("_as_of")
-
-
-def customer_churn(retention: DataFrame, inactive_days: int = 180, as_of=None) -> DataFrame:
-    """Per cohort: persons, churned persons and the churned share."""
-    p = person_churn(retention, inactive_days, as_of)
-    return (p.groupBy("cohort_month")
-            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("churned").alias("churned"))
+    if as_of is not None:
+        days = days.where(F.col("purchase_date") <= F.lit(as_of))
+    last = days.groupBy("customer_unique_id", group.alias(name)).agg(F.max("purchase_date").alias("last_date"))
+    counts = last.groupBy(name, "last_date").agg(F.count(F.lit(1)).alias("_persons"))
+    # One row, so the broadcast is bounded.
+    latest = counts.agg((F.max("last_date") if as_of is None else F.lit(as_of).cast("date")).alias("_as_of"))
+    churned = days_between("_as_of", "last_date") > F.lit(inactive_days)
+    return (counts.crossJoin(F.broadcast(latest)).groupBy(name)
+            .agg(F.sum("_persons").alias("customers"),
+                 F.sum(F.when(churned, F.col("_persons")).otherwise(0)).alias("churned"))
             .withColumn("churn_rate", F.col("churned").cast("double") / F.col("customers")))
 
 
-def cohort_retention_pivot(retention: DataFrame, max_offset: int = 12) -> DataFrame:
+def customer_churn(days: DataFrame, inactive_days: int = 180, as_of: dt.date | None = None) -> DataFrame:
+    """Per cohort: persons, churned persons and the churned share."""
+    return churned_share(days, F.col("cohort_month"), "cohort_month", inactive_days, as_of)
+
+
+def churn_by_state(days_with_first_order: DataFrame, inactive_days: int = 180) -> DataFrame:
+    """Churned share per buyer state, taking the state of each person's first order."""
+    return churned_share(days_with_first_order, F.col("first_order.customer_state"), "customer_state", inactive_days)
+
+
+def cohort_retention_pivot(days: DataFrame, max_offset: int = 12) -> DataFrame:
     """Retention as a matrix: m0..m12 per cohort. 0.0 for a month without purchases that
     has already happened (not after the latest purchase month), NULL for future months."""
-    rates = cohort_retention_rate(retention)
-    latest = history(retention).agg(month_start(F.max("purchase_date")).alias("_latest"))
-    offsets = list(range(max_offset + 1))
-    wide = (rates.where(F.col("month_offset") <= max_offset)
-            .groupBy("cohort_month")
-            .pivot("month_offset", offsets)
-            .agg(F.first("retention_rate")))
-    sizes = rates.groupBy("cohort_month").agg(F.max("cohort_size").alias("cohort_size"))
-    wide = wide.join(sizes, "cohort_month").crossJoin(F.broadcast(latest))
-    cols = [F.col("cohort_month"), F.col("cohort_size")]
-    for k in offsets:
-        have = F.col(str(k))
-        reached = F.add_months(F.col("cohort_month"), k) <= F.col("_latest")
-        cols.append(F.when(have.isNotNull(), have).when(reached, F.lit(0.0)).cast("double").alias(f"m{k}"))
-    return wide.select(*cols)
-
-
-def history_with_order_revenue(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    """History rows with each order's revenue (sum of non-NULL amounts, 0 if none)."""
-    totals = order_payment_totals(staged_payments).select("order_id", "order_revenue")
-    return (history(retention).join(totals, "order_id", "left")
-            .withColumn("order_revenue", F.coalesce(F.col("order_revenue"), F.lit(0)).cast("decimal(20,2)")))
-
-
-def cohort_revenue_matrix(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
+    rates = cohort_retention_rate(days)
+    wide = rates.groupBy("cohort_month").agg(
+        F.max("cohort_size").alias("cohort_size"),
+        F.max(F.add_months("cohort_month", F.col("month_offset"))).alias("_last"),
+        *[F.max(F.when(F.col("month_offset") == k, F.col("retention_rate"))).alias(f"m{k}")
+          for k in range(max_offset + 1)])
+    latest = wide.agg(F.max("_last").alias("_latest"))
+    return wide.crossJoin(F.broadcast(latest)).select("cohort_month", "cohort_size", *[
+        F.coalesce(F.col(f"m{k}"), F.when(F.add_months("cohort_month", k) <= F.col("_latest"), F.lit(0.0))).alias(f"m{k}")
+        for k in range(max_offset + 1)])
+
+
+def cohort_revenue_matrix(days: DataFrame) -> DataFrame:
     """Orders and revenue of each cohort in each calendar month after it."""
-    h = _with_offset(history_with_order_revenue(retention, staged_payments))
-    return (h.groupBy("cohort_month", "month_offset")
-            .agg(F.count(F.lit(1)).alias("orders"),
+    return (days.groupBy("cohort_month", "month_offset")
+            .agg(F.sum("orders").alias("orders"),
                  F.sum("order_revenue").cast("decimal(20,2)").alias("revenue")))
 
 
-def cohort_ltv_curve(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    """Cumulative revenue per cohort member at every offset up to the cohort's last one."""
-    matrix = cohort_revenue_matrix(retention, staged_payments)
-    sizes = cohort_retention_rate(retention).where(F.col("month_offset") == 0) \
-        .select("cohort_month", "cohort_size")
-    spans = matrix.groupBy("cohort_month").agg(F.max("month_offset").alias("_last"))
-    grid = spans.select("cohort_month", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("month_offset"))
-    filled = grid.join(matrix, ["cohort_month", "month_offset"], "left") \
-        .withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(20,2)")))
-    running = Window.partitionBy("cohort_month").orderBy("month_offset") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (filled.withColumn("cumulative_revenue", F.sum("revenue").over(running).cast("decimal(20,2)"))
-            .join(sizes, "cohort_month")
-            .select("cohort_month", "month_offset", "cumulative_revenue",
-                    (F.col("cumulative_revenue").cast("double") / F.col("cohort_size")).alias("revenue_per_customer")))
+def cohort_ltv_curve(days: DataFrame) -> DataFrame:
+    """Cumulative revenue per cohort member at every offset up to the cohort's last one.
+    A month without purchases repeats the total of the month before."""
+    months = days.groupBy("cohort_month", "month_offset").agg(
+        F.sum("order_revenue").alias("_revenue"),
+        F.count_if(F.col("purchase_date") == F.col("first_purchase_date")).alias("_new"))
+    cohort = Window.partitionBy("cohort_month")
+    by_month = cohort.orderBy("month_offset")
+    totals = months.select(
+        "cohort_month", "month_offset",
+        F.sum("_revenue").over(by_month).cast("decimal(20,2)").alias("cumulative_revenue"),
+        F.sum("_new").over(cohort).alias("_size"),
+        F.coalesce(F.lead("month_offset").over(by_month) - 1, F.col("month_offset")).alias("_until"))
+    return totals.select("cohort_month", F.explode(F.sequence("month_offset", "_until")).alias("month_offset"),
+                         "cumulative_revenue",
+                         (F.col("cumulative_revenue").cast("double") / F.col("_size")).alias("revenue_per_customer"))
 
 
 def first_payment_types(staged_payments: DataFrame) -> DataFrame:
@@ -139,36 +124,25 @@ def first_payment_types(staged_payments: DataFrame) -> DataFrame:
             .select("order_id", F.col("_first.d").alias("payment_type")))
 
 
-def retention_by_first_payment_type(retention: DataFrame, raw_payments: DataFrame) -> DataFrame:
+def retention_by_first_payment_type(days_with_first_order: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """Retention by month offset for persons grouped by how their first order was paid."""
-    h = _with_offset(history(retention))
-    firsts = h.where(F.col("order_seq_num") == 1).select("customer_unique_id", "order_id")
-    typed = (firsts.join(first_payment_types(raw_payments), "order_id", "left")
-             .select("customer_unique_id",
-                     F.coalesce(F.col("payment_type"), F.lit("none")).alias("first_payment_type")))
-    # Distinct (person, offset) pairs first: a hot person shrinks to one row per month
-    # before the join with the per-person group.
-    pairs = h.select("customer_unique_id", "month_offset").distinct()
-    active = (pairs.join(typed, "customer_unique_id")
-              .groupBy("first_payment_type", "month_offset")
-              .agg(F.count(F.lit(1)).alias("active_customers")))
+    months = days_with_first_order.groupBy(
+        "customer_unique_id", "month_offset", F.col("first_order.order_id").alias("order_id")).agg(F.lit(1).alias("_active"))
+    active = (months.join(first_payment_types(raw_payments), "order_id", "left")
+              .groupBy(F.coalesce("payment_type", F.lit("none")).alias("first_payment_type"), "month_offset")
+              .agg(F.count("_active").alias("active_customers")))
     return _rates(active, "first_payment_type", "group_size").select(
         "first_payment_type", "month_offset", "active_customers", "group_size", "retention_rate")
 
 
-def second_order_conversion(retention: DataFrame, within_days: int = 90) -> DataFrame:
-    """Per cohort: persons whose second delivered order came within ``within_days`` of the first.
-
-    Orders without a purchase time are numbered last, so the history rows of a person
-    are numbers 1..n and the first two are rows 1 and 2.
-    """
-    h = history(retention).where(F.col("order_seq_num") <= 2)
-    per_person = h.groupBy("customer_unique_id", "cohort_month").agg(
-        F.min(F.when(F.col("order_seq_num") == 1, F.col("purchase_date"))).alias("_first"),
-        F.min(F.when(F.col("order_seq_num") == 2, F.col("purchase_date"))).alias("_second"))
-    converted = F.coalesce(days_between("_second", "_first") <= within_days, F.lit(False))
-    return (per_person.withColumn("_converted", converted)
-            .groupBy("cohort_month")
+def second_order_conversion(days: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per cohort: persons whose second delivered order came within ``within_days`` days of
+    the first: another order on the first day, or any purchase within that time."""
+    later = days_between("purchase_date", "first_purchase_date")
+    soon = F.when(later == 0, F.col("orders") > 1).otherwise(later <= within_days)
+    per_person = days.groupBy("customer_unique_id", "cohort_month").agg(
+        F.max(soon).alias("_converted"))
+    return (per_person.groupBy("cohort_month")
             .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_converted").alias("converted"))
             .withColumn("conversion_rate", F.col("converted").cast("double") / F.col("customers")))
 
@@ -185,41 +159,29 @@ GAP_BUCKETS = (
 )
 
 
-def days_between_orders_histogram(retention: DataFrame) -> DataFrame:
-    """Counts of gaps between consecutive delivered orders in fixed day buckets.
-    All seven buckets are present; the NULL person's gaps count too."""
-    gaps = retention.where(F.col("days_since_prev_order").isNotNull()).select("days_since_prev_order")
-    d = F.col("days_since_prev_order")
-    label = None
-    for name, _, low, high in GAP_BUCKETS:
-        cond = (d >= low) if high is None else d.between(low, high)
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    counted = gaps.groupBy(label.alias("bucket")).agg(F.count(F.lit(1)).alias("gaps"))
+def days_between_orders_histogram(days: DataFrame) -> DataFrame:
+    """Counts of gaps between consecutive delivered orders in fixed day buckets, all seven
+    present. A day with n orders holds n - 1 gaps of zero days. ``days`` should include
+    the unknown person, whose gaps count too."""
+    gaps = with_previous_day(days).select(F.explode(F.array(
+        F.struct(F.lit(0).alias("gap"), (F.col("orders") - 1).alias("n")),
+        F.struct(F.col("gap_days").alias("gap"), F.lit(1).cast("long").alias("n")))).alias("g")) \
+        .select("g.*").where(F.col("gap").isNotNull())
+    label = F.lit(None).cast("string")
+    for name, _, low, high in reversed(GAP_BUCKETS):
+        inside = F.col("gap") >= low if high is None else F.col("gap").between(low, high)
+        label = F.when(inside, F.lit(name)).otherwise(label)
+    counted = gaps.groupBy(label.alias("bucket")).agg(F.sum("n").alias("gaps"))
     schema = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("bucket_order", T.IntegerType())])
-    labels = retention.sparkSession.createDataFrame([(n, o) for n, o, _, _ in GAP_BUCKETS], schema)
-    return (F.broadcast(labels).join(counted, "bucket", "left")
+    labels = days.sparkSession.createDataFrame([(n, o) for n, o, _, _ in GAP_BUCKETS], schema)
+    return (labels.join(counted, "bucket", "left")
             .select("bucket", "bucket_order", F.coalesce(F.col("gaps"), F.lit(0)).cast("long").alias("gaps")))
 
 
-def repeat_purchase_share_monthly(retention: DataFrame) -> DataFrame:
-    """Per purchase month: delivered orders, those from returning persons, and the share."""
-    h = history(retention)
-    return (h.groupBy(month_start("purchase_date").alias("purchase_month"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_seq_num") > 1).alias("repeat_orders"))
+def repeat_purchase_share_monthly(days: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, those from returning persons, and the share.
+    All orders but each person's first are repeat orders."""
+    firsts = F.count_if(F.col("purchase_date") == F.col("first_purchase_date"))
+    return (days.groupBy(month_start("purchase_date").alias("purchase_month"))
+            .agg(F.sum("orders").alias("orders"), (F.sum("orders") - firsts).alias("repeat_orders"))
             .withColumn("repeat_share", F.col("repeat_orders").cast("double") / F.col("orders")))
-
-
-def churn_by_state(retention_with_account: DataFrame, staged_customers: DataFrame) -> DataFrame:
-    """Churned share per buyer state, taking the state of each person's first order.
-
-    ``retention_with_account`` is the purchase history with the order's customer_id.
-    """
-    churn = person_churn(retention_with_account)
-    firsts = history(retention_with_account).where(F.col("order_seq_num") == 1) \
-        .select("customer_unique_id", "customer_id")
-    states = staged_customers.select("customer_id", normalize_state("customer_state").alias("customer_state"))
-    person_state = firsts.join(states, "customer_id", "left").select("customer_unique_id", "customer_state")
-    return (churn.join(person_state, "customer_unique_id", "left")
-            .groupBy("customer_state")
-            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("churned").alias("churned"))
-            .withColumn("churn_rate", F.col("churned").cast("double") / F.col("customers")))

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import quantile_scores
 from ..session import shared_dir
-from ..operators.sequence import ordered_sequence, rank_buckets, time_buckets
-from .cohorts import history_with_order_revenue
 from .marts import RETENTION_COLUMNS, delivered_orders_with_person, order_payment_totals, purchase_sequence
 from .revenue import per_account_revenue
 
@@ -29,28 +27,33 @@ def top_customers_by_spend(staged_orders: DataFrame, staged_payments: DataFrame,
                        "customer_unique_id", "orders", "spend")
 
 
-def customer_lifetime_value(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    """First and last purchase, delivered orders, total paid and average days between orders."""
-    h = history_with_order_revenue(retention, staged_payments)
-    per = h.groupBy("customer_unique_id").agg(
+def customer_lifetime_value(days: DataFrame) -> DataFrame:
+    """First and last purchase, delivered orders, total paid and average days between orders,
+    from the purchases per person and day with revenue."""
+    per = days.groupBy("customer_unique_id").agg(
         F.min("purchase_date").alias("first_purchase_date"), F.max("purchase_date").alias("last_purchase_date"),
-        F.count(F.lit(1)).alias("delivered_orders"), F.sum("order_revenue").cast(MONEY_SUM).alias("revenue"))
+        F.sum("orders").alias("delivered_orders"), F.sum("order_revenue").cast(MONEY_SUM).alias("revenue"))
     avg = F.when(F.col("delivered_orders") > 1,
                  F.datediff("last_purchase_date", "first_purchase_date") / (F.col("delivered_orders") - 1))
     return per.withColumn("avg_days_between", avg.cast("double"))
 
 
-def rfm_scores(retention: DataFrame, staged_payments: DataFrame, buckets: int = 5) -> DataFrame:
-    """Recency, frequency and monetary value per person, each scored 1..5 by exact rank."""
-    clv = customer_lifetime_value(retention, staged_payments)
+def recency_frequency_spend(days: DataFrame) -> DataFrame:
+    """Per person: recency_days before the latest purchase date of all, frequency and monetary."""
+    clv = customer_lifetime_value(days)
     as_of = clv.agg(F.max("last_purchase_date").alias("_as_of"))
-    base = clv.crossJoin(F.broadcast(as_of)).select(
+    return clv.crossJoin(F.broadcast(as_of)).select(
         "customer_unique_id",
         F.datediff("_as_of", "last_purchase_date").cast("int").alias("recency_days"),
         F.col("delivered_orders").alias("frequency"), F.col("revenue").alias("monetary"))
+
+
+def rfm_scores(days: DataFrame, buckets: int = 5) -> DataFrame:
+    """Recency, frequency and monetary value per person, each scored 1..5 by exact rank."""
+    base = recency_frequency_spend(days)
     # Four plans read the per-person base (three score tables and the final join), and
     # the range partitioning behind each score samples its input once more. Writing the
-    # base once to the shared checkpoint folder keeps the history from being recomputed.
+    # base once to the shared checkpoint folder keeps it from being recomputed.
     shared_dir(base.sparkSession)
     base = base.checkpoint(eager=True)
     # Each score table has one row per distinct value; all three come from the same base.
@@ -74,26 +77,24 @@ def order_history_with_revenue(staged_orders: DataFrame, staged_customers: DataF
 
 def purchase_episodes(staged_orders: DataFrame, staged_customers: DataFrame, gap_days: int = 30) -> DataFrame:
     """Buying episodes per person: a new one starts after more than ``gap_days`` days
-    (exactly, in seconds) without a purchase."""
+    (exactly, in seconds) without a purchase.
+
+    Orders placed within the same hour always share an episode, so they are first summed per
+    person and hour; the windows then see at most one row per hour of the span for a person.
+    """
     orders = delivered_orders_with_person(staged_orders, staged_customers).where(
-        F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull()) \
-        .select("customer_unique_id", "order_id", "order_purchase_timestamp")
-    first = ordered_sequence(
-        orders, group="customer_unique_id",
-        order=[F.col("order_purchase_timestamp").asc(), F.col("order_id").asc()],
-        buckets=time_buckets("order_purchase_timestamp", "order_id"),
-        seq="_seq", lags={"_prev": "order_purchase_timestamp"})
-    starts = first.withColumn("_start", F.when(
-        F.col("_prev").isNull() | (F.col("order_purchase_timestamp")
-                                   > F.col("_prev") + F.expr(f"INTERVAL {gap_days} DAYS")), 1).otherwise(0))
-    numbered = ordered_sequence(
-        starts, group="customer_unique_id", order=[F.col("_seq").asc()], buckets=rank_buckets("_seq"),
-        seq=None, running_sums={"_episode": "_start"})
-    return (numbered.groupBy("customer_unique_id", "_episode")
-            .agg(F.min("order_purchase_timestamp").alias("episode_start"),
-                 F.max("order_purchase_timestamp").alias("episode_end"),
-                 F.count(F.lit(1)).alias("orders"))
-            .drop("_episode"))
+        F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    at = F.col("order_purchase_timestamp")
+    hours = orders.groupBy("customer_unique_id", F.date_trunc("hour", at.cast("timestamp_ntz")).alias("hour")).agg(
+        F.min(at).alias("first_at"), F.max(at).alias("last_at"), F.count(F.lit(1)).alias("n"))
+    by_hour = Window.partitionBy("customer_unique_id").orderBy("first_at")
+    since = F.col("first_at") - F.expr(f"INTERVAL {gap_days} DAYS")
+    starts = hours.withColumn("start", F.coalesce(F.lag("last_at").over(by_hour) < since, F.lit(True)).cast("int"))
+    return (starts.withColumn("episode", F.sum("start").over(by_hour))
+            .groupBy("customer_unique_id", "episode")
+            .agg(F.min("first_at").alias("episode_start"), F.max("last_at").alias("episode_end"),
+                 F.sum("n").alias("orders"))
+            .drop("episode"))
 
 
 def multi_account_persons(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start, to_date
 from ..functions.text import city_key, normalize_state
 from ..operators.approx import approx_distinct, approx_percentiles, bernoulli_sample
-from .cohorts import history
+from .buyer_days import account_days
 from .marts import delivered
 from .revenue import delivered_order_values
 
@@ -25,9 +25,10 @@ def approx_order_value_percentiles(staged_orders: DataFrame, staged_payments: Da
                       F.col("p50").cast("decimal(20,2)").alias("p50"), F.col("p90").cast("decimal(20,2)").alias("p90"))
 
 
-def approx_distinct_buyers_daily(retention: DataFrame) -> DataFrame:
+def approx_distinct_buyers_daily(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Orders and estimated distinct persons per purchase date."""
-    out = approx_distinct(history(retention), ["purchase_date"], "customer_unique_id", "buyers", cap="rows")
+    known = account_days(staged_orders, staged_customers).where(F.col("customer_unique_id").isNotNull())
+    out = approx_distinct(known, ["purchase_date"], "customer_unique_id", "buyers", cap="rows", weight="orders")
     return out.select("purchase_date", F.col("rows").alias("orders"), F.col("buyers").cast("long").alias("buyers"))
 
 

@@ -7,7 +7,7 @@ rule; with unique order ids this equals joining staged orders back to their raw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, to_date
@@ -114,3 +114,43 @@ def late_delivery_by_state(raw_orders: DataFrame, staged_customers: DataFrame) -
             .groupBy("customer_state")
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("late_orders").cast("long").alias("late_orders"))
             .withColumn("late_rate", F.col("late_orders").cast("double") / F.col("orders")))
+
+
+WAITING = ("awaiting_approval", "awaiting_handover", "in_transit")
+
+
+def open_orders_daily(raw_orders: DataFrame) -> DataFrame:
+    """Orders open at the end of each day, by the step they wait for, from the first to the
+    last purchase date.
+
+    Each order adds one on the day it enters a step and takes one away on the day it leaves,
+    so the running total over days gives the backlog without a row per order and day.
+    Canceled and unavailable orders, and delivered ones without a delivery time, are left out.
+    """
+    def day(column):
+        return to_date(parse_timestamp(column))
+
+    orders = staged_with_milestones(raw_orders).where(
+        F.col("purchase_ts").isNotNull() & ~F.col("order_status").isin("canceled", "unavailable")).select(
+        "order_status", to_date("purchase_ts").alias("bought"), day("order_approved_at").alias("approved"),
+        day("order_delivered_carrier_date").alias("handed"), day("order_delivered_customer_date").alias("delivered")
+    ).where((F.col("order_status") != "delivered") | F.col("delivered").isNotNull())
+    # A missing milestone lies after every day.
+    never = F.lit("9999-12-31").cast("date")
+    approved, handed, delivered = (F.coalesce(c, never) for c in ("approved", "handed", "delivered"))
+    spans = {WAITING[0]: (F.col("bought"), F.least(approved, handed, delivered)),
+             WAITING[1]: (F.greatest("bought", approved), F.least(handed, delivered)),
+             WAITING[2]: (F.greatest("bought", handed), delivered)}
+    moves = F.array(*[F.struct(F.when(start < end, at).alias("day"), F.lit(step).alias("step"), F.lit(change).alias("change"))
+                      for step, (start, end) in spans.items() for at, change in ((start, 1), (end, -1))])
+    # Every order also names its purchase date, which sets the span of the calendar.
+    bought = F.array(F.struct(F.col("bought").alias("day"), F.lit("bought").alias("step"), F.lit(1).alias("change")))
+    changes = (orders.select(F.explode(F.concat(moves, bought)).alias("m")).select("m.*").where(F.col("day").isNotNull())
+               .groupBy("day").agg(*[F.sum(F.when(F.col("step") == s, F.col("change")).otherwise(0)).alias(s)
+                                     for s in (*WAITING, "bought")]))
+    span = changes.where(F.col("bought") > 0).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in WAITING]
+    ).withColumn("open_orders", sum((F.col(s) for s in WAITING[1:]), F.col(WAITING[0])))

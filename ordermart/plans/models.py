@@ -7,8 +7,8 @@
 * ``churn_propensity``: logistic regression scoring each person's chance of not
   buying within 180 days, trained on the history up to 180 days before the last date
   (labels from the following 180 days) and applied to everyone's current features.
-* ``next_purchase_days``: gradient-boosted trees predicting the days from an order to
-  the person's next one, applied to each returning person's latest order.
+* ``next_purchase_days``: gradient-boosted trees predicting the days from a purchase to
+  the person's next one, applied to each returning person's latest purchase.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .cohorts import history_with_order_revenue
-from .customers import customer_lifetime_value
+from .buyer_days import with_previous_day
+from .customers import recency_frequency_spend
 from .revenue import dated_revenue
 
 SEED = 42
@@ -35,19 +35,11 @@ SEED = 42
 def _materialized(df: DataFrame, key: str) -> DataFrame:
     """Fitting passes over its input many times; write the features once to the shared
     checkpoint folder so the history behind them is computed once. Rows are placed by a
-    hash of ``key`` into a fixed number of partitions and sorted there, so the fit sees
+    hash of ``key`` into a fixed number of partitions and sorted there by all columns, so the fit sees
     the same partitions in the same order on every run and seeded models repeat."""
     shared_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(parts, key).sortWithinPartitions(key).checkpoint(eager=True)
-
-
-def _rfm(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    clv = customer_lifetime_value(retention, staged_payments)
-    as_of = clv.agg(F.max("last_purchase_date").alias("_as_of"))
-    return clv.crossJoin(F.broadcast(as_of)).select(
-        "customer_unique_id", F.datediff("_as_of", "last_purchase_date").alias("recency_days"),
-        F.col("delivered_orders").alias("frequency"), F.col("revenue").alias("monetary"))
+    return df.repartition(parts, key).sortWithinPartitions(key, *[c for c in df.columns if c != key]).checkpoint(eager=True)
 
 
 def _fit(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
@@ -61,9 +53,9 @@ def _fit(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def customer_segments_kmeans(retention: DataFrame, staged_payments: DataFrame, k: int = 5) -> DataFrame:
+def customer_segments_kmeans(days: DataFrame, k: int = 5) -> DataFrame:
     """Per person: segment (0 = lowest mean spend .. k-1) and the three features."""
-    rfm = _rfm(retention, staged_payments).withColumns({
+    rfm = recency_frequency_spend(days).withColumns({
         "_r": F.col("recency_days").cast("double"),
         "_f": F.log1p(F.col("frequency").cast("double")),
         "_m": F.log1p(F.col("monetary").cast("double"))})
@@ -119,10 +111,10 @@ def revenue_forecast(staged_orders: DataFrame, staged_payments: DataFrame, horiz
 
 
 def _person_features(hist: DataFrame, as_of_col: str) -> DataFrame:
-    """Features per person from history rows up to the date in ``as_of_col``."""
+    """Features per person from their purchases up to the date in ``as_of_col``."""
     upto = hist.where(F.col("purchase_date") <= F.col(as_of_col))
     return upto.groupBy("customer_unique_id", as_of_col).agg(
-        F.count(F.lit(1)).alias("_orders"), F.min("purchase_date").alias("_first"),
+        F.sum("orders").alias("_orders"), F.min("purchase_date").alias("_first"),
         F.max("purchase_date").alias("_last"), F.sum("order_revenue").alias("_spend")
     ).select(
         "customer_unique_id",
@@ -135,13 +127,12 @@ def _person_features(hist: DataFrame, as_of_col: str) -> DataFrame:
 PERSON_INPUTS = ["f_orders", "f_recency", "f_tenure", "f_spend"]
 
 
-def churn_training_set(retention: DataFrame, staged_payments: DataFrame, horizon_days: int = 180) -> DataFrame:
+def churn_training_set(days: DataFrame, horizon_days: int = 180) -> DataFrame:
     """Persons who bought by the cutoff (last date - horizon), with features as of the
     cutoff and label 1.0 when they did not buy in the horizon after it."""
-    hist = history_with_order_revenue(retention, staged_payments)
-    ref = hist.agg(F.max("purchase_date").alias("_as_of")).withColumn(
+    ref = days.agg(F.max("purchase_date").alias("_as_of")).withColumn(
         "_cutoff", F.date_sub("_as_of", horizon_days))
-    h = hist.crossJoin(F.broadcast(ref))
+    h = days.crossJoin(F.broadcast(ref))
     feats = _person_features(h, "_cutoff")
     later = h.where((F.col("purchase_date") > F.col("_cutoff")) & (F.col("purchase_date") <= F.col("_as_of"))) \
         .select("customer_unique_id").distinct().withColumn("_bought", F.lit(1))
@@ -157,31 +148,31 @@ def churn_model(training: DataFrame) -> PipelineModel:
     ]), training)
 
 
-def churn_propensity(retention: DataFrame, staged_payments: DataFrame, horizon_days: int = 180) -> DataFrame:
+def churn_propensity(days: DataFrame, horizon_days: int = 180) -> DataFrame:
     """Per person: churn_probability from current features, with the features used."""
-    model = churn_model(_materialized(churn_training_set(retention, staged_payments, horizon_days), "customer_unique_id"))
-    hist = history_with_order_revenue(retention, staged_payments)
-    now = hist.crossJoin(F.broadcast(hist.agg(F.max("purchase_date").alias("_as_of"))))
+    model = churn_model(_materialized(churn_training_set(days, horizon_days), "customer_unique_id"))
+    now = days.crossJoin(F.broadcast(days.agg(F.max("purchase_date").alias("_as_of"))))
     scored = model.transform(_person_features(now, "_as_of"))
     return scored.select("customer_unique_id", *PERSON_INPUTS,
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def next_purchase_examples(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    """One row per history order: features, and label = days to the person's next order
-    (NULL for a person's latest order). The next order is joined on (person, number + 1)."""
-    h = history_with_order_revenue(retention, staged_payments)
-    nxt = h.select("customer_unique_id", (F.col("order_seq_num") - 1).alias("order_seq_num"),
-                   F.col("purchase_date").alias("_next_date"))
-    rows = h.join(nxt, ["customer_unique_id", "order_seq_num"], "left")
+def next_purchase_examples(days: DataFrame) -> DataFrame:
+    """One row per person and purchase date: features, label = days to the person's next
+    purchase date (NULL on their latest), and weight, by which every person counts the same
+    however often they buy."""
+    by_date = Window.partitionBy("customer_unique_id").orderBy("purchase_date")
+    label = F.datediff(F.lead("purchase_date").over(by_date), "purchase_date").cast("double")
+    rows = with_previous_day(days).withColumns({"label": label, "orders_so_far": F.sum("orders").over(by_date)})
+    labelled = F.count("label").over(Window.partitionBy("customer_unique_id"))
     return rows.select(
-        "customer_unique_id", "order_id", "purchase_date", "order_seq_num",
-        F.log1p(F.col("order_seq_num").cast("double")).alias("x_seq"),
-        F.coalesce(F.col("days_since_prev_order").cast("double"), F.lit(-1.0)).alias("x_gap"),
+        "customer_unique_id", "purchase_date", "orders_so_far", "label",
+        (F.lit(1.0) / F.greatest(labelled, F.lit(1))).alias("weight"),
+        F.log1p(F.col("orders_so_far").cast("double")).alias("x_seq"),
+        F.coalesce(F.col("gap_days").cast("double"), F.lit(-1.0)).alias("x_gap"),
         F.log1p(F.col("order_revenue").cast("double")).alias("x_value"),
-        F.datediff("purchase_date", "cohort_month").cast("double").alias("x_age"),
-        F.month("purchase_date").cast("double").alias("x_month"),
-        F.datediff("_next_date", "purchase_date").cast("double").alias("label"))
+        F.datediff("purchase_date", "first_purchase_date").cast("double").alias("x_age"),
+        F.month("purchase_date").cast("double").alias("x_month"))
 
 
 NEXT_INPUTS = ["x_seq", "x_gap", "x_value", "x_age", "x_month"]
@@ -190,18 +181,18 @@ NEXT_INPUTS = ["x_seq", "x_gap", "x_value", "x_age", "x_month"]
 def next_purchase_model(examples: DataFrame) -> PipelineModel:
     return _fit(Pipeline(stages=[
         VectorAssembler(inputCols=NEXT_INPUTS, outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol="label", maxIter=30, maxDepth=4, seed=SEED),
+        GBTRegressor(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=30, maxDepth=4, seed=SEED),
     ]), examples.where(F.col("label").isNotNull()))
 
 
-def next_purchase_days(retention: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    """Per returning person (two or more orders): predicted days from their latest order
+def next_purchase_days(days: DataFrame) -> DataFrame:
+    """Per returning person (two or more orders): predicted days from their latest purchase
     to the next one, and the implied date."""
-    examples = _materialized(next_purchase_examples(retention, staged_payments), "order_id")
+    examples = _materialized(next_purchase_examples(days), "customer_unique_id")
     model = next_purchase_model(examples)
-    latest = examples.where(F.col("label").isNull() & (F.col("order_seq_num") >= 2))
+    latest = examples.where(F.col("label").isNull() & (F.col("orders_so_far") >= 2))
+    predicted = F.greatest(F.col("prediction"), F.lit(0.0))
     return model.transform(latest).select(
         "customer_unique_id", F.col("purchase_date").alias("last_purchase_date"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"),
-        F.date_add("purchase_date", F.round(F.greatest(F.col("prediction"), F.lit(0.0))).cast("int"))
-        .alias("predicted_next_date"))
+        predicted.alias("predicted_days"),
+        F.date_add("purchase_date", F.round(predicted).cast("int")).alias("predicted_next_date"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start, to_date
 from ..functions.text import city_key, normalize_state
 from ..operators.ranking import nearest_rank_values
-from ..operators.sequence import ordered_sequence
 from .marts import daily_revenue, delivered, matched_order_revenue
 
 MONEY_SUM = "decimal(20,2)"
@@ -103,17 +102,11 @@ def dated_revenue(staged_orders: DataFrame, staged_payments: DataFrame) -> DataF
 
 def running_revenue_total(staged_orders: DataFrame, staged_payments: DataFrame) -> DataFrame:
     """Daily revenue with the running total since the first date (NULL days count 0).
-
-    The running sum is two-level (days within a month, then months), so no step
-    gathers all days in one window partition.
-    """
-    days = dated_revenue(staged_orders, staged_payments).withColumn("_all", F.lit(0))
-    seq = ordered_sequence(
-        days, group="_all", order=[F.col("order_date").asc()],
-        buckets=[("_b_month", F.trunc("order_date", "month"))], seq=None,
-        running_sums={"cumulative_revenue": "daily_revenue"})
-    return seq.select("order_date", "daily_revenue",
-                      F.col("cumulative_revenue").cast(MONEY_SUM).alias("cumulative_revenue"))
+    The window runs over one row per calendar day, however many orders there are."""
+    so_far = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce(F.sum("daily_revenue").over(so_far), F.lit(0)).cast(MONEY_SUM)
+    return dated_revenue(staged_orders, staged_payments).select(
+        "order_date", "daily_revenue", total.alias("cumulative_revenue"))
 
 
 def revenue_moving_average_7d(staged_orders: DataFrame, staged_payments: DataFrame) -> DataFrame:
@@ -203,3 +196,24 @@ def order_value_percentiles_monthly(staged_orders: DataFrame, staged_payments: D
     out = nearest_rank_values(values, ["order_month"], "order_value", {"p50": (1, 2), "p90": (9, 10)})
     return out.select("order_month", F.col("n").cast("long").alias("orders"),
                       F.col("p50").cast(MONEY_SUM).alias("p50"), F.col("p90").cast(MONEY_SUM).alias("p90"))
+
+
+def monthly_revenue_restatement(staged_orders: DataFrame, staged_payments: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How each month's revenue changed after the month ended, because orders came in late.
+
+    ``arrivals`` holds the messages that brought the orders (order_id, received_date); an
+    order counts as received with its earliest message, and late if it has none.
+    """
+    received = arrivals.groupBy("order_id").agg(F.min("received_date").alias("received"))
+    orders = (matched_order_revenue(staged_orders, staged_payments)
+              .where(F.col("order_purchase_timestamp").isNotNull())
+              .join(received, "order_id", "left")
+              .withColumn("order_month", month_start(to_date("order_purchase_timestamp"))))
+    in_time = F.coalesce(F.col("received") <= F.last_day("order_month"), F.lit(False))
+    paid = F.coalesce("order_revenue", F.lit(0))
+    months = orders.groupBy("order_month").agg(
+        F.sum(F.when(in_time, paid).otherwise(0)).cast(MONEY_SUM).alias("first_revenue"),
+        F.sum(F.when(in_time, 0).otherwise(paid)).cast(MONEY_SUM).alias("late_revenue"),
+        F.sum(paid).cast(MONEY_SUM).alias("final_revenue"))
+    return months.withColumn("late_share", F.when(
+        F.col("final_revenue") != 0, F.col("late_revenue").cast("double") / F.col("final_revenue").cast("double")))

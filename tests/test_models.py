@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from data_folder import data_root
 from ordermart import jobs
 from ordermart.plans import marts, models
+from ordermart.plans.buyer_days import buyer_days
 from ordermart.session import shared_dir
 
 DATA = os.path.join(data_root(), "sf0.01")
@@ -57,35 +58,28 @@ def _history_rows(spark):
     lapsed buyers stop at some point in 2017, so churn is predictable from recency."""
     import random
     rnd = random.Random(3)
-    rows, pays = [], []
+    rows = []
     start, end = dt.date(2017, 1, 1), dt.date(2018, 6, 30)
     for p in range(400):
         lapsed = p % 2 == 0
         stop = start + dt.timedelta(days=rnd.randrange(60, 330)) if lapsed else end
-        day, seq, prev = start + dt.timedelta(days=rnd.randrange(0, 20)), 0, None
+        first = day = start + dt.timedelta(days=rnd.randrange(0, 20))
         while day <= stop:
-            seq += 1
-            oid = f"o{p:04d}{seq:03d}"
-            rows.append((dt.date(2017, 1, 1), f"u{p:04d}", None if prev is None else (day - prev).days, oid, seq,
-                         prev, day))
-            pays.append((oid, "credit_card", rnd.randrange(1000, 20000) / 100))
-            prev, day = day, day + dt.timedelta(days=rnd.randrange(15, 26))
-    retention = spark.createDataFrame(rows, "cohort_month date, customer_unique_id string, days_since_prev_order int, "
-                                            "order_id string, order_seq_num bigint, prev_purchase_date date, purchase_date date")
-    payments = spark.createDataFrame(pays, "order_id string, payment_type string, payment_value double") \
-        .withColumn("payment_value", F.col("payment_value").cast("decimal(10,2)"))
-    return retention, payments
+            rows.append((f"u{p:04d}", day, 1, rnd.randrange(1000, 20000) / 100, first))
+            day += dt.timedelta(days=rnd.randrange(15, 26))
+    return spark.createDataFrame(rows, "customer_unique_id string, purchase_date date, orders bigint, "
+                                       "order_revenue double, first_purchase_date date")
 
 
 def test_churn_model_ranks_held_out_persons(spark):
-    retention, payments = _history_rows(spark)
+    days = _history_rows(spark)
     shared_dir(spark)
-    data = models.churn_training_set(retention, payments).checkpoint()
+    data = models.churn_training_set(days).checkpoint()
     train, test = data.randomSplit([0.7, 0.3], seed=7)
     scored = models.churn_model(train).transform(test).select(
         "label", vector_to_array("probability")[1].alias("p")).collect()
     assert auc([(r["p"], r["label"]) for r in scored]) > 0.9
-    scores = models.churn_propensity(retention, payments)
+    scores = models.churn_propensity(days)
     assert scores.count() == 400
 
 
@@ -95,20 +89,27 @@ def test_churn_scores_on_the_tables_are_probabilities(spark):
     assert out.where("churn_probability < 0 OR churn_probability > 1 OR churn_probability IS NULL").count() == 0
 
 
-def test_next_purchase_beats_mean_on_held_out_orders(spark):
+def test_next_purchase_beats_mean_on_held_out_persons(spark):
     s = jobs.staged_inputs(spark, DATA)
-    retention = marts.customer_retention(s.orders, s.customers)
-    examples = models.next_purchase_examples(retention, s.payments).where("label IS NOT NULL")
-    train, test = examples.randomSplit([0.8, 0.2], seed=11)
-    mean = train.agg(F.avg("label")).collect()[0][0]
+    examples = models.next_purchase_examples(buyer_days(s.orders, s.customers, s.payments)).where("label IS NOT NULL")
+    held_out = F.pmod(F.xxhash64("customer_unique_id"), F.lit(5)) == 0
+    train, test = examples.where(~held_out), examples.where(held_out)
+    mean = train.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
     pred = models.next_purchase_model(train).transform(test)
-    mae_model, mae_mean = pred.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))),
-                                   F.avg(F.abs(F.lit(mean) - F.col("label")))).collect()[0]
-    assert mae_model < mae_mean
+    error = {name: F.sum(F.abs(guess - F.col("label")) * F.col("weight")) for name, guess in
+             (("model", F.col("prediction")), ("mean", F.lit(mean)))}
+    result = pred.agg(*[e.alias(name) for name, e in error.items()]).first()
+    assert result["model"] < result["mean"]
     out = jobs.next_purchase_days_model(spark, DATA)
     assert out.where("predicted_days < 0").count() == 0 and out.count() > 0
 
 
+def test_each_person_weighs_the_same_in_the_next_purchase_model(spark):
+    weights = models.next_purchase_examples(_history_rows(spark)).where("label IS NOT NULL") \
+        .groupBy("customer_unique_id").agg(F.sum("weight").alias("w"))
+    assert weights.where("abs(w - 1) > 1e-9").count() == 0
+
+
 def test_models_score_after_observed_table_writes(spark):
     # Table writes observe row counts; fitted models must still serialize afterwards.
     small = os.path.join(data_root(), "sf0.001")

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.ranking import nearest_rank_values, prefix_counts, quantile_scores
-from ordermart.operators.sequence import ordered_sequence, rank_buckets, time_buckets
+from ordermart.operators.sequence import ordered_sequence, time_buckets
 
 
 def _orders(spark, n=3000, seed=7):
@@ -49,7 +49,8 @@ def test_ordered_sequence_matches_single_window(spark):
 
 def test_rank_buckets_running_sum(spark):
     df = spark.range(1, 20001).select(F.col("id").alias("seq"), F.lit("g").alias("g"), (F.col("id") % 3).alias("x"))
-    out = ordered_sequence(df, "g", [F.col("seq")], rank_buckets("seq", 1000), seq="n", running_sums={"cum": "x"})
+    thousands = [("thousand", F.floor((F.col("seq") - 1) / 1000))]
+    out = ordered_sequence(df, "g", [F.col("seq")], thousands, seq="n", running_sums={"cum": "x"})
     got = {r["seq"]: (r["n"], r["cum"]) for r in out.collect()}
     total = 0
     for i in range(1, 20001):
