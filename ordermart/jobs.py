@@ -46,7 +46,7 @@ def replaced(spark: SparkSession, spec: TableSpec, df: DataFrame) -> DataFrame:
     computed, nothing is published and the table keeps its rows."""
     wh = fresh_warehouse(spark)
     wh.init_layers((spec.layer,))
-    wh.commit(spec.layer, {spec: wh.write(df, spec).path}, replace_schema=True)
+    wh.commit({spec: wh.write(df, spec).path}, replace_schema=True)
     return wh.table(spec)
 
 

@@ -73,7 +73,7 @@ class RevenueStore:
         for df, kind in ((orders, "orders"), (payments, "payments")):
             folders[f"{kind}-{batch_id}"] = folder = self.warehouse.new_folder("batches", f"{kind}-{batch_id}")
             df.write.mode("errorifexists").parquet(folder)
-        self.warehouse.commit_paths("batches", folders)
+        self.warehouse.commit_paths({"batches": folders})
 
         all_orders = self.stored_orders()
         all_payments = self.stored_payments()
@@ -100,4 +100,4 @@ class RevenueStore:
         kept = current.join(touched, current["order_date"].eqNullSafe(touched["order_date"]), "left_anti")
         merged = kept.unionByName(recomputed).orderBy(F.col("order_date").asc_nulls_last())
         written = self.warehouse.write(merged, MART_DAILY_REVENUE)
-        self.warehouse.commit("marts", {MART_DAILY_REVENUE: written.path})
+        self.warehouse.commit({MART_DAILY_REVENUE: written.path})

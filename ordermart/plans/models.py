@@ -181,7 +181,8 @@ NEXT_INPUTS = ["x_seq", "x_gap", "x_value", "x_age", "x_month"]
 def next_purchase_model(examples: DataFrame) -> PipelineModel:
     return _fit(Pipeline(stages=[
         VectorAssembler(inputCols=NEXT_INPUTS, outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=30, maxDepth=4, seed=SEED),
+        GBTRegressor(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=15, maxDepth=2,
+                     minWeightFractionPerNode=0.05, seed=SEED),
     ]), examples.where(F.col("label").isNotNull()))
 
 

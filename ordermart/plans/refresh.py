@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.tokens import normalize_nulls
 from ..operators.quality import coerced_columns, length_violation, type_violation
 from ..schemas import (MART_CUSTOMER_RETENTION, MART_DAILY_REVENUE, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
-                       STAGING_CUSTOMERS, STAGING_ORDERS, STAGING_PAYMENTS, TableSpec)
+                       RAW_TABLES, STAGING_CUSTOMERS, STAGING_ORDERS, STAGING_PAYMENTS, TableSpec)
 from ..sources.csv import align_to_spec, read_csv
 from . import marts, staging
 from .warehouse import Warehouse
@@ -51,6 +51,11 @@ def _read_source(spark: SparkSession, source: SourceFile) -> DataFrame:
     raise ValueError(f"unknown source format {source.fmt}")
 
 
+def delivered_rows(spark: SparkSession, source: SourceFile) -> DataFrame:
+    """A delivered file's rows, columns matched by name and missing-value tokens as NULL."""
+    return normalize_nulls(align_to_spec(_read_source(spark, source), source.spec))
+
+
 def load_table(wh: Warehouse, source: SourceFile) -> int:
     """Validate and load one delivered file into its raw table; returns rows loaded.
 
@@ -60,7 +65,7 @@ def load_table(wh: Warehouse, source: SourceFile) -> int:
     clean version is published, so a rejected file keeps the table's previous rows.
     """
     spec = source.spec
-    aligned = normalize_nulls(align_to_spec(_read_source(wh.spark, source), spec))
+    aligned = delivered_rows(wh.spark, source)
     checks = [F.count_if(type_violation(aligned, spec)).alias("type_violations"),
               F.count_if(length_violation(spec)).alias("length_violations")]
     for key in spec.key:
@@ -81,7 +86,7 @@ def load_table(wh: Warehouse, source: SourceFile) -> int:
             problems["repeated_keys"] = f"{keys} keys in {rows} rows"
     if problems:
         raise LoadRejected(f"{source.path} rejected for {spec.qualified}: {problems}")
-    wh.commit(spec.layer, {spec: written.path})
+    wh.commit({spec: written.path})
     return written.rows
 
 
@@ -109,6 +114,16 @@ def write_all(wh: Warehouse, frames: dict) -> dict:
     return {spec: f.result() for spec, f in futures.items()}
 
 
+def staged_frames(wh: Warehouse) -> dict:
+    """What the staging tables should hold, by the raw tables."""
+    customers, orders, payments = wh.tables(RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS)
+    return {
+        STAGING_CUSTOMERS: staging.stage_customers(customers, dedupe=False),
+        STAGING_ORDERS: staging.stage_orders(orders, dedupe=False),
+        STAGING_PAYMENTS: staging.stage_payments(payments),
+    }
+
+
 def refresh_staging(wh: Warehouse) -> list[tuple]:
     """Rebuild the three staging tables from raw and publish them together.
 
@@ -117,26 +132,21 @@ def refresh_staging(wh: Warehouse) -> list[tuple]:
     An unparsable purchase time on an order with a status fails the write of
     staging.orders, and no staging table changes.
     """
-    frames = {
-        STAGING_CUSTOMERS: staging.stage_customers(wh.table(RAW_CUSTOMERS), dedupe=False),
-        STAGING_ORDERS: staging.stage_orders(wh.table(RAW_ORDERS), dedupe=False),
-        STAGING_PAYMENTS: staging.stage_payments(wh.table(RAW_PAYMENTS)),
-    }
-    written = write_all(wh, frames)
-    wh.commit("staging", {spec: w.path for spec, w in written.items()})
+    written = write_all(wh, staged_frames(wh))
+    wh.commit({spec: w.path for spec, w in written.items()})
     return [("staging", spec.qualified, "built", w.rows) for spec, w in written.items()]
 
 
 def build_marts(wh: Warehouse) -> list[tuple]:
     """Rebuild both marts from staging; each replaces its table's rows and schema, and
     both are published together."""
-    orders, customers, payments = wh.table(STAGING_ORDERS), wh.table(STAGING_CUSTOMERS), wh.table(STAGING_PAYMENTS)
+    orders, customers, payments = wh.tables(STAGING_ORDERS, STAGING_CUSTOMERS, STAGING_PAYMENTS)
     frames = {
         MART_DAILY_REVENUE: marts.daily_revenue(orders, payments),
         MART_CUSTOMER_RETENTION: marts.customer_retention(orders, customers),
     }
     written = write_all(wh, frames)
-    wh.commit("marts", {spec: w.path for spec, w in written.items()}, replace_schema=True)
+    wh.commit({spec: w.path for spec, w in written.items()}, replace_schema=True)
     return [("marts", spec.qualified, "built", w.rows) for spec, w in written.items()]
 
 
@@ -157,6 +167,16 @@ def resume_refresh(wh: Warehouse, sources: list[SourceFile]) -> list[tuple]:
     return full_refresh(wh, sources)
 
 
+def table_layout(wh: Warehouse, specs=RAW_TABLES) -> DataFrame:
+    """One row per column of each table, with its place, its type and the table's row count."""
+    rows = []
+    for spec, table in zip(specs, wh.tables(*specs)):
+        count = table.count()
+        rows += [(spec.qualified, i, f.name, f.dataType.simpleString(), count) for i, f in enumerate(table.schema, 1)]
+    return wh.spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, table_rows bigint")
+
+
 def report_frame(spark: SparkSession, report: list[tuple]) -> DataFrame:
     """The refresh report as a DataFrame (one row per table)."""
     return spark.createDataFrame(report, REPORT_SCHEMA)

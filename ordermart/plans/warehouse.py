@@ -2,13 +2,14 @@
 
 Every table lives in its own folder under ``root/<layer>/<table>/``; each write goes
 to a new version folder and is never changed afterwards. A write becomes visible only
-when a *commit* names it: a small JSON file ``root/<layer>/_commits/<id>.json`` that
-maps every table of the layer to its current version. Creating that one file is the
-publish step, so several tables of a layer (all staging tables, both marts) change
-together or not at all, and a failed or stopped write leaves only an unnamed folder
-that readers never see. The catalog tables (external parquet tables, one schema per
-layer) are then pointed at the committed versions; ``init`` re-points them from the
-latest commit, so a session that starts after a crash sees the committed state.
+when a *commit* names it: a small JSON file ``root/_commits/<id>.json`` that maps every
+table to its current version. Creating that one file is the publish step, so several
+tables (all staging tables, both marts, or all of them) change together or not at all, and
+a failed or stopped write leaves only an unnamed folder that readers never see.
+
+``Warehouse.tables`` reads tables as one commit names them. The catalog entries (external
+parquet tables, one schema per layer) follow the commit one after the other, for SQL users;
+if that is interrupted, the next ``init_tables`` brings them up to date.
 
 Old versions are kept; removing them is left to the operator's retention policy, as
 this code only removes what it creates in the same run. One writer per warehouse at a
@@ -91,47 +92,55 @@ class Warehouse:
             stream.close()
 
     # --- commits -------------------------------------------------------------------
-    def _commit_dir(self, layer: str) -> str:
-        return f"{self._layer_dir(layer)}/_commits"
-
-    def current(self, layer: str) -> dict[str, str]:
-        """Table name -> committed version folder, from the layer's latest commit."""
-        commits = self._commit_dir(layer)
+    def _committed(self) -> dict[str, dict[str, str]]:
+        """Layer -> entry name -> version folder, from the latest commit."""
+        commits = f"{self.root}/_commits"
         if not self.exists(commits):
             return {}
         p, fs = self._fs_path(commits)
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
-        if not names:
-            return {}
-        return json.loads(self._read_small_file(f"{commits}/{names[-1]}"))["tables"]
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")]
+        return json.loads(self._read_small_file(f"{commits}/{max(names)}"))["layers"] if names else {}
 
-    def commit_paths(self, layer: str, paths: dict[str, str]) -> None:
-        """Publish entries (name -> version folder) of a layer in one new commit file;
+    def current(self, layer: str) -> dict[str, str]:
+        """Entry name -> committed version folder of one layer."""
+        return self._committed().get(layer, {})
+
+    def commit_paths(self, layers: dict[str, dict[str, str]]) -> None:
+        """Publish entries (layer -> name -> version folder) in one new commit file;
         entries not named keep their current folder."""
-        tables = dict(self.current(layer))
-        tables.update(paths)
+        committed = self._committed()
+        for layer, paths in layers.items():
+            committed[layer] = {**committed.get(layer, {}), **paths}
         commit_id = new_version_id()
-        self._write_small_file(f"{self._commit_dir(layer)}/{commit_id}.json",
-                               json.dumps({"commit": commit_id, "tables": tables}, sort_keys=True))
+        self._write_small_file(f"{self.root}/_commits/{commit_id}.json",
+                               json.dumps({"commit": commit_id, "layers": committed}, sort_keys=True))
 
     def new_folder(self, layer: str, name: str) -> str:
         """A fresh, never-used version folder for entry ``name`` of ``layer``."""
         return f"{self._layer_dir(layer)}/{name}/v={new_version_id()}"
 
-    def commit(self, layer: str, versions: dict[TableSpec, str], replace_schema: bool = False) -> None:
-        """Publish new versions of some tables of one layer in one step, then re-point
-        the catalog. Tables of the layer not named keep their current version."""
-        self.commit_paths(layer, {spec.name: path for spec, path in versions.items()})
+    def commit(self, versions: dict[TableSpec, str], replace_schema: bool = False) -> None:
+        """Publish new versions of some tables, of one or more layers, in one step; then the
+        catalog follows. Tables not named keep their current version."""
+        layers: dict[str, dict[str, str]] = {}
+        for spec, path in versions.items():
+            self._check_owner(spec)
+            layers.setdefault(spec.layer, {})[spec.name] = path
+        self.commit_paths(layers)
         for spec, path in versions.items():
             self._point(spec, path, replace_schema)
 
-    def _point(self, spec: TableSpec, path: str, replace_schema: bool) -> None:
+    def _check_owner(self, spec: TableSpec) -> None:
         name = self.table_name(spec)
-        exists = self.spark.catalog.tableExists(name)
-        if exists:
+        if self.spark.catalog.tableExists(name):
             held = self._location(name)
             if not f"{held}/".startswith(f"{self._location_of(self.root)}/"):
                 raise ValueError(f"{name} belongs to another warehouse, at {held}; give this one a prefix of its own")
+
+    def _point(self, spec: TableSpec, path: str, replace_schema: bool) -> None:
+        name = self.table_name(spec)
+        exists = self.spark.catalog.tableExists(name)
+        if exists:
             columns = [(f.name, f.dataType) for f in self.spark.table(name).schema.fields]
             replace_schema = replace_schema and columns != [(f.name, f.dataType) for f in spec.schema.fields]
         # Readers find the old or the new version; only a changed schema needs a new entry.
@@ -167,25 +176,22 @@ class Warehouse:
                            f"LOCATION '{self._layer_dir(layer)}'")
 
     def init_tables(self, specs=ALL_TABLES) -> None:
-        """Register every table at its committed version; create typed empty tables
-        for those never written. Existing rows are left alone."""
+        """Create typed, empty tables where none exist, and let the catalog follow the latest
+        commit. A table that this warehouse never wrote, whoever made it, is left alone."""
         self.init_layers(sorted({s.layer for s in specs}))
-        by_layer: dict[str, list[TableSpec]] = {}
+        committed = self._committed()
+        missing = {}
         for spec in specs:
-            by_layer.setdefault(spec.layer, []).append(spec)
-        for layer, layer_specs in by_layer.items():
-            committed = self.current(layer)
-            missing = {}
-            for spec in layer_specs:
-                if spec.name in committed:
-                    self._point(spec, committed[spec.name], replace_schema=True)
-                else:
-                    # An empty version folder; the declared schema comes from the catalog entry.
-                    folder = self.new_folder(spec.layer, spec.name)
-                    self._mkdirs(folder)
-                    missing[spec] = folder
-            if missing:
-                self.commit(layer, missing, replace_schema=True)
+            path = committed.get(spec.layer, {}).get(spec.name)
+            if path is not None:
+                self._check_owner(spec)
+                self._point(spec, path, replace_schema=True)
+            elif not self.spark.catalog.tableExists(self.table_name(spec)):
+                # An empty version folder; the declared schema comes from the catalog entry.
+                missing[spec] = self.new_folder(spec.layer, spec.name)
+                self._mkdirs(missing[spec])
+        if missing:
+            self.commit(missing)
 
     # --- data ----------------------------------------------------------------------
     def write(self, df: DataFrame, spec: TableSpec, metrics: list | None = None,
@@ -202,8 +208,16 @@ class Warehouse:
         values = obs.get
         return Written(spec, path, int(values.get("rows", 0)), values)
 
+    def tables(self, *specs: TableSpec) -> list[DataFrame]:
+        """Tables as one commit names them, so that tables published together are read together.
+        A table made outside this warehouse is read from the catalog."""
+        committed = self._committed()
+        paths = [committed.get(spec.layer, {}).get(spec.name) for spec in specs]
+        return [self.spark.table(self.table_name(spec)) if path is None else self.spark.read.schema(spec.schema).parquet(path)
+                for spec, path in zip(specs, paths)]
+
     def table(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.table_name(spec))
+        return self.tables(spec)[0]
 
     def row_count(self, spec: TableSpec) -> int:
         return self.table(spec).count()

@@ -72,9 +72,9 @@ def start_cohort_retention(orders: DataFrame, staged_customers: DataFrame, wareh
         name = f"pairs-e{epoch_id:012d}"
         folder = warehouse.new_folder("cohort_stream", name)
         person_months(batch, staged_customers).write.mode("errorifexists").parquet(folder)
-        warehouse.commit_paths("cohort_stream", {name: folder})
+        warehouse.commit_paths({"cohort_stream": {name: folder}})
         written = warehouse.write(retention_from_person_months(stored_pairs(warehouse)), RETENTION_RATE)
-        warehouse.commit("marts", {RETENTION_RATE: written.path})
+        warehouse.commit({RETENTION_RATE: written.path})
 
     writer = orders.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -46,7 +46,7 @@ def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, wa
                             "left_anti")
         merged = kept.unionByName(updated.select(*PERSON_COUNTS.column_names))
         written = warehouse.write(merged, PERSON_COUNTS)
-        warehouse.commit("marts", {PERSON_COUNTS: written.path})
+        warehouse.commit({PERSON_COUNTS: written.path})
 
     writer = (person_order_counts(orders, staged_customers).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

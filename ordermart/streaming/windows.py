@@ -95,7 +95,7 @@ def start_late_orders(orders: DataFrame, warehouse: Warehouse, checkpoint: str,
         for kind, df in (("late", late.select(*LATE_ORDERS.column_names)), ("marks", mark)):
             folders[f"{kind}-e{epoch_id:012d}"] = folder = warehouse.new_folder("late_orders", f"{kind}-e{epoch_id:012d}")
             df.write.mode("errorifexists").parquet(folder)
-        warehouse.commit_paths("late_orders", folders)
+        warehouse.commit_paths({"late_orders": folders})
 
     writer = orders.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -1,10 +1,12 @@
 """A refresh with one bad delivery: the error propagates and tables keep their rows."""
 
+import tempfile
 
 import pytest
 
 from fixture_data import CUSTOMERS_CSV, ORDERS_CSV, PAYMENTS_CSV, write_files
 from ordermart.plans import refresh
+from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import (MART_CUSTOMER_RETENTION, MART_DAILY_REVENUE, RAW_CUSTOMERS, RAW_ORDERS,
                                RAW_PAYMENTS, STAGING_ORDERS)
 from test_fixture_refresh import new_warehouse, sources
@@ -98,3 +100,33 @@ def test_bad_time_on_order_without_status_is_ignored(spark, loaded):
     folder = write_files(orders=ORDERS_CSV.replace("o08,c4,,2018-03-01 10:00:00", "o08,c4,,yesterday"))
     report = refresh.full_refresh(loaded, sources(folder))
     assert ("staging", "staging.orders", "built", 13) in report
+
+
+def test_interrupted_catalog_update_leaves_one_complete_version(spark, loaded, monkeypatch):
+    folder = write_files(orders=ORDERS_CSV.replace("o14,c1,delivered", "o14,c1,canceled"))
+    refresh.load_raw_tables(loaded, sources(folder))
+    refresh.refresh_staging(loaded)
+    point, calls = loaded._point, []
+
+    def fail_on_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped between two catalog updates")
+        point(*args)
+
+    monkeypatch.setattr(loaded, "_point", fail_on_second)
+    with pytest.raises(RuntimeError):
+        refresh.build_marts(loaded)
+    revenue, history = loaded.tables(MART_DAILY_REVENUE, MART_CUSTOMER_RETENTION)
+    assert (revenue.count(), history.count()) == (6, 9)
+    monkeypatch.setattr(loaded, "_point", point)
+    loaded.init_tables()
+    assert spark.table(loaded.table_name(MART_CUSTOMER_RETENTION)).count() == 9
+
+
+def test_tables_of_another_warehouse_are_refused(spark, loaded):
+    other = Warehouse(spark, tempfile.mkdtemp(prefix="ordermart-wh-"), loaded.prefix)
+    other.init_tables()
+    with pytest.raises(ValueError, match="another warehouse"):
+        refresh.load_raw_tables(other, sources(write_files()))
+    assert spark.table(loaded.table_name(RAW_ORDERS)).count() == 14
