@@ -10,12 +10,13 @@ partition (its size is bounded by the partition count, so it is safe to broadcas
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf, isfinite
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -31,8 +32,7 @@ def prefix_counts(counts: DataFrame, value: str, count: str = "count", boundarie
     """
     if boundaries is None:
         boundaries = value_boundaries(counts, value, _partitions(counts))
-    bucket = _bucket_of(F.col(value), boundaries)
-    keyed = counts.withColumn("_bucket", bucket)
+    keyed = _with_bucket(counts, value, boundaries, "_bucket")
     in_bucket = Window.partitionBy("_bucket").orderBy(F.col(value).asc())
     local = keyed.withColumn("_below_local", F.coalesce(F.sum(count).over(
         in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -54,12 +54,14 @@ def value_boundaries(df: DataFrame, value: str, buckets: int) -> list:
     return sorted(set(c for c in cuts if c is not None))
 
 
-def _bucket_of(col: Column, boundaries: Sequence) -> Column:
-    """Number of boundaries strictly below the value: non-decreasing in the value."""
-    if not boundaries:
-        return F.lit(0)
-    cuts = F.array(*[F.lit(float(b)) for b in boundaries])
-    return F.size(F.filter(cuts, lambda b: b < col.cast("double")))
+def _with_bucket(df: DataFrame, value: str, boundaries: Sequence, bucket: str) -> DataFrame:
+    """Add the number of the range between ``boundaries`` that holds a value, by binary search:
+    the number never falls as the value grows."""
+    inner = sorted({float(b) for b in boundaries if isfinite(b)})
+    if not inner:
+        return df.withColumn(bucket, F.lit(0.0))
+    ranges = Bucketizer(splits=[-inf, *inner, inf], inputCol="_double", outputCol=bucket, handleInvalid="keep")
+    return ranges.transform(df.withColumn("_double", F.col(value).cast("double"))).drop("_double")
 
 
 def quantile_scores(df: DataFrame, value: str, out: str, buckets: int = 5, descending: bool = False) -> DataFrame:

@@ -1,21 +1,21 @@
 """Incremental upkeep of the daily revenue mart from batches of new orders and payments.
 
-Each batch is staged and written to a new folder, and a commit names it as the current
-rows of its ``batch_id``; applying a batch again commits a new folder for the same id in
-place of the old one, so its rows never count twice (nothing is deleted). An order that
-appears in several batches counts once, in its latest batch. After storing, only the
-dates the batch touches are recomputed from all stored rows and swapped into the mart:
-
-* purchase dates of the batch's orders (and of their earlier versions), and
-* purchase dates of stored orders that the batch's payments belong to (a payment may
-  arrive long after its order).
-
-Untouched dates keep their rows, so the result always equals a full rebuild.
+Each batch is staged and written to a new folder. Applying a batch id again puts a new folder in
+place of the old one, so its rows never count twice (nothing is deleted), and rows that a
+corrected batch no longer holds stop counting. An order that appears in several batches counts
+once, in its latest batch.
+
+Only the orders named by a batch, or by the version that it replaces, can change revenue. What
+they add to each date is computed without and with the batch, and the difference goes to the
+stored totals by date. Stored rows are thus filtered by a join with the batch's order ids, never
+ranked or summed as a whole, and the result equals a full rebuild. Rows, totals and mart are
+published in one commit, so a batch that was interrupted can simply be applied again.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ from ..schemas import MART_DAILY_REVENUE, STAGING_ORDERS, STAGING_PAYMENTS
 from . import marts, staging
 from .warehouse import Warehouse
 
+REVENUE = "decimal(38,2)"
+#: By date: revenue, paid orders, and those among them with an amount.
+TOTALS, TOTALS_SCHEMA = "totals", f"order_date date, revenue {REVENUE}, orders long, valued long"
+
 
 class RevenueStore:
     """Stored batches of staged orders and payments, and the daily revenue mart built from them."""
@@ -40,64 +44,53 @@ class RevenueStore:
             prefix = f"store_{zlib.crc32(self.root.encode()):08x}_"
         self.warehouse = Warehouse(spark, f"{self.root}/tables", prefix)
 
-    def _stored(self, kind: str) -> DataFrame | None:
-        paths = [p for name, p in sorted(self.warehouse.current("batches").items()) if name.startswith(f"{kind}-")]
-        if not paths:
-            return None
+    def _rows(self, kind: str, folders: dict[str, str]) -> DataFrame:
+        """The staged rows of one kind (orders or payments) in some of the batch folders."""
         spec = STAGING_ORDERS if kind == "orders" else STAGING_PAYMENTS
         schema = T.StructType(spec.schema.fields + [T.StructField("batch_id", T.StringType())])
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def stored_orders(self) -> DataFrame | None:
-        """Latest version of every stored order (one row per order id)."""
-        orders = self._stored("orders")
-        if orders is None:
-            return None
-        latest = Window.partitionBy("order_id").orderBy(F.col("batch_id").desc())
-        return orders.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
-
-    def stored_payments(self) -> DataFrame | None:
-        return self._stored("payments")
+        paths = [path for name, path in sorted(folders.items()) if name.startswith(f"{kind}-")]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def mart(self) -> DataFrame:
         return self.warehouse.table(MART_DAILY_REVENUE)
 
+    def _totals(self, folders: dict[str, str], touched: DataFrame, sign: int) -> DataFrame:
+        """What the ``touched`` orders add to each date by the rows in ``folders``, times ``sign``."""
+        orders, payments = (self._rows(kind, folders).join(touched, "order_id", "left_semi") for kind in ("orders", "payments"))
+        latest = Window.partitionBy("order_id").orderBy(F.col("batch_id").desc())
+        orders = orders.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+        paid = marts.matched_order_revenue(orders, payments)
+        return paid.select(to_date("order_purchase_timestamp").alias("order_date"),
+                           (F.col("order_revenue") * sign).cast(REVENUE).alias("revenue"),
+                           F.lit(sign).cast("long").alias("orders"),
+                           F.when(F.col("order_revenue").isNotNull(), sign).otherwise(0).cast("long").alias("valued"))
+
     def apply_batch(self, batch_id: str, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
-        """Store one batch of raw rows (tokens are turned into NULL) and merge the dates
-        it touches into the mart. Re-applying the same batch id leaves the mart unchanged."""
-        previous_orders = self.stored_orders()
+        """Store one batch of raw rows (tokens are turned into NULL) and merge what it changes
+        into the mart. Re-applying the same batch leaves the mart unchanged."""
         tag = F.lit(batch_id).alias("batch_id")
         orders = staging.stage_orders(normalize_nulls(raw_orders), dedupe=False).select("*", tag)
         payments = staging.stage_payments(normalize_nulls(raw_payments)).select("*", tag)
-        folders = {}
+        held, new = self.warehouse.current("batches"), {}
         for df, kind in ((orders, "orders"), (payments, "payments")):
-            folders[f"{kind}-{batch_id}"] = folder = self.warehouse.new_folder("batches", f"{kind}-{batch_id}")
+            new[f"{kind}-{batch_id}"] = folder = self.warehouse.new_folder("batches", f"{kind}-{batch_id}")
             df.write.mode("errorifexists").parquet(folder)
-        self.warehouse.commit_paths({"batches": folders})
-
-        all_orders = self.stored_orders()
-        all_payments = self.stored_payments()
-        batch_orders = all_orders.where(F.col("batch_id") == batch_id)
-        batch_payments = all_payments.where(F.col("batch_id") == batch_id)
-
-        dated = [marts.delivered(batch_orders).select(to_date("order_purchase_timestamp").alias("order_date"))]
-        paid = marts.delivered(all_orders).join(batch_payments.select("order_id").distinct(), "order_id", "left_semi")
-        dated.append(paid.select(to_date("order_purchase_timestamp").alias("order_date")))
-        if previous_orders is not None:
-            earlier = marts.delivered(previous_orders).join(batch_orders.select("order_id"), "order_id", "left_semi")
-            dated.append(earlier.select(to_date("order_purchase_timestamp").alias("order_date")))
-        touched = dated[0]
-        for more in dated[1:]:
-            touched = touched.unionByName(more)
-        touched = touched.distinct()
-
-        affected = all_orders.withColumn("_d", to_date("order_purchase_timestamp")) \
-            .join(touched, F.col("_d").eqNullSafe(touched["order_date"]), "left_semi").drop("_d")
-        recomputed = marts.daily_revenue(affected, all_payments.drop("batch_id"))
 
+        replaced = {name: held[name] for name in new if name in held}
+        touched = reduce(DataFrame.union, [self._rows(kind, folders).select("order_id")
+                                           for kind in ("orders", "payments") for folders in (new, replaced)]).distinct()
+        parts = [self._totals({**held, **new}, touched, 1), self._totals(held, touched, -1)]
+        if TOTALS in held:
+            parts.append(self.spark.read.schema(TOTALS_SCHEMA).parquet(held[TOTALS]))
+        # A date without paid orders is absent; one whose amounts are all NULL has NULL revenue.
+        totals = reduce(DataFrame.union, parts).groupBy("order_date").agg(
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("revenue"), F.sum("orders").alias("orders"),
+            F.sum("valued").alias("valued")).where("orders > 0")
+        new[TOTALS] = self.warehouse.new_folder("batches", TOTALS)
+        totals.write.mode("errorifexists").parquet(new[TOTALS])
+
+        mart = self.spark.read.schema(TOTALS_SCHEMA).parquet(new[TOTALS]).select(
+            "order_date", F.when(F.col("valued") > 0, F.col("revenue")).cast("decimal(20,2)").alias("daily_revenue"))
         self.warehouse.init_tables([MART_DAILY_REVENUE])
-        current = self.mart()
-        kept = current.join(touched, current["order_date"].eqNullSafe(touched["order_date"]), "left_anti")
-        merged = kept.unionByName(recomputed).orderBy(F.col("order_date").asc_nulls_last())
-        written = self.warehouse.write(merged, MART_DAILY_REVENUE)
-        self.warehouse.commit({MART_DAILY_REVENUE: written.path})
+        written = self.warehouse.write(mart.orderBy(F.col("order_date").asc_nulls_last()), MART_DAILY_REVENUE)
+        self.warehouse.commit({MART_DAILY_REVENUE: written.path}, others={"batches": new})

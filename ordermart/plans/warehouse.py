@@ -119,10 +119,12 @@ class Warehouse:
         """A fresh, never-used version folder for entry ``name`` of ``layer``."""
         return f"{self._layer_dir(layer)}/{name}/v={new_version_id()}"
 
-    def commit(self, versions: dict[TableSpec, str], replace_schema: bool = False) -> None:
+    def commit(self, versions: dict[TableSpec, str], replace_schema: bool = False,
+               others: dict[str, dict[str, str]] | None = None) -> None:
         """Publish new versions of some tables, of one or more layers, in one step; then the
-        catalog follows. Tables not named keep their current version."""
-        layers: dict[str, dict[str, str]] = {}
+        catalog follows. Tables not named keep their current version. ``others`` are entries
+        without a catalog table (layer -> name -> version folder) that belong to the same step."""
+        layers = {layer: dict(paths) for layer, paths in (others or {}).items()}
         for spec, path in versions.items():
             self._check_owner(spec)
             layers.setdefault(spec.layer, {})[spec.name] = path

@@ -41,12 +41,16 @@ def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, wa
     warehouse.init_tables([PERSON_COUNTS])
 
     def each_batch(updated: DataFrame, epoch_id: int) -> None:
-        current = warehouse.table(PERSON_COUNTS)
-        kept = current.join(updated, current["customer_unique_id"].eqNullSafe(updated["customer_unique_id"]),
-                            "left_anti")
-        merged = kept.unionByName(updated.select(*PERSON_COUNTS.column_names))
-        written = warehouse.write(merged, PERSON_COUNTS)
-        warehouse.commit({PERSON_COUNTS: written.path})
+        updated = updated.persist()
+        try:
+            current = warehouse.table(PERSON_COUNTS)
+            kept = current.join(updated, current["customer_unique_id"].eqNullSafe(updated["customer_unique_id"]),
+                                "left_anti")
+            merged = kept.unionByName(updated.select(*PERSON_COUNTS.column_names))
+            written = warehouse.write(merged, PERSON_COUNTS)
+            warehouse.commit({PERSON_COUNTS: written.path})
+        finally:
+            updated.unpersist()
 
     writer = (person_order_counts(orders, staged_customers).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

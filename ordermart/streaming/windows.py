@@ -75,27 +75,29 @@ def start_late_orders(orders: DataFrame, warehouse: Warehouse, checkpoint: str,
     """Report orders whose purchase time is more than ``threshold_hours`` behind the latest
     purchase time seen in earlier micro-batches.
 
-    Each epoch writes its late rows and its latest time to new folders, named in one
-    commit; a replayed epoch commits new folders in place of its old ones, reading the
-    same earlier epochs, so restarts give the same report.
+    Each epoch writes its late rows, and the latest time so far, to new folders named in one
+    commit. The latest time before the epoch stays beside it, so that a replayed epoch compares
+    with the same time again and a restart gives the same report.
     """
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        timed = _purchase_times(batch).select("order_id", "order_status", "purchase_ts")
-        marks = _epoch_frames(warehouse, "marks", LATEST_SEEN, before=epoch_id)
-        seen = (marks.agg(F.max("latest_seen").alias("latest_seen")) if marks is not None
-                else warehouse.spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias("latest_seen")))
-        late = (timed.crossJoin(F.broadcast(seen))
-                .withColumn("hours_behind",
-                            micros_between("latest_seen", "purchase_ts") / 3.6e9)
-                .where(F.col("hours_behind") > threshold_hours)
-                .withColumn("batch_id", F.lit(epoch_id).cast("long")))
-        mark = timed.agg(F.max("purchase_ts").alias("latest_seen")).select(
-            "latest_seen", F.lit(epoch_id).cast("long").alias("batch_id"))
-        folders = {}
-        for kind, df in (("late", late.select(*LATE_ORDERS.column_names)), ("marks", mark)):
-            folders[f"{kind}-e{epoch_id:012d}"] = folder = warehouse.new_folder("late_orders", f"{kind}-e{epoch_id:012d}")
-            df.write.mode("errorifexists").parquet(folder)
-        warehouse.commit_paths({"late_orders": folders})
+        timed = _purchase_times(batch).select("order_id", "order_status", "purchase_ts").persist()
+        try:
+            marks = _entries(warehouse, "marks", LATEST_SEEN).where(F.col("batch_id") < epoch_id)
+            seen = marks.agg(F.max("latest_seen").alias("latest_seen"), F.max("batch_id").alias("batch_id"))
+            late = (timed.crossJoin(F.broadcast(seen.select("latest_seen")))
+                    .withColumn("hours_behind",
+                                micros_between("latest_seen", "purchase_ts") / 3.6e9)
+                    .where(F.col("hours_behind") > threshold_hours)
+                    .withColumn("batch_id", F.lit(epoch_id).cast("long")))
+            newest = timed.agg(F.max("purchase_ts").alias("latest_seen")).select(
+                "latest_seen", F.lit(epoch_id).cast("long").alias("batch_id"))
+            folders = {}
+            for name, df in ((f"late-e{epoch_id:012d}", late.select(*LATE_ORDERS.column_names)), ("marks", seen.union(newest))):
+                folders[name] = folder = warehouse.new_folder("late_orders", name)
+                df.write.mode("errorifexists").parquet(folder)
+            warehouse.commit_paths({"late_orders": folders})
+        finally:
+            timed.unpersist()
 
     writer = orders.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -109,14 +111,12 @@ LATEST_SEEN = TableSpec("marts", "latest_seen", (
 ))
 
 
-def _epoch_frames(warehouse: Warehouse, kind: str, spec: TableSpec, before: int | None = None) -> DataFrame | None:
-    entries = warehouse.current("late_orders")
-    paths = [p for name, p in sorted(entries.items()) if name.startswith(f"{kind}-e")
-             and (before is None or int(name.split("-e")[1]) < before)]
-    return warehouse.spark.read.schema(spec.schema).parquet(*paths) if paths else None
+def _entries(warehouse: Warehouse, prefix: str, spec: TableSpec) -> DataFrame:
+    """The rows of all committed folders whose name starts with ``prefix``."""
+    paths = [p for name, p in sorted(warehouse.current("late_orders").items()) if name.startswith(prefix)]
+    return warehouse.spark.read.schema(spec.schema).parquet(*paths) if paths else warehouse.spark.createDataFrame([], spec.schema)
 
 
 def late_orders(warehouse: Warehouse) -> DataFrame:
     """All late orders reported so far."""
-    found = _epoch_frames(warehouse, "late", LATE_ORDERS)
-    return found if found is not None else warehouse.spark.createDataFrame([], LATE_ORDERS.schema)
+    return _entries(warehouse, "late-", LATE_ORDERS)
