@@ -5,7 +5,8 @@ packed at the width that holds nine tenths of them. The high bits of the few lar
 to an exception list. Widths differ, so an index holds where each block starts.
 
 A token table is a folder of Parquet files. A row is a segment: whole documents in order,
-their ids packed together. Spark commits the files, so a repeated task leaves no second copy.
+their ids packed together, and the number of ids before it in the same part. A part is what one
+task writes. Spark commits the files, so a repeated task leaves no second copy.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import text_bytes
+from ordermart.llm.storage import stored, text_bytes
 from ordermart.llm.token_ids import encoder, slices
 
 BLOCK = 128
@@ -27,7 +28,7 @@ HELD = BLOCK * 9 // 10
 #: Bytes of text that go into one segment; a longer document is a segment of its own.
 SEGMENT_BYTES = 1 << 20
 
-SEGMENTS = ("part int, segment int, n_ids long, doc_ids array<long>, doc_tokens array<long>, minima binary, "
+SEGMENTS = ("part int, before long, n_ids long, doc_ids array<long>, doc_tokens array<long>, minima binary, "
             "widths binary, block_starts binary, packed binary, exception_at binary, exception_high binary")
 
 
@@ -89,16 +90,16 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     stay, in any order. A NULL or empty text is the end id alone.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids, texts = batch.column("doc_id"), batch.column("bytes").to_pylist()
             for first, last in slices([len(t) for t in texts], SEGMENT_BYTES):
                 end = np.array([end_id], "<u4").tobytes()
                 encoded = [ids + end for ids in encoder(tokenizer_path).encode(texts[first:last])]
                 ids = np.frombuffer(b"".join(encoded), "<u4")
-                row = {"part": part, "segment": number, "n_ids": len(ids), "doc_ids": doc_ids[first:last].to_pylist(),
+                row = {"part": part, "before": before, "n_ids": len(ids), "doc_ids": doc_ids[first:last].to_pylist(),
                        "doc_tokens": [len(e) // 4 for e in encoded]} | pack(ids)
-                number += 1
+                before += len(ids)
                 yield pa.RecordBatch.from_pylist([row], schema=SEGMENT_SCHEMA)
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("bytes"))
@@ -107,7 +108,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 
 SEGMENT_SCHEMA = pa.schema(
-    [("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+    [("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
      ("doc_tokens", pa.list_(pa.int64()))]
     + [(name, pa.binary()) for name in ("minima", "widths", "block_starts", "packed", "exception_at", "exception_high")])
 
@@ -116,13 +117,10 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token table: doc_id, start (ids of all documents before it), n_tokens
     and ids (little-endian unsigned 32-bit)."""
     segments = spark.read.schema(SEGMENTS).parquet(path)
-    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("ids_here"), F.collect_list(F.struct("segment", "n_ids")).alias("sizes"))
-    # One row for each written part, and the number of its segments is bounded by a task's input.
-    before = F.coalesce(F.sum("ids_here").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = (parts.withColumn("before", before).withColumn("one", F.explode("sizes"))
-              .select("part", F.col("one.segment").alias("segment"), (F.col("before") + F.coalesce(
-                  F.sum("one.n_ids").over(Window.partitionBy("part").orderBy("one.segment").rowsBetween(
-                      Window.unboundedPreceding, -1)), F.lit(0))).alias("first")))
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("here"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # Stored, so that the planner knows its size: one row for each writing task.
+    bases = stored(parts.select("part", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("base")))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,8 +130,8 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
                 counts = np.array(row["doc_tokens"], np.int64)
                 starts = np.concatenate([[0], np.cumsum(counts)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + starts[:-1]), pa.array(counts),
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["base"] + row["before"] + starts[:-1]), pa.array(counts),
                      pa.array([ids[4 * a:4 * b] for a, b in zip(starts[:-1], starts[1:])], pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    return segments.join(starts, ["part", "segment"]).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return segments.join(bases, "part").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
