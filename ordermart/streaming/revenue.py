@@ -3,7 +3,7 @@
 Orders and payments arrive in any order and any delay: a payment may come weeks before
 or after its order, so no watermark can bound a stream-stream join without dropping
 rows. Instead each micro-batch is stored as one batch of a ``RevenueStore`` (keyed by the
-epoch id) and only the dates it touches are recomputed from all stored rows. Spark's
+epoch id), and what its orders change is merged into the daily totals. Spark's
 checkpoint records which epochs are done; a restart replays an unfinished epoch, and
 storing that epoch again replaces its rows, so nothing is counted twice or lost.
 """
