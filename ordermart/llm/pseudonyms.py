@@ -27,10 +27,19 @@ PATTERNS = {
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])",
 }
 ANY = "|".join(PATTERNS.values())
 
+#: How card numbers are grouped, the most common first; the separator is a blank or a hyphen.
+CARD_GROUPS = ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (4, 4, 4, 4, 3))
+#: Numbers that may be cards: one in each known grouping, whatever stands next to it; a run of
+#: digits; and digits grouped in any way, if no other number stands next to them. All are
+#: lookaheads, so that numbers which overlap are each found.
+CARDS = tuple(rf"(?<![0-9])(?=({form})(?![0-9]))" for form in (
+    *("|".join(by.join(f"[0-9]{{{n}}}" for n in groups) for by in " -") for groups in CARD_GROUPS),
+    "[0-9]{13,19}",
+)) + (r"(?<![0-9])(?<![0-9][ -])(?=([0-9](?:[ -]?[0-9]){12,18})(?![ -]?[0-9]))",)
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to ``value``, which is computed once."""
@@ -85,6 +94,13 @@ def check_sum(digits: Column) -> Column:
         c.cast("int") * 2 - F.when(c.cast("int") > 4, 9).otherwise(0))), F.lit(0), lambda a, b: a + b)
 
 
+def valid_cards(text: Column) -> Column:
+    """The different numbers in a text that are laid out like a card's and pass the check digit."""
+    near = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(form), F.lit(1)) for form in CARDS]))
+    valid = F.filter(F.array_distinct(near), lambda n: check_sum(F.regexp_replace(n, "[^0-9]", "")) % 10 == 0)
+    return F.when(text.rlike("[0-9](?:[ -]?[0-9]){12}"), valid).otherwise(F.array().cast("array<string>"))
+
+
 def laid_out(digits: Column, form: Column) -> Column:
     """``form`` with its digits replaced by ``digits``, in order."""
     chars = F.filter(F.split(form, ""), lambda c: c != "")
@@ -93,7 +109,7 @@ def laid_out(digits: Column, form: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value matched by one of PATTERNS; one that isn't valid stays."""
+    """The pseudonym of a valid card number or a value matched by one of PATTERNS; a date that doesn't exist stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     octets = F.aggregate(F.split(value, "\\."), F.lit(0).cast("long"), lambda a, b: a * 256 + b.cast("long"))
@@ -111,8 +127,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.startswith("+"), bound(F.regexp_extract(value, r"^\+[0-9]{1,3}?(?=[ .(-]|[0-9]{7})", 0), lambda code: F.concat(
                 code, bound(F.substring(value, F.length(code) + 1, F.length(value)), lambda rest: laid_out(
                     permuted_text(F.regexp_replace(rest, "[^0-9]", ""), key + "phone"), rest)))))
-            .when(check_sum(digits) % 10 == 0, laid_out(card(digits), value))
-            .otherwise(value))
+            .otherwise(laid_out(card(digits), value)))
 
 
 def pseudonymized(docs: DataFrame, key: str, count: str = "n_replaced") -> DataFrame:
@@ -122,12 +137,17 @@ def pseudonymized(docs: DataFrame, key: str, count: str = "n_replaced") -> DataF
     Texts without personal data, NULL and empty ones are unchanged; so are numbers that fail
     their check digit and dates that don't exist. All other columns stay as they are.
     """
-    values, new, found = fresh_name(docs, "_values"), fresh_name(docs, "_new"), F.col("text").rlike(ANY)
-    gaps = F.split("text", ANY, -1)
+    values, new, cards = fresh_name(docs, "_values"), fresh_name(docs, "_new"), fresh_name(docs, "_cards")
+    # Only the check digit tells where a card number starts among other numbers, so the valid
+    # ones are looked up first and then matched as they are written.
+    has_card = F.size(cards) > 0
+    pattern = F.when(has_card, F.concat(F.lit(PATTERNS["mail"] + "|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])|" + ANY))).otherwise(F.lit(ANY))
+    gaps = F.split("text", pattern, -1)
     pieces = F.zip_with(gaps, F.col(new), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     changed = F.size(F.filter(F.zip_with(values, new, lambda a, b: a != b), lambda x: x))
-    return (docs.withColumn(values, F.when(found, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
+    return (docs.withColumn(cards, valid_cards(F.col("text")))
+            .withColumn(values, F.when(has_card | F.col("text").rlike(ANY), F.regexp_extract_all("text", pattern, F.lit(0))))
             .withColumn(new, F.transform(values, lambda v: pseudonym(v, key)))
             .withColumn(fresh_name(docs, count), F.when(F.col(new).isNotNull(), changed).otherwise(0))
             .withColumn("text", F.when(F.col(new).isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text")))
-            .drop(values, new))
+            .drop(values, new, cards))

@@ -97,6 +97,18 @@ def test_pseudonyms(docs, empty):
     assert not any(v in text for v in ("555-0100", "4111 1111 1111 1111,", "10.0.0.1", "2024-02-29", "ann.b7"))
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Well-known trial card numbers, in made-up texts.
+    texts = ["4111 1111 1111 1111 12/27", "4111 1111 1111 1111 5500 0000 0000 0004", "1234 4111 1111 1111 1111 123",
+             "4111-1111-1111-1111 3782 822463 10005 99", "4111111111111111 5500000000000004", "no 12 4111 1111 1111 1112 7"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [r for r in pseudonyms.pseudonymized(table, "k").orderBy("doc_id").collect()]
+    assert [r["n_replaced"] for r in rows] == [1, 2, 1, 2, 2, 0]
+    assert rows[0]["text"].endswith(" 12/27") and rows[2]["text"].startswith("1234 ") and rows[2]["text"].endswith(" 123")
+    assert rows[3]["text"].endswith(" 99") and rows[5]["text"] == texts[5]
+    assert not any(n in r["text"] for r in rows for n in ("1111 1111 1111 1111", "0000 0000 0004", "822463", "5500000000000004"))
+
+
 def test_pseudonyms_are_one_to_one(spark):
     ids = spark.range(5000)
     numbers = ids.select(pseudonyms.permuted_number(F.col("id"), 100, 50, "k").alias("n"))
