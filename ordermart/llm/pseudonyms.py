@@ -21,12 +21,34 @@ from ordermart.llm.storage import fresh_name
 ROUNDS = 8
 FIRST_DAY, DAYS = "1900-01-01", (340, 215)  # 340 * 215 days reach to February 2100
 
+#: Year first, or day and month in either order before the year.
+DATE = "|".join([r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"] + [
+    rf"(?<![0-9]|[0-9]{by})(?:0?[1-9]|[12][0-9]|3[01]){by}(?:0?[1-9]|[12][0-9]|3[01]){by}(?:19|20)[0-9]{{2}}(?![0-9]|{by}[0-9])" for by in (r"\.", "/", "-")])
+#: The country codes: all of one and two digits, and else three digits.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+#: Numbers after a country code, by the sizes of their groups, and national ones as written in
+#: North America, France, Spain and Germany. Digits next to letters belong to codes or hashes.
+PHONE = "|".join([
+    rf"(?<![0-9+]){COUNTRY}[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?[0-9]{{2}}){{4}}(?![0-9])",
+    rf"(?<![0-9+]){COUNTRY}[ .-]?[1-9][0-9]{{1,2}}[ .-][0-9]{{2,3}}(?:[ .-][0-9]{{2}}){{2}}(?![0-9])",
+    r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    rf"(?<![0-9+]){COUNTRY}[ .-]?(?:\(0\) ?)?[1-9][0-9]{{1,4}}[ /.-][0-9]{{4,8}}(?![0-9])",
+    r"(?:\([2-9][0-9]{2}\) ?|(?<![0-9A-Za-z])[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8})(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])[6-9][0-9]{2}(?: [0-9]{2}){3}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])[6-9][0-9]{2} [0-9]{3} [0-9]{3}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}(?![0-9A-Za-z])",
+    r"(?:\(0[1-9][0-9]{1,4}\) ?|(?<![0-9A-Za-z])0[1-9][0-9]{1,4}(?: ?[/-] ?| ))[1-9](?:[0-9]{4,7}|[0-9]{2} [0-9]{4,5}|[0-9](?: [0-9]{2}){2,3})(?![0-9A-Za-z])",
+])
+#: What stays of a phone number: the country code, or the trunk zero and the digit after it.
+LEAD = rf"^(?:{COUNTRY}(?:[ .-]?\(0\))?[^0-9]*[1-9]?|\(?0?[1-9])"
+
 #: How each kind is written. Anchors keep every match at the start of its run of characters.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
-    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    "date": DATE,
+    "phone": PHONE,
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -87,6 +109,58 @@ def permuted_number(value: Column, high: int, low: int, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), value.cast("long"), turn)
 
 
+def walked(value: Column, step: Callable[[Column], Column], fits: Callable[[Column], Column]) -> Column:
+    """``step`` applied until the result fits: a permutation of the values that fit, if ``step``
+    is one of all values. With at least a third of them fitting, 64 steps are always enough."""
+    def turn(state: Column, _: Column) -> Column:
+        return F.when(state["fits"], state).otherwise(bound(step(state["value"]), lambda v: F.struct(v.alias("value"), fits(v).alias("fits"))))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.struct(value.alias("value"), F.lit(False).alias("fits")), turn, lambda s: s["value"])
+
+
+def permuted_date(value: Column, key: str) -> Column:
+    """Another date in the same layout, the same one for a day in every layout.
+
+    Days up to the 12th stay so, and later ones too: the order of day and month can then be told
+    from the result as from the original. Where it can't, points mean that the day comes first.
+    """
+    parts, first = F.split(value, "[./-]"), F.date_add(F.lit(FIRST_DAY).cast("date"), 0)
+
+    def read(*order: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", parts[order[0]], *[F.lpad(parts[i], 2, "0") for i in order[1:]]), "yyyy-MM-dd")
+
+    def written(day: Column, *order: str) -> Column:
+        numbers = [F.date_format(day, f) for f in order]
+        return F.concat(*[piece for i, n in enumerate(numbers) for piece in (
+            F.when(F.length(parts[i]) == 1, F.regexp_replace(n, "^0", "")).otherwise(n),
+            *([F.regexp_extract(value, "[./-]", 0)] if i < 2 else []))])
+
+    def moved(day: Column) -> Column:
+        late = F.dayofmonth(day) > 12
+        number_ = walked(F.datediff(day, first).cast("long"), lambda n: permuted_number(n, *DAYS, key + "date"),
+                         lambda n: (F.dayofmonth(F.date_add(first, n.cast("int"))) > 12) == late)
+        return F.date_add(first, number_.cast("int"))
+
+    def in_layout(order: tuple[int, ...], form: tuple[str, ...]) -> Column:
+        return bound(read(*order), lambda d: F.when(d.isNotNull(), bound(moved(d), lambda n: written(n, *form))))
+
+    def as_read(*layouts: tuple[tuple[int, ...], tuple[str, ...]]) -> Column:
+        return F.coalesce(*[in_layout(*layout) for layout in layouts], value)
+
+    day_first, month_first = ((2, 1, 0), ("dd", "MM", "yyyy")), ((2, 0, 1), ("MM", "dd", "yyyy"))
+    return (F.when(F.length(parts[0]) == 4, as_read(((0, 1, 2), ("yyyy", "MM", "dd"))))
+            .when(value.contains("."), as_read(day_first, month_first)).otherwise(as_read(month_first, day_first)))
+
+
+def permuted_phone(value: Column, key: str) -> Column:
+    """Another phone number in the same layout, with the same lead."""
+    def after(lead: Column) -> Column:
+        rest = F.substring(value, F.length(lead) + 1, F.length(value))
+        return F.concat(lead, bound(rest, lambda r: laid_out(walked(
+            F.regexp_replace(r, "[^0-9]", ""), lambda n: permuted_text(n, key + "phone"),
+            lambda n: F.concat(lead, laid_out(n, r)).rlike(f"^(?:{PHONE})$")), r)))
+    return bound(F.regexp_extract(value, LEAD, 0), after)
+
+
 def check_sum(digits: Column) -> Column:
     """The Luhn sum of a string of digits, whose last counts once."""
     chars = F.reverse(F.filter(F.split(digits, ""), lambda c: c != ""))
@@ -111,7 +185,6 @@ def laid_out(digits: Column, form: Column) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a valid card number or a value matched by one of PATTERNS; a date that doesn't exist stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     octets = F.aggregate(F.split(value, "\\."), F.lit(0).cast("long"), lambda a, b: a * 256 + b.cast("long"))
 
     def card(number_: Column) -> Column:
@@ -122,11 +195,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), bound(
                 permuted_number(octets, 1 << 16, 1 << 16, key + "address"),
                 lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(F.lit(255)).cast("string") for s in (24, 16, 8, 0)])))
-            .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.coalesce(F.date_format(F.date_add(
-                F.lit(FIRST_DAY).cast("date"), permuted_number(day, *DAYS, key + "date").cast("int")), "yyyy-MM-dd"), value))
-            .when(value.startswith("+"), bound(F.regexp_extract(value, r"^\+[0-9]{1,3}?(?=[ .(-]|[0-9]{7})", 0), lambda code: F.concat(
-                code, bound(F.substring(value, F.length(code) + 1, F.length(value)), lambda rest: laid_out(
-                    permuted_text(F.regexp_replace(rest, "[^0-9]", ""), key + "phone"), rest)))))
+            .when(value.rlike("^[0-9]{1,4}([./-])[0-9]{1,2}\\1[0-9]{1,4}$") & value.rlike(f"^(?:{DATE})$"), permuted_date(value, key))
+            .when(value.startswith("+") | (F.length(digits) < 13), permuted_phone(value, key))
             .otherwise(laid_out(card(digits), value)))
 
 

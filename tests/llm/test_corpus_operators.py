@@ -109,6 +109,28 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert not any(n in r["text"] for r in rows for n in ("1111 1111 1111 1111", "0000 0000 0004", "822463", "5500000000000004"))
 
 
+def test_phones_and_dates_of_several_countries_keep_their_layout(spark):
+    # Made-up numbers and dates.
+    values = ["(212) 555-0100", "212-555-0100", "+33 1 23 45 67 89", "+34 612 34 56 78", "+34 91 234 56 78", "+49 30 1234567", "+49 (0)30 1234567", "01 23 45 67 89",
+              "0612345678", "612 34 56 78", "612 345 678", "91 234 56 78", "030 1234567", "0171/2345678", "(089) 123456", "+12125550100",
+              "29.02.2024", "02/29/2024", "29/02/2024", "2024-02-29", "1.3.2024", "03/01/2024"]
+    stay = ["31.02.2024", "13/13/2024", "version 1.2.3", "12 345", "1.234.567", "2024"]
+    table = spark.createDataFrame([(i, f"on {v} 12") for i, v in enumerate(values + stay)], "doc_id long, text string")
+    rows = pseudonyms.pseudonymized(table, "k").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in rows] == [1] * len(values) + [0] * len(stay)
+    new = [r["text"][3:-3] for r in rows]
+    assert new[len(values):] == stay and all(r["text"].endswith(" 12") for r in rows)
+    shape = [["".join("9" if c.isdigit() else c for c in v) for v in some] for some in (values[:16], new[:16])]
+    assert shape[0] == shape[1]
+    day, month, year = new[16].split(".")
+    assert new[17:20] == [f"{month}/{day}/{year}", f"{day}/{month}/{year}", f"{year}-{month}-{day}"]
+
+
+def test_dates_stay_different(spark):
+    days = spark.range(3000).select(F.date_format(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")), "dd/MM/yyyy").alias("d"))
+    assert days.select(pseudonyms.permuted_date(F.col("d"), "k").alias("n")).distinct().count() == days.count()
+
+
 def test_pseudonyms_are_one_to_one(spark):
     ids = spark.range(5000)
     numbers = ids.select(pseudonyms.permuted_number(F.col("id"), 100, 50, "k").alias("n"))
