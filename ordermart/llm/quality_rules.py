@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs are fitted so that few good documents are rejected.
 
 Each rule measures one fault of a text and rejects what lies above its cutoff. Cutoffs are
-chosen for each stratum (language) on labelled documents. For a cutoff to be used, the exact
-binomial tail must rule out, at the corrected level, that it rejects more than the allowed
-share of good documents. The allowed share and the risk are divided among the rules, and the
-risk also among the strata and the candidate cutoffs, so that the bounds hold together.
+chosen for each stratum (language) on labelled documents. The rules are tightened together, in
+an order fixed beforehand. At each step the exact binomial tail must rule out that the rules
+together reject more than the allowed share of good documents; the first step that fails ends
+the search. In such a sequence every test may use the whole risk, so only the strata divide it.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ SYMBOLS = b"#*$%&|<>"
 #: in repeated windows, repeated lines, upper-case letters among letters, and words that equal
 #: the word before them.
 RULES = ("symbols", "repeats", "lines", "capitals", "stutter")
-#: Candidate cutoffs of every rule, in thousandths, from the mildest.
+#: Steps of the cutoffs, in thousandths, from the mildest. Good texts also repeat passages and
+#: lines (lists, refrains) and have headings in capitals, so these rules stay milder by a factor.
 CUTOFFS = (900, 700, 500, 400, 300, 200, 150, 100, 70, 50, 30)
+MILDER = {"symbols": 1, "repeats": 2, "lines": 4, "capitals": 4, "stutter": 1}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = ", ".join(f"{name} long" for name in COUNTS + RULES)
 
@@ -89,16 +91,13 @@ def tail(rejected: int, good: int, share: float) -> float:
 def fit_cutoffs(labelled: DataFrame, false_rejections: float = 0.05, risk: float = 0.05) -> DataFrame:
     """Cutoffs from ``labelled`` (stratum, quality and the faults): stratum, rule, cutoff.
 
-    A rule's cutoff is the lowest for which it and all milder ones pass the test; a rule with no
-    such cutoff is missing. Rows with a NULL quality are left out, and a NULL stratum is one.
+    A stratum has the cutoffs of the last step of the sequence that passes the test, and none if
+    the first one fails. Rows with a NULL quality are left out, and a NULL stratum is one.
     """
     known = labelled.where("quality IS NOT NULL")
-    strata = max(1, known.select("stratum").distinct().count())
-    level, share = risk / (strata * len(RULES) * len(CUTOFFS)), false_rejections / len(RULES)
-    values = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("value")) for r in RULES]))
-    above = [F.sum((F.col("one.value") > c).cast("long")).alias(f"above_{c}") for c in CUTOFFS]
-    counts = known.where("quality = 1").select("stratum", values.alias("one")).groupBy("stratum", "one.rule").agg(
-        F.count(F.lit(1)).alias("good"), *above)
+    level = risk / max(1, known.select("stratum").distinct().count())
+    above = [F.sum(reduce(lambda a, b: a | b, [F.col(r) > c * MILDER[r] for r in RULES]).cast("long")).alias(f"above_{c}") for c in CUTOFFS]
+    counts = known.where("quality = 1").groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *above)
 
     @F.pandas_udf("int")
     def lowest(good: pd.Series, rejected: pd.DataFrame) -> pd.Series:
@@ -107,14 +106,15 @@ def fit_cutoffs(labelled: DataFrame, false_rejections: float = 0.05, risk: float
             best = None
             for cutoff, k in zip(CUTOFFS, map(int, row)):
                 # Beyond the expected number the tail is over one half.
-                if k > share * n or tail(k, int(n), share) > level:
+                if k > false_rejections * n or tail(k, int(n), false_rejections) > level:
                     break
                 best = cutoff
             chosen.append(best)
         return pd.Series(chosen, dtype="Int32")
 
-    fitted = counts.select("stratum", "rule", lowest("good", F.struct(*[f"above_{c}" for c in CUTOFFS])).alias("cutoff"))
-    return stored(fitted).where("cutoff IS NOT NULL")
+    fitted = stored(counts.select("stratum", lowest("good", F.struct(*[f"above_{c}" for c in CUTOFFS])).alias("step"))).where("step IS NOT NULL")
+    cutoffs = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), (F.col("step") * MILDER[r]).alias("cutoff")) for r in RULES]))
+    return fitted.select("stratum", cutoffs.alias("one")).select("stratum", "one.*")
 
 
 def base_failed(features: str = "") -> Column:
@@ -136,12 +136,12 @@ def with_verdict(rows: DataFrame, cutoffs: DataFrame, stratum: str, features: st
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document of ``docs`` (doc_id, lang, text) with its counts, base_failed and kept.
 
-    Cutoffs are fitted on ``labels`` (doc_id, quality) of these documents; without labels only
-    the base rule rejects. Repeated rows stay, and a text that is NULL, empty or blank fails.
+    Cutoffs are fitted on ``labels`` (doc_id, quality) of those documents that pass the base
+    rule; without labels only the base rule rejects. Repeated rows stay, and a text that is NULL, empty or blank fails.
     """
     rows = stored(with_features(docs.select("doc_id", F.col("lang").alias("stratum"), "text"), "f").drop("text"))
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    cutoffs = fit_cutoffs(rows.join(known, "doc_id").select("stratum", "quality", "f.*"))
+    cutoffs = fit_cutoffs(rows.join(known, "doc_id").where(~base_failed("f")).select("stratum", "quality", "f.*"))
     return with_verdict(rows, cutoffs, "stratum", "f", "kept").select(
         "doc_id", *[f"f.{c}" for c in COUNTS], base_failed("f").alias("base_failed"), "kept")
 
@@ -151,5 +151,7 @@ def without_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     found, kept = fresh_name(docs, "_features"), fresh_name(docs, "_kept")
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = docs.select("doc_id", F.col("lang").alias("stratum"), "text").join(known, "doc_id")
-    cutoffs = fit_cutoffs(with_features(chosen, "f").select("stratum", "quality", "f.*"))
+    # Stored, since a filter on the features would otherwise measure the texts again.
+    measured = stored(with_features(chosen, "f").select("stratum", "quality", "f"))
+    cutoffs = fit_cutoffs(measured.where(~base_failed("f")).select("stratum", "quality", "f.*"))
     return with_verdict(with_features(docs, found), cutoffs, "lang", found, kept).where(F.col(kept)).select(*docs.columns)

@@ -200,6 +200,13 @@ def test_cutoffs_keep_good_documents(spark):
     assert cutoffs["symbols"] == 50 and quality_rules.fit_cutoffs(labelled.limit(40)).count() == 0
 
 
+def test_some_90_good_labels_a_language_suffice(spark):
+    faults = [f"0 as {r}" for r in quality_rules.RULES[1:]]
+    labelled = spark.range(4 * 90).selectExpr("cast(id % 4 as string) as stratum", "1 as quality", "10 as symbols", *faults)
+    cutoffs = quality_rules.fit_cutoffs(labelled).where("rule = 'symbols'").collect()
+    assert {r["stratum"]: r["cutoff"] for r in cutoffs} == dict.fromkeys("0123", 30)
+
+
 def test_shards(docs, empty):
     assert contiguous_shards.write_shards(empty, 4).count() == 0
     placed = contiguous_shards.write_shards(docs, 4)
