@@ -31,12 +31,21 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+KEY_MARK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
+#: What parts the lines of a key: also quotes, comment signs and escaped line breaks, as in source code.
+BREAK = r"""(?:\\[nrt]?|[\s"'`,;>#*|+])++"""
+#: A private key up to its end mark. Where that is missing, the key goes on over header lines and
+#: long base64 lines, and over a shorter last line that is whole base64.
+PRIVATE_KEY = (KEY_MARK.format("BEGIN") + r"(?:(?:(?!-----)[\s\S])*+" + KEY_MARK.format("END")
+               + rf"|(?:{BREAK}[A-Z][A-Za-z0-9-]{{0,30}}:\x20[^\r\n\\]*+)*+(?:{BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}})*+"
+               + rf"(?:{BREAK}(?:[A-Za-z0-9+/]{{4}}){{0,15}}[A-Za-z0-9+/]{{2}}(?:==|[A-Za-z0-9+/]=|[A-Za-z0-9+/]{{2}})(?=[\r\n\\\"']|$))?)")
+
 #: In the order in which kinds are listed where spans start at the same place.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
 )
 BASE = ("assign", "access", "hex")

@@ -148,6 +148,18 @@ def test_secrets(docs, empty, tmp_path):
     assert hidden.columns == docs.columns and texts[6] == 'set ' + "*" * 33 + '" now' and texts[0] == PROSE and texts[3] is None
 
 
+def test_private_keys_are_hidden_whole(spark):
+    # Made-up key text.
+    lines = ["MIIEpAIBAAKCAQEA" + c * 48 for c in "abc"] + ["Zm9vYmE="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = ["\n".join([begin, *lines, end]), "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", *lines, end]),
+            "\\n".join([begin, *lines, end]), "\r\n".join([begin, *lines]), "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "", *lines]),
+            "\n".join([begin, *["A" * 64] * 20_000, end]), begin]
+    table = spark.createDataFrame([(i, f"a {k}\nThe next line stays.") for i, k in enumerate(keys)], "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in secret_ledger.without_secrets(table).collect()}
+    assert texts == {i: f"a {'*' * len(k)}\nThe next line stays." for i, k in enumerate(keys)}
+
+
 def test_ledger_scans_each_pair_once(spark, docs, tmp_path):
     path = str(tmp_path / "ledger")
     first = secret_ledger.RULES[:1]
