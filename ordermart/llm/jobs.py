@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import (contiguous_shards, hidden_markov, mixture_packing, piece_encoding, pseudonyms, quality_rules,
-                           secret_ledger, simhash, token_blocks, vector_links)
+from ordermart.llm import (centroids, contiguous_shards, fill_in_middle, hidden_markov, mixture_packing, piece_encoding, pseudonyms,
+                           quality_rules, secret_ledger, shared_lines, simhash, token_blocks, vector_links)
 from ordermart.llm.storage import new_folder
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -90,3 +90,20 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of all documents, and whether they decode to the same text."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return piece_encoding.with_round_trip(docs, tokenizer(PIECE_MODEL))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with a part from the middle moved to the end, digested, and restored as a check."""
+    return fill_in_middle.round_trip_digests(fill_in_middle.output_pieces(table(spark, data_dir, "documents")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, with their distance to the cluster's centroid."""
+    return centroids.clustered(table(spark, data_dir, "embeddings")).withColumn("centroid_sha256", centroids.digest()).drop("centroid")
+
+
+def unshared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the long lines that three or more of them share."""
+    left = shared_lines.without_shared_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))

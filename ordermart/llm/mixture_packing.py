@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import stored, text_bytes
+from ordermart.llm.storage import small_batches, stored, text_bytes
 from ordermart.llm.token_ids import encoder, slices
 
 #: Sources with at least this part of the documents (so at most this many) have their own
@@ -84,6 +84,7 @@ def pieces(schedule: Schedule, queue: np.ndarray, first: np.ndarray, size: np.nd
 
 def queue_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Encode ``docs`` and note each document's place in its queue within the writing task."""
+    small_batches(docs.sparkSession)
     counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     total = docs.count()
     own = {row["source"]: at for at, row in enumerate(  # at most OWN_QUEUES rows

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import fresh_name, stored, text_bytes
+from ordermart.llm.storage import fresh_name, small_batches, stored, text_bytes
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -75,6 +75,7 @@ def with_features(docs: DataFrame, name: str) -> DataFrame:
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(t) for t in texts], columns=[*COUNTS, *RULES], dtype="int64")
 
+    small_batches(docs.sparkSession)
     return docs.withColumn(name, of(text_bytes()))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import local_roots, smallest_member
-from ordermart.llm.storage import fresh_name, stored, text_bytes
+from ordermart.llm.storage import fresh_name, small_batches, stored, text_bytes
 
 #: Distinct fingerprints that a shard holds on average. The top of the tree is fitted on
 #: SAMPLE of them for each shard; every fingerprint is then dealt and compared.
@@ -165,6 +165,7 @@ def near_copies(docs: DataFrame, words: int = 3, reach: int = 2) -> DataFrame:
     (also NULL) has fingerprint zero and links like any other. A NULL doc_id is never the
     smallest unless its group has no other.
     """
+    small_batches(docs.sparkSession)
     prints = stored(docs.select("doc_id", fingerprint_column(words).alias("node")))
     points = stored(prints.groupBy("node").agg(F.min("doc_id").alias("least")))
     named = smallest_member(points, linked_fingerprints(points.select("node"), reach), "least")
@@ -179,6 +180,7 @@ def without_near_copies(docs: DataFrame, words: int = 3, reach: int = 2) -> Data
     of equal rows. All columns are kept.
     """
     node, row, best = (fresh_name(docs, name) for name in ("_node", "_row", "_best"))
+    small_batches(docs.sparkSession)
     kept = stored(docs.withColumn(node, fingerprint_column(words)).withColumn(row, F.monotonically_increasing_id()))
     points = stored(kept.groupBy(F.col(node).alias("node")).agg(F.min(F.struct(
         F.col("doc_id").isNull(), "doc_id", F.col(row))).alias("first")))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermart.session import shared_dir
 
+BATCH_BYTES = 8 << 20
+
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh path in the folder that the driver and every executor share."""
@@ -23,6 +25,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of 8 MB at most. With the default of 64 MB a batch lies
+    in memory several times on either side, which adds up over the cores of an executor."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting)) > BATCH_BYTES:
+        spark.conf.set(setting, f"{BATCH_BYTES}b")
+
+
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column; NULL counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
