@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Shape of an accepted text; calendar and clock validity are checked by the cast.
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
+#: The zone-free time from which microseconds are counted.
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
 
 def micros_between(end: str, start: str) -> Column:
     """Microseconds from one ``timestamp_ntz`` column to another, whatever the session's zone."""

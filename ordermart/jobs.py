@@ -2,18 +2,21 @@
 
 ``data_dir`` holds the delivered tables ``buyer_accounts``, ``purchase_orders`` and
 ``order_payments`` (parquet). Each job reads them, applies the load rules (missing-value
-tokens become NULL) and staging rules, and returns its result lazily.
+tokens become NULL) and staging rules, and returns its result. Jobs that fill tables (named in
+their section below, and the staging and mart jobs) replace the tables of ``warehouse(spark)``
+and run at once; the others are lazy.
 """
 
 from __future__ import annotations
 
-import uuid
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import cohorts, customers, estimates, fulfillment, marts, models, quality, revenue, staging
+from .plans import account_history as history
+from .plans import cohorts, customers, estimates, events, fulfillment, marts, models, order_feed, quality, revenue, staging
 from .plans import refresh
 from .plans.buyer_days import buyer_days
 from .plans.warehouse import Warehouse
@@ -41,13 +44,28 @@ def staged_inputs(spark: SparkSession, data_dir: str) -> Staged:
     )
 
 
+#: Session setting that names the folder of the standing warehouse.
+WAREHOUSE_SETTING = "spark.ordermart.warehouse"
+
+
+def warehouse(spark: SparkSession) -> Warehouse:
+    """The standing warehouse, whose tables are staging.customers, marts.daily_revenue and so on.
+
+    Its folder is the setting ``spark.ordermart.warehouse``, or else lies in the shared folder.
+    """
+    root = spark.conf.get(WAREHOUSE_SETTING, None) or f"{shared_dir(spark)}/ordermart-warehouse"
+    spark.conf.set(WAREHOUSE_SETTING, root)  # one folder for the whole session
+    return Warehouse(spark, root, prefix="")
+
+
 def replaced(spark: SparkSession, spec: TableSpec, df: DataFrame) -> DataFrame:
-    """Replace the rows of one table with ``df`` and return the table. If ``df`` can't be
-    computed, nothing is published and the table keeps its rows."""
-    wh = fresh_warehouse(spark)
+    """Replace the rows of one standing table with ``df`` and return the rows written. If ``df``
+    can't be computed, nothing is published and the table keeps its rows."""
+    wh = warehouse(spark)
     wh.init_layers((spec.layer,))
-    wh.commit({spec: wh.write(df, spec).path}, replace_schema=True)
-    return wh.table(spec)
+    path = wh.write(df, spec).path
+    wh.commit({spec: path}, replace_schema=True)
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +264,10 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.open_orders_daily(read_raw_tables(spark, data_dir).orders)
 
 
+def open_orders_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.open_orders_at_purchase(read_raw_tables(spark, data_dir).orders)
+
+
 def fulfillment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.fulfillment_funnel(read_raw_tables(spark, data_dir).orders)
 
@@ -350,6 +372,44 @@ def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_top_cities(read_raw_tables(spark, data_dir).customers)
 
 
+# --- user events and the second shop's order feed --------------------------------
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A further table of the data folder, as delivered."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def click_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.click_to_purchase(table(spark, data_dir, "events"))
+
+
+def errors_with_last_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.errors_with_last_action(table(spark, data_dir, "events"))
+
+
+def order_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_feed.order_event_fields(table(spark, data_dir, "order_events"))
+
+
+def monthly_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each month's buyers, then compare all months by their sketches."""
+    wh = warehouse(spark)
+    order_feed.store_monthly_buyers(wh, table(spark, data_dir, "order_events"))
+    return order_feed.monthly_buyer_overlap(wh.table(order_feed.MONTHLY_BUYERS))
+
+
+def account_history(spark: SparkSession, data_dir: str, single_days: int = 3) -> DataFrame:
+    """Store all deliveries of account changes as dated versions: the older ones in one load, the last
+    days each on its own, and the very last once more, as after a restart."""
+    changes = table(spark, data_dir, "account_changes")
+    days = [r["delivered_on"] for r in changes.select("delivered_on").distinct().orderBy(F.desc("delivered_on")).limit(single_days).collect()]
+    stored = history.AccountHistory(warehouse(spark))
+    stored.load(changes.where(~F.col("delivered_on").isin(days)))
+    for day in [*reversed(days), *days[:1]]:
+        stored.merge(changes.where(F.col("delivered_on") == day))
+    return stored.versions()
+
+
 # --- table-writing jobs -----------------------------------------------------------
 
 def parquet_sources(data_dir: str) -> list:
@@ -357,28 +417,22 @@ def parquet_sources(data_dir: str) -> list:
     return [refresh.SourceFile(spec, source_path(data_dir, spec.name), "parquet") for spec in RAW_TABLES]
 
 
-def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in the shared folder, with catalog schemas of its own."""
-    tag = uuid.uuid4().hex[:10]
-    return Warehouse(spark, f"{shared_dir(spark)}/warehouse-{tag}", prefix=f"wh{tag}_")
-
-
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
+    wh = warehouse(spark)
     wh.init_tables()
     report = refresh.load_raw_tables(wh, parquet_sources(data_dir))
     return refresh.report_frame(spark, report).select("table_name", "status", "row_count")
 
 
 def refresh_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
+    wh = warehouse(spark)
     wh.init_tables()
     refresh.load_raw_tables(wh, parquet_sources(data_dir))
     return refresh.report_frame(spark, refresh.refresh_staging(wh)).select("table_name", "row_count")
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
+    wh = warehouse(spark)
     wh.init_tables()
     refresh.load_raw_tables(wh, parquet_sources(data_dir))
     refresh.refresh_staging(wh)
@@ -386,7 +440,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = fresh_warehouse(spark)
+    wh = warehouse(spark)
     return refresh.report_frame(spark, refresh.full_refresh(wh, parquet_sources(data_dir)))
 
 

@@ -515,6 +515,17 @@ waiting AS (SELECT day, CASE WHEN handed <= day THEN 't' WHEN approved <= day TH
 SELECT d.day, count(*) FILTER (step = 'a') AS awaiting_approval, count(*) FILTER (step = 'h') AS awaiting_handover,
   count(*) FILTER (step = 't') AS in_transit, count(step) AS open_orders FROM days d LEFT JOIN waiting w ON w.day = d.day GROUP BY 1"""
 
+OPEN_ORDERS_AT_PURCHASE_SQL = f"""WITH {STAGED_CTES_SQL},
+orders AS (SELECT order_id, customer_id, order_status, {parse_ts('order_purchase_timestamp')} AS purchased_at,
+    {parse_ts('order_delivered_customer_date')} AS delivered_at
+  FROM raw_orders WHERE order_status NOT IN ('canceled', 'unavailable')),
+kept AS (SELECT * FROM orders WHERE customer_id IS NOT NULL AND purchased_at IS NOT NULL
+  AND (order_status <> 'delivered' OR delivered_at IS NOT NULL))
+SELECT a.order_id, a.customer_id, a.purchased_at, count(b.order_id) AS earlier_open
+FROM kept a LEFT JOIN kept b ON b.customer_id = a.customer_id AND b.purchased_at < a.purchased_at
+  AND (b.delivered_at IS NULL OR b.delivered_at > a.purchased_at)
+GROUP BY ALL"""
+
 # --- table-writing jobs: reports of rows per table ------------------------------------
 
 _RAW_COUNTS = f"""SELECT 'raw' AS layer, 'raw.customers' AS table_name, 'loaded' AS status, count(*) AS row_count FROM buyer_accounts
@@ -541,6 +552,42 @@ UNION ALL SELECT 'marts', 'marts.daily_revenue', 'built', (SELECT count(*) FROM
 UNION ALL SELECT 'marts', 'marts.customer_retention', 'built', (SELECT count(*) FROM history)"""
 
 
+#: Events without a missing time, user or type; rows equal in all four columns are one event.
+USER_EVENTS_SQL = """SELECT DISTINCT event_id, ts, user_id, event_type FROM events
+WHERE ts IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL"""
+
+#: Of the purchases after a click and before the next one, the first may be a conversion.
+CLICK_TO_PURCHASE_SQL = f"""WITH e AS ({USER_EVENTS_SQL}),
+moments AS (SELECT user_id, ts, count(*) FILTER (event_type = 'click') AS clicks, count(*) FILTER (event_type = 'purchase') AS purchases
+  FROM e GROUP BY ALL),
+seen AS (SELECT *, max(ts) FILTER (clicks > 0) OVER w AS click, max(ts) FILTER (purchases > 0) OVER w AS bought
+  FROM moments WINDOW w AS (PARTITION BY user_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT user_id, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(purchases) AS BIGINT) AS purchases,
+  count(*) FILTER (purchases > 0 AND click >= ts - INTERVAL 1 HOUR AND (bought IS NULL OR click >= bought)) AS conversions
+FROM seen GROUP BY user_id HAVING sum(clicks + purchases) > 0"""
+
+ERRORS_WITH_LAST_ACTION_SQL = f"""WITH e AS ({USER_EVENTS_SQL}),
+ranked AS (SELECT x.event_id, x.user_id, x.ts, a.event_id AS last_event_id, a.event_type AS last_event_type, a.ts AS last_ts,
+    row_number() OVER (PARTITION BY x.event_id, x.user_id, x.ts ORDER BY a.ts DESC NULLS LAST, a.event_id DESC, a.event_type DESC) AS place
+  FROM e x LEFT JOIN e a ON a.user_id = x.user_id AND a.ts < x.ts AND a.event_type <> 'error' WHERE x.event_type = 'error')
+SELECT * EXCLUDE (place) FROM ranked WHERE place = 1"""
+
+ACCOUNT_HISTORY_SQL = """WITH c AS (SELECT *, CASE WHEN coalesce(closed, false) THEN NULL
+    ELSE struct_pack(zip := customer_zip_code_prefix, city := customer_city, state := customer_state) END AS address
+  FROM account_changes QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) = 1),
+b AS (SELECT * FROM c QUALIFY address IS DISTINCT FROM lag(address) OVER (PARTITION BY customer_id ORDER BY changed_at)),
+v AS (SELECT *, lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS valid_to FROM b)
+SELECT customer_id, changed_at AS valid_from, valid_to, customer_zip_code_prefix, customer_city, customer_state
+FROM v WHERE address IS NOT NULL"""
+
+ORDER_EVENT_FIELDS_SQL = """WITH valid AS (SELECT row_number() OVER () AS id, * FROM order_events WHERE json_valid(details)),
+nodes AS (SELECT DISTINCT v.id, v.event_type, v.received_at, substr(t.fullkey, 3) AS path,
+    CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'NULL' THEN 'null' ELSE 'number' END AS value_type
+  FROM valid v, json_tree(v.details) t WHERE t.fullkey <> '$' AND t.fullkey NOT LIKE '%[%')
+SELECT event_type, path, value_type, count(*) AS messages, min(received_at) AS first_received, max(received_at) AS last_received
+FROM nodes GROUP BY event_type, path, value_type"""
+
 STATEMENTS = {
     name.lower(): value
     for name, value in dict(globals()).items()
@@ -560,6 +607,7 @@ STATEMENTS = {
         "column_profile", "city_name_normalization", "orphan_payments", "orders_without_payments",
         "orders_unknown_customer", "accounts_without_orders", "duplicate_payment_rows", "mixed_payment_orders",
         "payment_reconciliation", "monthly_revenue_restatement", "open_orders_daily",
+        "open_orders_at_purchase", "account_history", "order_event_fields", "click_to_purchase", "errors_with_last_action",
         "load_raw_tables", "refresh_staging", "build_marts", "full_refresh"}
 }
 STATEMENTS = {name[:-4]: sql for name, sql in STATEMENTS.items()}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, to_date
-from ..functions.timestamps import micros_between, parse_timestamp, parse_timestamp_or_fail
+from ..functions.timestamps import EPOCH, micros_between, parse_timestamp, parse_timestamp_or_fail
+from ..operators.earlier import with_earlier
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -154,3 +155,25 @@ def open_orders_daily(raw_orders: DataFrame) -> DataFrame:
     return calendar.join(changes, "day", "left").select(
         "day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in WAITING]
     ).withColumn("open_orders", sum((F.col(s) for s in WAITING[1:]), F.col(WAITING[0])))
+
+
+def open_orders_at_purchase(raw_orders: DataFrame) -> DataFrame:
+    """For each order, how many of its account's earlier orders were still on their way.
+
+    The orders are those of ``open_orders_daily`` that name an account. Each adds one to its account
+    for all later times and takes it back when it is delivered, so no order meets another one.
+    """
+    orders = staged_with_milestones(raw_orders).select(
+        "order_id", "customer_id", "order_status", F.col("purchase_ts").alias("purchased_at"),
+        parse_timestamp("order_delivered_customer_date").alias("delivered_at")
+    ).where(F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & ~F.col("order_status").isin("canceled", "unavailable")
+            & ((F.col("order_status") != "delivered") | F.col("delivered_at").isNotNull()))
+    # At equal times a delivery comes before a purchase.
+    bought, delivered = (micros_between(c, EPOCH) * 2 + after for c, after in (("purchased_at", 1), ("delivered_at", 0)))
+    was_open = F.col("delivered_at").isNull() | (F.col("delivered_at") > F.col("purchased_at"))
+    moves = F.array(F.struct(bought.alias("at"), was_open.cast("long").alias("change")),
+                    F.when(was_open & F.col("delivered_at").isNotNull(), F.struct(delivered.alias("at"), F.lit(-1).cast("long").alias("change"))))
+    rows = orders.select("order_id", "customer_id", "purchased_at", F.posexplode(F.array_compact(moves)).alias("move", "m")).select(
+        "order_id", "customer_id", "purchased_at", "move", "m.*")
+    counted = with_earlier(rows, "customer_id", "at", 2 * 3_600_000_000, totals={"earlier_open": F.col("change")})
+    return counted.where("move = 0").select("order_id", "customer_id", "purchased_at", "earlier_open")

@@ -14,7 +14,6 @@ published in one commit, so a batch that was interrupted can simply be applied a
 
 from __future__ import annotations
 
-import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,12 +35,9 @@ class RevenueStore:
     """Stored batches of staged orders and payments, and the daily revenue mart built from them."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
-        """``prefix`` names the catalog schemas; by default it follows from ``root``, so that
-        two stores, or a store and a warehouse, never share a table."""
+        """``prefix`` names the catalog schemas; by default it follows from ``root``."""
         self.spark = spark
         self.root = root.rstrip("/")
-        if prefix is None:
-            prefix = f"store_{zlib.crc32(self.root.encode()):08x}_"
         self.warehouse = Warehouse(spark, f"{self.root}/tables", prefix)
 
     def _rows(self, kind: str, folders: dict[str, str]) -> DataFrame:
@@ -91,6 +87,6 @@ class RevenueStore:
 
         mart = self.spark.read.schema(TOTALS_SCHEMA).parquet(new[TOTALS]).select(
             "order_date", F.when(F.col("valued") > 0, F.col("revenue")).cast("decimal(20,2)").alias("daily_revenue"))
-        self.warehouse.init_tables([MART_DAILY_REVENUE])
+        self.warehouse.init_tables([MART_DAILY_REVENUE], own=True)
         written = self.warehouse.write(mart.orderBy(F.col("order_date").asc_nulls_last()), MART_DAILY_REVENUE)
         self.warehouse.commit({MART_DAILY_REVENUE: written.path}, others={"batches": new})

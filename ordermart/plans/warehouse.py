@@ -11,8 +11,8 @@ a failed or stopped write leaves only an unnamed folder that readers never see.
 parquet tables, one schema per layer) follow the commit one after the other, for SQL users;
 if that is interrupted, the next ``init_tables`` brings them up to date.
 
-Old versions are kept; removing them is left to the operator's retention policy, as
-this code only removes what it creates in the same run. One writer per warehouse at a
+Old versions are kept, unless ``delete_superseded`` is called, which deletes only what the same
+run has written; removing others is left to the operator's retention policy. One writer per warehouse at a
 time is assumed (a daily refresh).
 """
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,12 +48,16 @@ class Written:
 
 class Warehouse:
     """Raw, staging and mart tables under ``root``, registered in the session catalog
-    under schemas ``<prefix>raw``, ``<prefix>staging`` and ``<prefix>marts``."""
+    under schemas ``<prefix>raw``, ``<prefix>staging`` and ``<prefix>marts``.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    By default the prefix follows from ``root``, so that two warehouses never share a table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.prefix = prefix
+        self._made: set[str] = set()  # version folders that this object has named
+        self.prefix = f"store_{zlib.crc32(self.root.encode()):08x}_" if prefix is None else prefix
 
     # --- names and paths ---------------------------------------------------------
     def schema_name(self, layer: str) -> str:
@@ -109,15 +114,39 @@ class Warehouse:
         """Publish entries (layer -> name -> version folder) in one new commit file;
         entries not named keep their current folder."""
         committed = self._committed()
-        for layer, paths in layers.items():
-            committed[layer] = {**committed.get(layer, {}), **paths}
+        self.replace_entries({layer: {**committed.get(layer, {}), **paths} for layer, paths in layers.items()})
+
+    def replace_entries(self, layers: dict[str, dict[str, str]]) -> None:
+        """Publish the whole entries of some layers in one new commit file."""
+        committed = {**self._committed(), **layers}
         commit_id = new_version_id()
         self._write_small_file(f"{self.root}/_commits/{commit_id}.json",
                                json.dumps({"commit": commit_id, "layers": committed}, sort_keys=True))
 
     def new_folder(self, layer: str, name: str) -> str:
         """A fresh, never-used version folder for entry ``name`` of ``layer``."""
-        return f"{self._layer_dir(layer)}/{name}/v={new_version_id()}"
+        folder = f"{self._layer_dir(layer)}/{name}/v={new_version_id()}"
+        self._made.add(folder)
+        return folder
+
+    def superseded(self) -> list[str]:
+        """All version folders that the latest commit does not name: old or never published ones."""
+        p, fs = self._fs_path(self.root)
+        folders = [p] if fs.exists(p) else []
+        for _ in ("layer", "table", "version"):
+            folders = [s.getPath() for folder in folders for s in fs.listStatus(folder)
+                       if s.isDirectory() and not s.getPath().getName().startswith("_")]
+        current = [path for entries in self._committed().values() for path in entries.values()]
+        named = {"/".join(path.split("/")[-3:]) for path in current}
+        return sorted(path for path in (f"{self.root}/{'/'.join(f.toString().split('/')[-3:])}" for f in folders)
+                      if "/".join(path.split("/")[-3:]) not in named)
+
+    def delete_superseded(self) -> None:
+        """Delete those of the ``superseded`` folders that this object has made."""
+        for path in self._made.intersection(self.superseded()):
+            p, fs = self._fs_path(path)
+            fs.delete(p, True)
+            self._made.discard(path)
 
     def commit(self, versions: dict[TableSpec, str], replace_schema: bool = False,
                others: dict[str, dict[str, str]] | None = None) -> None:
@@ -171,15 +200,36 @@ class Warehouse:
         fs.mkdirs(p)
 
     # --- setup -------------------------------------------------------------------
+    def _schema_dir(self, layer: str) -> str:
+        """A folder apart from the tables' files, as dropping a schema deletes its folder."""
+        return f"{self.root}/_schemas/{layer}"
+
     def init_layers(self, layers=LAYERS) -> None:
         """Create the layer schemas if absent."""
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schema_name(layer)} "
-                           f"LOCATION '{self._layer_dir(layer)}'")
+                           f"LOCATION '{self._schema_dir(layer)}'")
 
-    def init_tables(self, specs=ALL_TABLES) -> None:
+    def forget(self) -> None:
+        """Take this warehouse's tables and then empty schemas out of the catalog. All files stay,
+        and ``tables`` can still read what was committed."""
+        committed = self._committed()
+        for layer, entries in committed.items():
+            schema = self.schema_name(layer)
+            if not self.spark.catalog.databaseExists(schema):
+                continue
+            for name in entries:
+                if self.spark.catalog.tableExists(f"{schema}.{name}") and self.spark.catalog.getTable(f"{schema}.{name}").tableType == "EXTERNAL":
+                    self.spark.sql(f"DROP TABLE {schema}.{name}")
+        for schema, folder in ((self.schema_name(layer), self._schema_dir(layer)) for layer in {*LAYERS, *committed}):
+            if (self.spark.catalog.databaseExists(schema) and not self.spark.catalog.listTables(schema)
+                    and self._location_of(self.spark.catalog.getDatabase(schema).locationUri) == self._location_of(folder)):
+                self.spark.sql(f"DROP DATABASE {schema}")
+
+    def init_tables(self, specs=ALL_TABLES, own: bool = False) -> None:
         """Create typed, empty tables where none exist, and let the catalog follow the latest
-        commit. A table that this warehouse never wrote, whoever made it, is left alone."""
+        commit. A table that this warehouse never wrote, whoever made it, is left alone, or
+        refused if ``own`` is set, as it must be for tables that only this warehouse may fill."""
         self.init_layers(sorted({s.layer for s in specs}))
         committed = self._committed()
         missing = {}
@@ -188,7 +238,9 @@ class Warehouse:
             if path is not None:
                 self._check_owner(spec)
                 self._point(spec, path, replace_schema=True)
-            elif not self.spark.catalog.tableExists(self.table_name(spec)):
+            elif own:
+                self._check_owner(spec)
+            if path is None and not self.spark.catalog.tableExists(self.table_name(spec)):
                 # An empty version folder; the declared schema comes from the catalog entry.
                 missing[spec] = self.new_folder(spec.layer, spec.name)
                 self._mkdirs(missing[spec])

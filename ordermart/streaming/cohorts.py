@@ -66,7 +66,7 @@ def stored_pairs(warehouse: Warehouse) -> DataFrame | None:
 def start_cohort_retention(orders: DataFrame, staged_customers: DataFrame, warehouse: Warehouse,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; the current result is ``warehouse.table(RETENTION_RATE)``."""
-    warehouse.init_tables([RETENTION_RATE])
+    warehouse.init_tables([RETENTION_RATE], own=True)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         name = f"pairs-e{epoch_id:012d}"

@@ -38,7 +38,7 @@ def person_order_counts(orders: DataFrame, staged_customers: DataFrame) -> DataF
 def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, warehouse: Warehouse,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; the current result is ``warehouse.table(PERSON_COUNTS)``."""
-    warehouse.init_tables([PERSON_COUNTS])
+    warehouse.init_tables([PERSON_COUNTS], own=True)
 
     def each_batch(updated: DataFrame, epoch_id: int) -> None:
         updated = updated.persist()

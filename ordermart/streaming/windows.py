@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timestamps import micros_between, parse_timestamp
+from ..functions.timestamps import EPOCH, micros_between, parse_timestamp
 from ..functions.tokens import normalize_nulls
 from ..plans.warehouse import Warehouse
 from ..schemas import Column, TableSpec
@@ -37,16 +37,13 @@ def _purchase_times(orders: DataFrame) -> DataFrame:
         .where(F.col("purchase_ts").isNotNull())
 
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def wall_to_instant(col: str):
     """The instant whose UTC reading equals the zone-free wall time."""
-    return F.timestamp_micros(micros_between(col, EPOCH_NTZ))
+    return F.timestamp_micros(micros_between(col, EPOCH))
 
 
 def instant_to_wall(col: str):
-    return F.expr(f"{EPOCH_NTZ} + make_dt_interval(0, 0, 0, CAST(unix_micros({col}) AS DECIMAL(20, 0)) / 1000000)")
+    return F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, CAST(unix_micros({col}) AS DECIMAL(20, 0)) / 1000000)")
 
 
 def hourly_order_counts(orders: DataFrame, allowed_lateness: str = "2 days") -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ("buyer_accounts", "purchase_orders", "order_payments", "order_arrivals")
+SOURCE_TABLES = ("buyer_accounts", "purchase_orders", "order_payments", "order_arrivals", "events", "order_events", "account_changes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
