@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import small_batches, stored, text_bytes
-from ordermart.llm.token_ids import encoder, slices
+from ordermart.llm.token_ids import CACHE_BYTES, encoder, slices
 
-#: Sources with at least this part of the documents (so at most this many) have their own
-#: queue. The others share as many queues by a hash of their name.
-OWN_QUEUES = 512
+#: Sources with at least this part of the text (so at most this many) have their own queue. The
+#: others share some queues by a hash of their name.
+OWN_QUEUES, SHARED_QUEUES = 512, 16
+#: A shared queue is served in so many turns, over which each of its sources is spread evenly.
+TURNS = 64
+GOLDEN = 0.6180339887498949
 
 
 class Schedule:
@@ -82,39 +85,45 @@ def pieces(schedule: Schedule, queue: np.ndarray, first: np.ndarray, size: np.nd
     return doc[row], begin[row] - first[doc[row]] + low - place[row], high - low, low
 
 
-def queue_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Encode ``docs`` and note each document's place in its queue within the writing task."""
+def queue_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, cache_bytes: int) -> DataFrame:
+    """Encode ``docs`` and note each document's place in its queue and turn within the writing task."""
     small_batches(docs.sparkSession)
-    counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    total = docs.count()
+    counts = stored(docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     own = {row["source"]: at for at, row in enumerate(  # at most OWN_QUEUES rows
         counts.where(F.col("n") * OWN_QUEUES >= total).orderBy(F.desc("n"), "source").collect())}
     end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, used = TaskContext.get().partitionId(), {}
+        part, used, met = TaskContext.get().partitionId(), {}, {}
         for batch in batches:
             texts, sources = batch.column("bytes").to_pylist(), batch.column("source").to_pylist()
             for a, b in slices([len(t) for t in texts], 1 << 22):
-                ids = [e + end for e in encoder(tokenizer_path).encode(texts[a:b])]
-                queues, starts = [], []
+                ids = [e + end for e in encoder(tokenizer_path, cache_bytes).encode(texts[a:b])]
+                queues, turns, starts = [], [], []
                 for source, tokens in zip(sources[a:b], ids):
-                    queue = own.get(source)
-                    queue = OWN_QUEUES + crc32((source or "").encode()) % OWN_QUEUES if queue is None else queue
+                    queue, turn = own.get(source), 0
+                    if queue is None:
+                        name = crc32((source or "").encode())
+                        queue = OWN_QUEUES + name % SHARED_QUEUES
+                        # Steps of the golden ratio leave no turn out for long, wherever a task begins.
+                        met[source] = met.get(source, (name * GOLDEN + part * GOLDEN ** 2) % 1) + GOLDEN
+                        turn = int(met[source] % 1 * TURNS)
                     queues.append(queue)
-                    starts.append(used.get(queue, 0))
-                    used[queue] = starts[-1] + len(tokens) // 4
+                    turns.append(turn)
+                    starts.append(used.get((queue, turn), 0))
+                    used[queue, turn] = starts[-1] + len(tokens) // 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[a:b], pa.array([part] * (b - a), pa.int32()), pa.array(queues, pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array([len(e) // 4 for e in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "part", "queue", "start", "n_tokens", "ids"])
+                     pa.array(turns, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(e) // 4 for e in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    names=["doc_id", "part", "queue", "turn", "start", "n_tokens", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), text_bytes().alias("bytes"))
-    return stored(rows.mapInArrow(encoded, "doc_id long, part int, queue int, start long, n_tokens long, ids binary"))
+    return stored(rows.mapInArrow(encoded, "doc_id long, part int, queue int, turn int, start long, n_tokens long, ids binary"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048, quantum: int = 128,
-                   weights: Mapping[int, float] | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048, quantum: int = 512,
+                   weights: Mapping[int, float] | None = None, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, source, text) into sequences of ``length`` tokens.
 
     Returns a row for each piece: doc_id, start (its document's ids before it), length,
@@ -122,20 +131,23 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     unsigned 32-bit). A NULL or empty text is the end id alone; repeated rows are packed each;
     a NULL source has a queue like any other. The target mixture is the corpus's own, unless
     ``weights`` gives queues (numbered by falling size) other shares; a queue that runs dry
-    leaves its share to the rest.
+    leaves its share to the rest. Small sources share queues and lie evenly spread in them.
+
+    A larger ``quantum`` keeps more of a document together, a smaller one keeps the mixture closer
+    within each sequence. ``cache_bytes`` bounds the memory for known words in each worker.
     """
-    tokens = queue_tokens(docs, tokenizer_path, end_id)
-    parts = tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("here"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # Stored, so that the planner knows its size: a row for each queue and writing task.
-    bases = stored(parts.select("queue", "part", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("base")))
-    totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("here").alias("n")).collect()}  # 2 * OWN_QUEUES rows at most
+    tokens = queue_tokens(docs, tokenizer_path, end_id, cache_bytes)
+    parts = tokens.groupBy("queue", "turn", "part").agg(F.sum("n_tokens").alias("here"))
+    earlier = Window.partitionBy("queue").orderBy("turn", "part").rowsBetween(Window.unboundedPreceding, -1)
+    # Stored, so that the planner knows its size: a row for each queue, turn and writing task.
+    bases = stored(parts.select("queue", "turn", "part", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("base")))
+    totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("here").alias("n")).collect()}  # a row for each queue
     queues = sorted(totals)
     sizes = np.array([totals[q] for q in queues], np.int64)
     shares = np.array([(weights or totals).get(q, 0) for q in queues], float)
     shares = np.maximum(shares, shares.sum() * 1e-6) if len(shares) else shares
     schedule = Schedule(sizes, shares / shares.sum(), length, quantum)
-    index = np.full(2 * OWN_QUEUES, -1)
+    index = np.full(OWN_QUEUES + SHARED_QUEUES, -1)
     index[queues] = np.arange(len(queues))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,5 +164,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
                      pa.array(place // length), pa.array(place % length), pa.array(cut, pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return tokens.join(bases, ["queue", "part"]).mapInArrow(
+    return tokens.join(bases, ["queue", "turn", "part"]).mapInArrow(
         packed, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.storage import fresh_name, new_folder
+from ordermart.llm.storage import fresh_name, new_folder, path_exists, stored
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
-KEY_MARK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
+KEY_MARK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
 #: What parts the lines of a key: also quotes, comment signs and escaped line breaks, as in source code.
 BREAK = r"""(?:\\[nrt]?|[\s"'`,;>#*|+])++"""
 #: A private key up to its end mark. Where that is missing, the key goes on over header lines and
@@ -40,13 +40,20 @@ PRIVATE_KEY = (KEY_MARK.format("BEGIN") + r"(?:(?:(?!-----)[\s\S])*+" + KEY_MARK
                + rf"|(?:{BREAK}[A-Z][A-Za-z0-9-]{{0,30}}:\x20[^\r\n\\]*+)*+(?:{BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}})*+"
                + rf"(?:{BREAK}(?:[A-Za-z0-9+/]{{4}}){{0,15}}[A-Za-z0-9+/]{{2}}(?:==|[A-Za-z0-9+/]=|[A-Za-z0-9+/]{{2}})(?=[\r\n\\\"']|$))?)")
 
+#: Tokens of code hosts, chat, payment, mail and cloud services, by the prefixes that they publish.
+SERVICE_TOKEN = (r"\b(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}|npm_[A-Za-z0-9]{36}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
+                 r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}|AIza[A-Za-z0-9_-]{35}|sk-[A-Za-z0-9_-]{20,})")
+
 #: In the order in which kinds are listed where spans start at the same place.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", PRIVATE_KEY, version=2),
+    Rule("private_key", PRIVATE_KEY, version=3),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+    Rule("service_token", SERVICE_TOKEN),
+    Rule("bearer", r"(?i)\bbearer\x20+([A-Za-z0-9._~+/-]{20,}=*)"),
+    Rule("address_password", r"\b[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s:/@?#]{0,100}:[^\s/@?#]{3,200}@(?=[A-Za-z0-9\[])"),
 )
 BASE = ("assign", "access", "hex")
 SPANS = "array<struct<start:int,listed:int,kind:string,stop:int>>"
@@ -81,14 +88,16 @@ def update_ledger(docs: DataFrame, path: str | None = None, rules: tuple[Rule, .
     """Scan what the ledger in the folder ``path`` lacks for the texts of ``docs``, add it, and
     return the ledger: one row for each blob, with the spans of the newest version of ``rules``.
 
-    Without ``path`` the ledger starts empty in a new folder.
+    Without ``path`` the ledger starts empty in a new folder; at a path where nothing is yet, it
+    starts empty there.
     """
     spark, names = docs.sparkSession, [r.name for r in rules]
     # Partial aggregation leaves one copy of a repeated text for each task before the shuffle.
     blobs = docs.select(blob_of().alias("blob"), F.coalesce("text", F.lit("")).alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
     wanted = F.array(*map(F.lit, names))
-    if path is None:
-        path, todo = new_folder(spark), blobs.withColumn("rules", wanted)
+    path = path or new_folder(spark)
+    if not path_exists(spark, path):
+        todo = blobs.withColumn("rules", wanted)
     else:
         seen = spark.read.schema(LEDGER).parquet(path).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
         todo = blobs.join(seen, "blob", "left").withColumn("rules", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>")))).where(F.size("rules") > 0)
@@ -115,9 +124,13 @@ def described(spans: Column) -> Column:
 
 
 def without_secrets(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` with every secret's characters replaced by asterisks; all else stays the same."""
+    """``docs`` with every secret's characters replaced by asterisks; all else stays the same.
+
+    NULL and empty texts stay as they are, and repeated rows are each kept.
+    """
     blob, spans = fresh_name(docs, "_blob"), fresh_name(docs, "_spans")
-    found = update_ledger(docs, path).where(F.size("spans") > 0).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
+    # Stored, so that the planner knows its size: few texts hold secrets, and then only these few move.
+    found = stored(update_ledger(docs, path).where(F.size("spans") > 0).select(F.col("blob").alias(blob), F.col("spans").alias(spans)))
     hidden = F.aggregate(spans, F.col("text"), lambda text, s: F.overlay(
         text, F.repeat(F.lit("*"), s["stop"] - s["start"]), s["start"] + 1, s["stop"] - s["start"]))
     return docs.withColumn(blob, blob_of()).join(found, blob, "left").withColumn(

@@ -17,6 +17,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/{uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read again: later steps start from the files,
     so a lost executor costs a read, not a recomputation."""

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
-#: Bytes of words and ids that one worker keeps before it starts its word cache afresh.
+#: Bytes of words and ids that one worker keeps. With less, rare words are encoded more often.
 CACHE_BYTES = 192 << 20
 
 RUNS = re.compile(rb"[a-z]+|[^a-z]+").findall
@@ -26,19 +26,21 @@ class TextEncoder:
     texts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_bytes: int = CACHE_BYTES):
+        self.cache_bytes = cache_bytes
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = (self._ids([" \t\n\r\x0b\x0c"]) == [b""]
                         and self._ids(["One two.3x-"]) == [b"".join(self._ids(["one", "two", ".3", "x", "-"]))])
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.held = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes], ids: list[bytes]) -> None:
+    def _learn(self, words: Collection[bytes], ids: list[bytes]) -> None:
         self.known.update(zip(words, ids))
         self.held += sum(map(len, words)) + sum(map(len, ids)) + 130 * len(words)
 
@@ -64,9 +66,13 @@ class TextEncoder:
             return self._ids([t.decode() for t in texts])
         # The spelling of a special token counts, so texts that may hold one keep their case.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
+        if self.held > self.cache_bytes // 2:
+            # Words that are met again move over from the older half; the others go with it.
+            self.older, self.known, self.held = self.known, {}, 0
         unseen = set(chain.from_iterable(split)).difference(self.known)
+        again = unseen.intersection(self.older)
+        self._learn(again, [self.older[word] for word in again])
+        unseen -= again
         cased = {w for w in unseen if w != w.lower()}
         self._learn_whole(list(cased))
         self._learn_words(unseen - cased)
@@ -75,9 +81,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, cache_bytes: int = CACHE_BYTES) -> TextEncoder:
     """One encoder for each tokenizer file and worker process."""
-    return TextEncoder(path)
+    return TextEncoder(path, cache_bytes)
 
 
 def slices(sizes: Sequence[int], most: int):

@@ -59,6 +59,16 @@ def test_packing(docs, empty):
     assert sum(r["length"] for r in rows if r["doc_id"] == 0) == 2 * len(wanted[0])
 
 
+def test_small_sources_are_spread_evenly(spark):
+    """2,000 sources of equal size, sorted by source."""
+    table = spark.range(32_000).selectExpr("id AS doc_id", "concat('s', lpad(id div 16, 4, '0')) AS source", "repeat('some words ', 10) AS text")
+    packed = mixture_packing.pack_documents(table.repartitionByRange(8, "source"), jobs.tokenizer(jobs.WORD_TOKENIZER), 1)
+    last = packed.agg(F.max("sequence_id")).first()[0]
+    quarter = F.floor(F.col("sequence_id") * 4 / (last + 1))
+    places = packed.where("start = 0").groupBy((F.col("doc_id") / 16).cast("long").alias("source"), quarter.alias("q")).count()
+    assert places.count() == 4 * 2000 and places.agg(F.min("count"), F.max("count")).first()[:] in {(a, b) for a in (2, 3) for b in (5, 6)}
+
+
 def test_scores(docs, empty):
     assert hidden_markov.score_texts(empty, rounds=1).count() == 0
     rows = hidden_markov.score_texts(docs, rounds=1).collect()
@@ -160,6 +170,23 @@ def test_private_keys_are_hidden_whole(spark):
     assert texts == {i: f"a {'*' * len(k)}\nThe next line stays." for i, k in enumerate(keys)}
 
 
+def test_tokens_and_passwords_of_services(spark):
+    # Made-up values of each kind.
+    found = {"service_token": ["ghp_" + "a1B2" * 9, "glpat-" + "x" * 20, "xoxb-123456789012-abcdef", "AIza" + "b" * 35, "sk_" + "live_" + "4" * 24],
+             "bearer": ["Bearer " + "q.W-" * 8], "address_password": ["postgres://app:s3cr3t!@db.example.org"],
+             "private_key": ["-----BEGIN PGP PRIVATE KEY BLOCK-----\n\nlQOYBF\n=ab12\n-----END PGP PRIVATE KEY BLOCK-----"]}
+    clean = ["the bearer of good news", "https://example.org:8080/a@b", "mail ann@example.org", "task-" + "list-" * 8, "see ghp_short"]
+    texts = [(kind, text) for kind, some in found.items() for text in some] + [(None, text) for text in clean]
+    table = spark.createDataFrame([(i, f"a {text} b") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in secret_ledger.find_secrets(table).collect()}
+    assert [kind in got[i] if kind else not got[i] for i, (kind, _) in enumerate(texts)] == [True] * len(texts)
+
+
+def test_a_new_ledger_path_starts_empty(docs, tmp_path):
+    path = str(tmp_path / "new")
+    assert secret_ledger.find_secrets(docs, path).count() == secret_ledger.find_secrets(docs, path).count() == len(TEXTS) + 2
+
+
 def test_ledger_scans_each_pair_once(spark, docs, tmp_path):
     path = str(tmp_path / "ledger")
     first = secret_ledger.RULES[:1]
