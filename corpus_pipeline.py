@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.llm import jobs, mixture_packing, quality_rules, secret_ledger, simhash
 from ordermart.llm.storage import stored
 
+#: Workers stay alive between stages, so the packing stage's words take memory from all others.
+WORD_CACHE = 48 << 20
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules, whose cutoffs are fitted on the table labels."""
@@ -30,7 +33,7 @@ def secrets_hidden(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of documents that make up the training sequences, with their token ids."""
-    return mixture_packing.pack_documents(docs, jobs.tokenizer(jobs.WORD_TOKENIZER), end_id=1)
+    return mixture_packing.pack_documents(docs, jobs.tokenizer(jobs.WORD_TOKENIZER), end_id=1, cache_bytes=WORD_CACHE)
 
 
 STAGES = [
