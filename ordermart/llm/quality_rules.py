@@ -150,9 +150,9 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def without_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judged`` would reject; all columns are kept."""
     found, kept = fresh_name(docs, "_features"), fresh_name(docs, "_kept")
+    # Stored with their features, so that the labels meet narrow rows and no text is measured twice.
+    rows = stored(with_features(docs, found))
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = docs.select("doc_id", F.col("lang").alias("stratum"), "text").join(known, "doc_id")
-    # Stored, since a filter on the features would otherwise measure the texts again.
-    measured = stored(with_features(chosen, "f").select("stratum", "quality", "f"))
-    cutoffs = fit_cutoffs(measured.where(~base_failed("f")).select("stratum", "quality", "f.*"))
-    return with_verdict(with_features(docs, found), cutoffs, "lang", found, kept).where(F.col(kept)).select(*docs.columns)
+    labelled = rows.select("doc_id", F.col("lang").alias("stratum"), F.col(found).alias("f")).where(~base_failed("f")).join(known, "doc_id")
+    cutoffs = fit_cutoffs(stored(labelled.select("stratum", "quality", "f.*")))
+    return with_verdict(rows, cutoffs, "lang", found, kept).where(F.col(kept)).select(*docs.columns)
