@@ -158,16 +158,23 @@ def churn_propensity(days: DataFrame, horizon_days: int = 180) -> DataFrame:
 
 
 def next_purchase_examples(days: DataFrame) -> DataFrame:
-    """One row per person and purchase date: features, label = days to the person's next
-    purchase date (NULL on their latest), and weight, by which every person counts the same
-    however often they buy."""
-    by_date = Window.partitionBy("customer_unique_id").orderBy("purchase_date")
-    label = F.datediff(F.lead("purchase_date").over(by_date), "purchase_date").cast("double")
-    rows = with_previous_day(days).withColumns({"label": label, "orders_so_far": F.sum("orders").over(by_date)})
-    labelled = F.count("label").over(Window.partitionBy("customer_unique_id"))
+    """Features of each person and purchase date, with label = days to the person's next order.
+
+    The last order of a date looks to the next purchase date (NULL on the latest one). The others are
+    followed by an order on the same day: one row with label 0 stands for all of them. By
+    ``weight`` every person counts the same however often they buy.
+    """
+    person = Window.partitionBy("customer_unique_id")
+    by_date = person.orderBy("purchase_date")
+    gap = F.datediff(F.lead("purchase_date").over(by_date), "purchase_date").cast("double")
+    followed = F.array(F.struct(gap.alias("label"), F.lit(1).cast("long").alias("times")),
+                       F.struct(F.lit(0.0).alias("label"), (F.col("orders") - 1).cast("long").alias("times")))
+    rows = (with_previous_day(days).withColumns({"next": followed, "orders_so_far": F.sum("orders").over(by_date)})
+            .withColumn("next", F.explode(F.filter("next", lambda n: n["times"] > 0))).select("*", "next.*"))
+    labelled = F.sum(F.when(F.col("label").isNotNull(), F.col("times"))).over(person)
     return rows.select(
         "customer_unique_id", "purchase_date", "orders_so_far", "label",
-        (F.lit(1.0) / F.greatest(labelled, F.lit(1))).alias("weight"),
+        (F.col("times") / F.coalesce(labelled, F.lit(1))).alias("weight"),
         F.log1p(F.col("orders_so_far").cast("double")).alias("x_seq"),
         F.coalesce(F.col("gap_days").cast("double"), F.lit(-1.0)).alias("x_gap"),
         F.log1p(F.col("order_revenue").cast("double")).alias("x_value"),

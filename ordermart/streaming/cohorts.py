@@ -1,15 +1,16 @@
 """Cohort retention kept up to date as delivered orders stream in.
 
 A person's cohort is the month of their first delivered purchase, so a late order can
-move a person, and all of their rows, to an earlier cohort. Each micro-batch therefore
-stores only the distinct (person, purchase month) pairs it adds, in a new folder named by
-a commit (a replayed epoch replaces its own folder), and the rates are recomputed from
-all stored pairs: a table with one row per person and active month, far smaller than
-the orders. The recomputation is the batch query over those pairs.
+move a person, and all of their months, to an earlier cohort. The sink keeps the distinct
+(person, purchase month) pairs, and how many persons of each cohort bought in each later month. A
+micro-batch looks up the pairs of its own persons only, counts them without and with its new
+pairs, and adds the difference.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,20 +20,12 @@ from ..functions.dates import month_offset, month_start, to_date
 from ..functions.tokens import normalize_nulls
 from ..plans import marts, staging
 from ..plans.warehouse import Warehouse
-from ..schemas import Column, TableSpec
-
-PERSON_MONTHS = TableSpec("marts", "person_months", (
-    Column("customer_unique_id", T.StringType()),
-    Column("purchase_month", T.DateType()),
-))
+from .epochs import EpochState
 
-RETENTION_RATE = TableSpec("marts", "cohort_retention_rate", (
-    Column("cohort_month", T.DateType()),
-    Column("month_offset", T.IntegerType()),
-    Column("active_customers", T.LongType()),
-    Column("cohort_size", T.LongType()),
-    Column("retention_rate", T.DoubleType()),
-))
+PERSON_MONTHS = T.StructType([T.StructField("customer_unique_id", T.StringType()), T.StructField("purchase_month", T.DateType())])
+ACTIVE = T.StructType([T.StructField("cohort_month", T.DateType()), T.StructField("month_offset", T.IntegerType()),
+                       T.StructField("active_customers", T.LongType())])
+STATE = "cohort_retention"
 
 
 def person_months(orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
@@ -45,38 +38,41 @@ def person_months(orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def retention_from_person_months(pairs: DataFrame) -> DataFrame:
-    """cohort_retention_rate computed from distinct (person, month) pairs."""
-    pairs = pairs.distinct()
+def active_counts(pairs: DataFrame, sign: int = 1) -> DataFrame:
+    """By cohort and month offset: the persons active in distinct ``pairs``, times ``sign``."""
     cohorts = pairs.groupBy("customer_unique_id").agg(F.min("purchase_month").alias("cohort_month"))
-    active = (pairs.join(cohorts, "customer_unique_id")
-              .withColumn("month_offset", month_offset("purchase_month", "cohort_month"))
-              .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers")))
-    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
-    return (active.withColumn("cohort_size", size)
-            .withColumn("retention_rate", F.col("active_customers").cast("double") / F.col("cohort_size"))
-            .select(*RETENTION_RATE.column_names))
-
-
-def stored_pairs(warehouse: Warehouse) -> DataFrame | None:
-    paths = [p for name, p in sorted(warehouse.current("cohort_stream").items()) if name.startswith("pairs-")]
-    return warehouse.spark.read.schema(PERSON_MONTHS.schema).parquet(*paths) if paths else None
+    return (pairs.join(cohorts, "customer_unique_id")
+            .withColumn("month_offset", month_offset("purchase_month", "cohort_month"))
+            .groupBy("cohort_month", "month_offset").agg((F.count(F.lit(1)) * sign).alias("active_customers")))
 
 
 def start_cohort_retention(orders: DataFrame, staged_customers: DataFrame, warehouse: Warehouse,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream; the current result is ``warehouse.table(RETENTION_RATE)``."""
-    warehouse.init_tables([RETENTION_RATE], own=True)
+    """Start the stream; ``retention_rates`` reads the current result."""
+    state = EpochState(warehouse, STATE)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        name = f"pairs-e{epoch_id:012d}"
-        folder = warehouse.new_folder("cohort_stream", name)
-        person_months(batch, staged_customers).write.mode("errorifexists").parquet(folder)
-        warehouse.commit_paths({"cohort_stream": {name: folder}})
-        written = warehouse.write(retention_from_person_months(stored_pairs(warehouse)), RETENTION_RATE)
-        warehouse.commit({RETENTION_RATE: written.path})
+        held = state.before(epoch_id)
+        new = person_months(batch, staged_customers).persist()
+        try:
+            known = state.rows("pairs", PERSON_MONTHS, held).join(new.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")
+            added = new.join(known, PERSON_MONTHS.names, "left_anti").select(*PERSON_MONTHS.names)
+            parts = [state.rows("active", ACTIVE, held), active_counts(known, -1), active_counts(known.unionByName(added))]
+            active = reduce(DataFrame.unionByName, parts).groupBy("cohort_month", "month_offset").agg(
+                F.sum("active_customers").alias("active_customers")).where("active_customers > 0")
+            entries = state.with_rows(held, "pairs", epoch_id, added)
+            state.publish(epoch_id, {**entries, "active": state.write("active", active)})
+        finally:
+            new.unpersist()
 
     writer = orders.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def retention_rates(warehouse: Warehouse) -> DataFrame:
+    """By cohort_month and month_offset: active_customers, cohort_size and retention_rate."""
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return (EpochState(warehouse, STATE).rows("active", ACTIVE).withColumn("cohort_size", size)
+            .withColumn("retention_rate", F.col("active_customers").cast("double") / F.col("cohort_size")))

@@ -7,7 +7,7 @@ a repeated one starts from the same state and replaces its own result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -41,15 +41,17 @@ class EpochState:
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
-    def with_rows(self, entries: Mapping[str, str], name: str, epoch: int, df: DataFrame) -> dict[str, str]:
+    def with_rows(self, entries: Mapping[str, str], name: str, epoch: int, df: DataFrame,
+                  compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, str]:
         """``entries`` with the rows of ``df`` added to those that ``rows`` reads under ``name``.
 
         Folders are merged in levels, so their number grows with the logarithm of the epochs.
+        ``compact`` may replace the rows of merged folders by fewer ones that mean the same.
         """
         out = {**entries, f"{name}.0.{epoch:012d}": self.write(name, df)}
         level = 0
         while len(full := sorted(key for key in out if key.startswith(f"{name}.{level}."))) >= MERGED:
-            merged = self.warehouse.spark.read.schema(df.schema).parquet(*[out.pop(key) for key in full])
+            merged = compact(self.warehouse.spark.read.schema(df.schema).parquet(*[out.pop(key) for key in full]))
             level += 1
             out[f"{name}.{level}.{epoch:012d}"] = self.write(name, merged)
         return out

@@ -2,9 +2,9 @@
 
 A stream-static join attaches the person (the account table is fixed); the keyed
 aggregation keeps one state row per person, combined per micro-batch before the
-shuffle, so a hot person adds one partial row per task, not one per order. Each epoch's
-updated persons are upserted into a versioned result table; the update rows carry
-full totals, so replaying an epoch after a restart gives the same table.
+shuffle, so a hot person adds one partial row per task, not one per order. Each micro-batch
+stores the full totals of the persons it changed, and nothing else. Totals only grow, so a
+person's greatest ones are the current ones.
 """
 
 from __future__ import annotations
@@ -17,13 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.tokens import normalize_nulls
 from ..plans import marts, staging
 from ..plans.warehouse import Warehouse
-from ..schemas import Column, TableSpec
+from .epochs import EpochState
 
-PERSON_COUNTS = TableSpec("marts", "person_order_counts", (
-    Column("customer_unique_id", T.StringType()),
-    Column("delivered_orders", T.LongType()),
-    Column("last_purchase", T.TimestampNTZType()),
-), key=("customer_unique_id",))
+PERSON_COUNTS = T.StructType([T.StructField("customer_unique_id", T.StringType()), T.StructField("delivered_orders", T.LongType()),
+                              T.StructField("last_purchase", T.TimestampNTZType())])
+STATE = "person_counts"
 
 
 def person_order_counts(orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
@@ -35,25 +33,26 @@ def person_order_counts(orders: DataFrame, staged_customers: DataFrame) -> DataF
         F.max("order_purchase_timestamp").alias("last_purchase"))
 
 
+def newest(totals: DataFrame) -> DataFrame:
+    """The current totals of each person among older ones."""
+    return totals.groupBy("customer_unique_id").agg(F.max("delivered_orders").alias("delivered_orders"), F.max("last_purchase").alias("last_purchase"))
+
+
 def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, warehouse: Warehouse,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream; the current result is ``warehouse.table(PERSON_COUNTS)``."""
-    warehouse.init_tables([PERSON_COUNTS], own=True)
+    """Start the stream; ``person_counts`` reads the current result."""
+    state = EpochState(warehouse, STATE)
 
     def each_batch(updated: DataFrame, epoch_id: int) -> None:
-        updated = updated.persist()
-        try:
-            current = warehouse.table(PERSON_COUNTS)
-            kept = current.join(updated, current["customer_unique_id"].eqNullSafe(updated["customer_unique_id"]),
-                                "left_anti")
-            merged = kept.unionByName(updated.select(*PERSON_COUNTS.column_names))
-            written = warehouse.write(merged, PERSON_COUNTS)
-            warehouse.commit({PERSON_COUNTS: written.path})
-        finally:
-            updated.unpersist()
+        state.publish(epoch_id, state.with_rows(state.before(epoch_id), "totals", epoch_id, updated.select(*PERSON_COUNTS.names), newest))
 
     writer = (person_order_counts(orders, staged_customers).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def person_counts(warehouse: Warehouse) -> DataFrame:
+    """By person: delivered_orders and last_purchase."""
+    return newest(EpochState(warehouse, STATE).rows("totals", PERSON_COUNTS))

@@ -18,16 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.timestamps import EPOCH, micros_between, parse_timestamp
 from ..functions.tokens import normalize_nulls
 from ..plans.warehouse import Warehouse
-from ..schemas import Column, TableSpec
+from .epochs import EpochState
 
-LATE_ORDERS = TableSpec("marts", "late_orders", (
-    Column("order_id", T.StringType()),
-    Column("order_status", T.StringType()),
-    Column("purchase_ts", T.TimestampNTZType()),
-    Column("latest_seen", T.TimestampNTZType()),
-    Column("hours_behind", T.DoubleType()),
-    Column("batch_id", T.LongType()),
-))
+LATE_ORDERS = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("order_status", T.StringType()),
+    T.StructField("purchase_ts", T.TimestampNTZType()), T.StructField("latest_seen", T.TimestampNTZType()),
+    T.StructField("hours_behind", T.DoubleType()), T.StructField("batch_id", T.LongType())])
+STATE = "late_orders"
 
 
 def _purchase_times(orders: DataFrame) -> DataFrame:
@@ -72,27 +69,24 @@ def start_late_orders(orders: DataFrame, warehouse: Warehouse, checkpoint: str,
     """Report orders whose purchase time is more than ``threshold_hours`` behind the latest
     purchase time seen in earlier micro-batches.
 
-    Each epoch writes its late rows, and the latest time so far, to new folders named in one
-    commit. The latest time before the epoch stays beside it, so that a replayed epoch compares
-    with the same time again and a restart gives the same report.
+    The latest time stands beside the reports, so a restart gives the same ones.
     """
+    state = EpochState(warehouse, STATE)
+
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        held = state.before(epoch_id)
+        seen = held.get("_seen")
         timed = _purchase_times(batch).select("order_id", "order_status", "purchase_ts").persist()
         try:
-            marks = _entries(warehouse, "marks", LATEST_SEEN).where(F.col("batch_id") < epoch_id)
-            seen = marks.agg(F.max("latest_seen").alias("latest_seen"), F.max("batch_id").alias("batch_id"))
-            late = (timed.crossJoin(F.broadcast(seen.select("latest_seen")))
-                    .withColumn("hours_behind",
-                                micros_between("latest_seen", "purchase_ts") / 3.6e9)
+            late = (timed.withColumn("latest_seen", F.lit(seen).cast("timestamp_ntz"))
+                    .withColumn("hours_behind", micros_between("latest_seen", "purchase_ts") / 3.6e9)
                     .where(F.col("hours_behind") > threshold_hours)
                     .withColumn("batch_id", F.lit(epoch_id).cast("long")))
-            newest = timed.agg(F.max("purchase_ts").alias("latest_seen")).select(
-                "latest_seen", F.lit(epoch_id).cast("long").alias("batch_id"))
-            folders = {}
-            for name, df in ((f"late-e{epoch_id:012d}", late.select(*LATE_ORDERS.column_names)), ("marks", seen.union(newest))):
-                folders[name] = folder = warehouse.new_folder("late_orders", name)
-                df.write.mode("errorifexists").parquet(folder)
-            warehouse.commit_paths({"late_orders": folders})
+            entries = state.with_rows(held, "late", epoch_id, late.select(*LATE_ORDERS.names))
+            latest = timed.agg(F.date_format(F.max("purchase_ts"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+            if latest or seen:
+                entries["_seen"] = max(filter(None, (seen, latest)))
+            state.publish(epoch_id, entries)
         finally:
             timed.unpersist()
 
@@ -102,18 +96,6 @@ def start_late_orders(orders: DataFrame, warehouse: Warehouse, checkpoint: str,
     return writer.start()
 
 
-LATEST_SEEN = TableSpec("marts", "latest_seen", (
-    Column("latest_seen", T.TimestampNTZType()),
-    Column("batch_id", T.LongType()),
-))
-
-
-def _entries(warehouse: Warehouse, prefix: str, spec: TableSpec) -> DataFrame:
-    """The rows of all committed folders whose name starts with ``prefix``."""
-    paths = [p for name, p in sorted(warehouse.current("late_orders").items()) if name.startswith(prefix)]
-    return warehouse.spark.read.schema(spec.schema).parquet(*paths) if paths else warehouse.spark.createDataFrame([], spec.schema)
-
-
 def late_orders(warehouse: Warehouse) -> DataFrame:
     """All late orders reported so far."""
-    return _entries(warehouse, "late-", LATE_ORDERS)
+    return EpochState(warehouse, STATE).rows("late", LATE_ORDERS)

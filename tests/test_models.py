@@ -110,6 +110,14 @@ def test_each_person_weighs_the_same_in_the_next_purchase_model(spark):
     assert weights.where("abs(w - 1) > 1e-9").count() == 0
 
 
+def test_an_order_on_the_same_day_is_a_label_of_zero_days(spark):
+    days = spark.createDataFrame([("p", dt.date(2024, 1, 1), dt.date(2024, 1, 1), 3, 9.0), ("p", dt.date(2024, 1, 11), dt.date(2024, 1, 1), 1, 9.0),
+                                  ("q", dt.date(2024, 1, 1), dt.date(2024, 1, 1), 1, 9.0)],
+                                 "customer_unique_id string, purchase_date date, first_purchase_date date, orders long, order_revenue double")
+    rows = {(r["customer_unique_id"], r["label"]): round(r["weight"], 6) for r in models.next_purchase_examples(days).where("label IS NOT NULL").collect()}
+    assert rows == {("p", 0.0): round(2 / 3, 6), ("p", 10.0): round(1 / 3, 6)}
+
+
 def test_models_score_after_observed_table_writes(spark):
     # Table writes observe row counts; fitted models must still serialize afterwards.
     small = os.path.join(data_root(), "sf0.001")

@@ -7,7 +7,11 @@ import random
 import pytest
 
 from ordermart.plans.warehouse import Warehouse
+from ordermart.schemas import RAW_ORDERS
 from ordermart.streaming import epochs
+from ordermart.streaming.arrivals import received_orders, start_received_orders
+from ordermart.streaming.cohorts import retention_rates, start_cohort_retention
+from ordermart.streaming.persons import person_counts, start_person_order_counts
 from ordermart.streaming.sessions import event_sessions, start_event_sessions
 from ordermart.streaming.unpaid import start_unpaid_order_alerts, unpaid_orders
 
@@ -72,6 +76,44 @@ def test_sessions(spark, tmp_path, seed):
     assert sorted(tuple(r) for r in event_sessions(wh).collect()) == sorted(map(tuple, sessions))
 
 
+def test_received_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(epochs, "MERGED", 2)
+    day = START.date()
+    rows = [(f"o{i % 70}", day + dt.timedelta(days=i // 10)) for i in range(100)]  # o0 to o29 come again after 7 days
+    rows += [("o1", day + dt.timedelta(days=30)), ("x", day + dt.timedelta(days=30))] * 2  # long after: counts as new
+    wh = run_parts(spark, tmp_path, [rows[:25], rows[25:60], rows[60:100], rows[100:]], "order_id string, received_date date", start_received_orders, {1, 2})
+    expected = {day + dt.timedelta(days=n): 10 for n in range(7)} | {day + dt.timedelta(days=30): 2}
+    assert {r["received_date"]: r["orders"] for r in received_orders(wh).collect()} == expected
+
+
+def test_person_counts_and_retention(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(epochs, "MERGED", 2)
+    draw = random.Random(3)
+    accounts = spark.createDataFrame([(f"a{i}", f"p{i // 2}" if i else None, "x", "y") for i in range(20)],
+                                     "customer_id string, customer_unique_id string, customer_city string, customer_state string")
+    times = [START + dt.timedelta(days=draw.randrange(300)) for _ in range(120)]
+    rows = [(f"o{i}", f"a{draw.randrange(21)}", draw.choice(["delivered"] * 3 + ["shipped"]), str(t) if i % 20 else None) for i, t in enumerate(times)]
+    orders = [tuple([*r, None, None, None, None]) for r in rows]
+    parts, schema = [orders[:50], orders[50:55], orders[55:]], RAW_ORDERS.schema
+    bought = {}
+    for _, account, status, at in rows:
+        if status == "delivered" and account != "a20":
+            bought.setdefault(f"p{int(account[1:]) // 2}" if account != "a0" else None, []).append(at)
+
+    wh = run_parts(spark, tmp_path / "persons", parts, schema, lambda *a: start_person_order_counts(a[0], accounts, *a[1:]), {1, 2})
+    got = {r[0]: (r[1], r[2] and str(r[2])) for r in person_counts(wh).collect()}
+    assert got == {p: (len(at), max(filter(None, at), default=None)) for p, at in bought.items()}
+
+    active = {}
+    for person, at in bought.items():
+        months = {int(t[:4]) * 12 + int(t[5:7]) for t in at if t and person}
+        for month in months:
+            active[min(months), month - min(months)] = active.get((min(months), month - min(months)), 0) + 1
+    wh = run_parts(spark, tmp_path / "cohorts", parts, schema, lambda *a: start_cohort_retention(a[0], accounts, *a[1:]), {1, 2})
+    got = {(r[0].year * 12 + r[0].month, r[1]): tuple(r)[2:] for r in retention_rates(wh).collect()}
+    assert got == {(c, m): (n, active[c, 0], n / active[c, 0]) for (c, m), n in active.items()}
+
+
 def test_a_new_checkpoint_needs_a_new_warehouse(spark, tmp_path):
     state = epochs.EpochState(Warehouse(spark, str(tmp_path)), "some_stream")
     state.publish(3, {"a": "x"})
