@@ -4,10 +4,10 @@ Latent states emit words and the end of a text. The expected counts of Baum-Welc
 summed over all partitions in each round. A text's probability is exact: a scaled forward
 recursion sums over all state sequences.
 
-Only frequent words have a probability in each state. A word is frequent if it makes up at least
-1 / FREQUENT of all tokens, so there are at most FREQUENT of them and the model has a fixed size.
-All other words share one symbol in the recursion; given that symbol, a word's probability
-follows its count in the corpus. Those counts are joined, not broadcast.
+Every word has a probability in each state. Those of frequent words are broadcast: a word is
+frequent if it makes up at least 1 / FREQUENT of all tokens, so there are at most FREQUENT of them.
+While the states are trained, all other words share one symbol. The last training pass also counts
+in which states each of them occurs; these counts form a table that is joined to the texts.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ STATES, ROUNDS = 8, 3
 COUNTED = 1 << 18
 #: Tokens whose forward probabilities a task holds at once; a longer text is held alone.
 HELD = 1 << 19
-#: Training cuts longer texts into stretches of so many tokens, which run side by side.
+#: Training cuts longer texts into stretches of so many tokens, which run side by side. What lies
+#: before and behind each stretch is worked out first, so the cuts change no count.
 STRETCH = 512
+#: Tokens by whose weight a state's word shares are drawn to those of the corpus.
+DRAWN = 200.0
 END = b""  # no word is empty
 
 
@@ -65,11 +68,15 @@ class Model:
         self.start, self.moves, self.emits = start, moves, emits
 
     @classmethod
-    def fitted(cls, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, base: np.ndarray, weight: float = 200.0) -> Model:
-        """From expected counts; emissions are drawn to the corpus's word shares by ``weight`` tokens."""
+    def fitted(cls, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, base: np.ndarray) -> Model:
+        """From expected counts; emissions are drawn to the corpus's word shares by DRAWN tokens."""
         moves = moves + 0.1
         return cls((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True),
-                   (emitted + weight * base[:, None]) / (emitted.sum(axis=0) + weight))
+                   (emitted + DRAWN * base[:, None]) / (emitted.sum(axis=0) + DRAWN))
+
+    def with_words(self, emits: np.ndarray) -> Model:
+        """The model with a symbol for each row of ``emits`` in place of the last one."""
+        return Model(self.start, self.moves, np.concatenate([self.emits[:-1], emits]))
 
 
 def groups(sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -81,9 +88,10 @@ def groups(sizes: np.ndarray) -> Iterator[np.ndarray]:
         at += most
 
 
-def forward(model: Model, texts: list[np.ndarray], keep: bool = False):
-    """The log10 probability of each text (by falling length), and with ``keep`` the scaled forward
-    probabilities, their scales, the symbols by step and how many texts reach each step."""
+def forward(model: Model, texts: list[np.ndarray], before: np.ndarray | None = None, keep: bool = False):
+    """The log10 probability of each text (by falling length) and its state probabilities at the end;
+    with ``keep`` also the scaled forward probabilities, their scales, the symbols by step and how
+    many texts reach each step. ``before`` has each text's own start probabilities."""
     sizes = np.array([len(t) for t in texts])
     steps = int(sizes[0])
     inside = np.arange(steps)[:, None] < sizes
@@ -93,28 +101,69 @@ def forward(model: Model, texts: list[np.ndarray], keep: bool = False):
     logs = np.zeros(len(texts))
     kept = np.zeros((steps if keep else 1, len(texts), len(model.start)))
     scales = np.ones((steps, len(texts)))
-    state, ones = np.broadcast_to(model.start, (len(texts), len(model.start))), np.ones(len(model.start))
+    state = np.broadcast_to(model.start, (len(texts), len(model.start))) if before is None else before
+    last, ones = np.zeros((len(texts), len(model.start))), np.ones(len(model.start))
     for t in range(steps):
         n = active[t]
+        last[n:len(state)] = state[n:]
         state = (state[:n] @ model.moves if t else state) * model.emits[symbols[t, :n]]
         scale = state @ ones
         state /= scale[:, None]
         scales[t, :n] = scale
         if keep:
             kept[t, :n] = state
+    last[:len(state)] = state
     for first in range(0, steps, 1 << 12):
         logs += np.log10(scales[first:first + (1 << 12)]).sum(axis=0)
-    return (logs, kept, scales, symbols, active) if keep else logs
+    return (logs, last, kept, scales, symbols, active) if keep else (logs, last)
+
+
+def passages(model: Model, parts: list[np.ndarray]) -> np.ndarray:
+    """For each stretch a matrix, up to a factor: the joint probability of its words and its last
+    state (columns), given its first state (rows)."""
+    k = len(model.start)
+    logs, ends = np.zeros((len(parts), k)), np.zeros((len(parts), k, k))
+    for group in groups(np.array([len(p) * k for p in parts])):
+        found, last = forward(model, [parts[i] for i in group for _ in range(k)], np.tile(np.eye(k), (len(group), 1)))
+        logs[group], ends[group] = found.reshape(-1, k), last.reshape(-1, k, k)
+    return 10 ** (logs - logs.max(axis=1, keepdims=True))[:, :, None] * ends
 
 
 def expected_counts(model: Model, texts: list[np.ndarray], start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> None:
-    """Add a group's expected state and word counts (one Baum-Welch step) to the three arrays."""
-    _, kept, scales, symbols, active = forward(model, texts, keep=True)
+    """Add the texts' expected state and word counts (one Baum-Welch step) to the three arrays."""
+    parts = [t[at:at + STRETCH] for t in texts for at in range(0, len(t), STRETCH)]
+    spans = np.cumsum([0, *(-(-len(t) // STRETCH) for t in texts)])
+    before, behind = np.tile(model.start, (len(parts), 1)), np.ones((len(parts), len(model.start)))
+    opens = np.zeros(len(parts), bool)
+    opens[spans[:-1]] = True
+    cut = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+    through = dict(zip(cut.tolist(), passages(model, [parts[i] for i in cut])))
+    for first, end in zip(spans[:-1].tolist(), spans[1:].tolist()):
+        ends = {}
+        for i in range(first, end - 1):
+            ends[i] = before[i] @ through[i]
+            ends[i] /= ends[i].sum()
+            before[i + 1] = ends[i] @ model.moves
+        for i in range(end - 2, first - 1, -1):
+            ahead = model.moves * (through[i + 1] @ behind[i + 1])
+            crossed = ends[i][:, None] * ahead
+            moves += crossed / crossed.sum()
+            behind[i] = ahead.sum(axis=1) / ahead.sum()
+    for group in groups(np.array([len(p) for p in parts])):
+        add_counts(model, [parts[i] for i in group], before[group], behind[group], opens[group], start, moves, emitted)
+
+
+def add_counts(model: Model, parts: list[np.ndarray], before: np.ndarray, behind: np.ndarray, opens: np.ndarray,
+               start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> None:
+    """The counts within a group of stretches, given the state probabilities before each, the
+    weights of what lies behind it by last state, and whether it opens a text."""
+    _, last, kept, scales, symbols, active = forward(model, parts, before, keep=True)
+    behind = behind / (last * behind).sum(axis=1, keepdims=True)
     after = np.ones((0, len(model.start)))
     pairs = np.zeros_like(model.moves)
     for t in range(len(active) - 1, -1, -1):
         n, more = active[t], len(after)
-        ahead = np.ones((n, len(model.start)))
+        ahead = behind[:n].copy()
         if more:
             weighted = model.emits[symbols[t + 1, :more]] * after
             weighted /= scales[t + 1, :more, None]
@@ -123,7 +172,7 @@ def expected_counts(model: Model, texts: list[np.ndarray], start: np.ndarray, mo
         kept[t, :n] *= ahead
         after = ahead
     moves += pairs * model.moves
-    start += kept[0].sum(axis=0)
+    start += kept[0, opens].sum(axis=0)
     inside = np.arange(symbols.shape[1]) < active[:, None]
     used, shares = symbols[inside], kept[inside].T.copy()
     for k in range(len(model.start)):
@@ -143,6 +192,19 @@ def first_counts(texts: list[np.ndarray], base: np.ndarray, emitted: np.ndarray)
     emitted += np.bincount(used * emitted.shape[1] + state, minlength=emitted.size).reshape(emitted.shape)
 
 
+def numbered(ids: list[np.ndarray], words: pa.ListArray, other: int, symbols: np.ndarray) -> list[np.ndarray]:
+    """``ids`` whose values from ``other`` on, which number the text's own list in ``words``, number
+    the ``symbols`` of all lists instead."""
+    out, at = [], 0
+    for text, size in zip(ids, words.value_lengths().to_pylist()):
+        own = text >= other
+        changed = text.copy()
+        changed[own] = other + symbols[at:at + size][text[own] - other]
+        out.append(changed)
+        at += size
+    return out
+
+
 def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Train on the documents of ``docs`` (doc_id, text) outside the test fold and score all.
 
@@ -173,8 +235,9 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 found = text.lower().split()
                 found.append(END)
                 ids = np.fromiter((known.get(w, other) for w in found), "<i4", len(found))
-                rare = Counter(found[i] for i in np.flatnonzero(ids == other).tolist())
-                rows.append((held_out(doc_id), len(found), ids.tobytes(), list(rare), list(rare.values())))
+                places, rare = np.flatnonzero(ids == other), {}
+                ids[places] += np.fromiter((rare.setdefault(found[i], len(rare)) for i in places.tolist()), "<i4", len(places))
+                rows.append((held_out(doc_id), len(found), ids.tobytes(), list(rare), np.bincount(ids[places] - other).tolist()))
             tested, sizes, ids, rare, times = zip(*rows) if rows else ((),) * 5
             offsets = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -186,67 +249,89 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     encoded = stored(texts.mapInArrow(symbols, f"doc_id {doc_type}, held_out boolean, n_tokens long, ids binary, rare array<binary>, times array<long>")
                      .withColumn("row", F.monotonically_increasing_id()))
-    training = encoded.where("NOT held_out").select("ids")
+    training = encoded.where("NOT held_out").select("ids", "rare")
 
-    def gathered(model: Model | None) -> Model:
-        """The model after one pass over all training texts."""
+    def gathered(model: Model | None, last: bool = False) -> tuple[Model, DataFrame, np.ndarray]:
+        """The model after one pass over all training texts, in the ``last`` one with the state
+        counts of each other word, and those of all other words together."""
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((other + 1, STATES))
             for batch in batches:
                 ids = [np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()]
-                if shared.value is None:
-                    first_counts(ids, shares.value, emitted)
+                if not last:
+                    ids = [np.minimum(i, other) for i in ids]
+                    if shared.value is None:
+                        first_counts(ids, shares.value, emitted)
+                    else:
+                        expected_counts(shared.value, ids, start, moves, emitted)
                     continue
-                ids = [i[at:at + STRETCH] for i in ids for at in range(0, len(i), STRETCH)]
-                for group in groups(np.array([len(i) for i in ids])):
-                    expected_counts(shared.value, [ids[i] for i in group], start, moves, emitted)
+                rare = batch.column("rare").flatten().dictionary_encode()
+                word = np.asarray(rare.indices, dtype=np.int64)
+                ids = numbered(ids, batch.column("rare"), other, word)
+                size = len(rare.dictionary)
+                counts = np.zeros((other + size, STATES))
+                expected_counts(shared.value.with_words(np.repeat(shared.value.emits[other:], size, axis=0)), ids, start, moves, counts)
+                emitted[:other] += counts[:other]
+                emitted[other] += counts[other:].sum(axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, other, np.int32)), rare.dictionary, *map(pa.array, counts[other:].T.copy())],
+                                                 names=["symbol", "word", *columns])
             seen = np.flatnonzero(emitted.any(axis=1))
             # Symbols below zero hold the start counts and the transitions from each state.
             symbol = np.concatenate([seen, [-1], -2 - np.arange(STATES)])
             values = np.concatenate([emitted[seen], start[None], moves])
-            yield pa.RecordBatch.from_arrays([pa.array(symbol, pa.int32()), *map(pa.array, values.T.copy())], names=["symbol", *columns])
+            yield pa.RecordBatch.from_arrays([pa.array(symbol, pa.int32()), pa.nulls(len(symbol), pa.binary()), *map(pa.array, values.T.copy())],
+                                             names=["symbol", "word", *columns])
 
         columns = [f"s{k}" for k in range(STATES)]
-        sums = training.mapInArrow(expect, "symbol int, " + ", ".join(f"{c} double" for c in columns)).groupBy("symbol").agg(
-            *[F.sum(c).alias(c) for c in columns]).toPandas()  # FREQUENT rows at most, and STATES + 2
+        found = training.mapInArrow(expect, "symbol int, word binary, " + ", ".join(f"{c} double" for c in columns)).groupBy("symbol", "word").agg(
+            *[F.sum(c).alias(c) for c in columns])
+        found = stored(found) if last else found
+        sums = found.where("word IS NULL").toPandas()  # FREQUENT rows at most, and STATES + 2
         table = np.zeros((other + 1 + 1 + STATES, STATES))
         table[sums["symbol"].to_numpy()] = sums[columns].to_numpy()
         emitted, start, moves = table[:other + 1], table[-1], table[-2:-2 - STATES:-1]
         if model is None:  # texts tend to stay in a state
             start, moves = emitted.sum(axis=0), np.diag(emitted.sum(axis=0)) * 0.9 + emitted.sum() * 0.1 / STATES ** 2
-        return Model.fitted(start, moves, emitted, base)
+        return Model.fitted(start, moves, emitted, base), found.where("word IS NOT NULL"), emitted[other]
 
-    model = None
-    for _ in range(rounds + 1):
-        model = gathered(model)
+    model, by_state, in_state = gathered(None)
+    for at in range(rounds):
+        model, by_state, in_state = gathered(model, last=at == rounds - 1)
     final = spark.sparkContext.broadcast(model)
 
+    def given(k: int) -> Column:
+        """The share of a word among all other words in state k."""
+        share = (F.coalesce(F.col("n"), F.lit(0)) + 0.5) / F.lit(rare_spread)
+        return ((F.coalesce(F.col(f"s{k}"), F.lit(0.0)) + DRAWN * share) / F.lit(float(in_state[k]) + DRAWN)).cast("float")
+
+    uses = encoded.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("at", "one")).select(
+        "row", "at", F.col("one.rare").alias("word"), F.col("one.times").alias("times"))
+    known = vocabulary.where(F.col("n") * FREQUENT < total).join(by_state, "word", "left")
+    rare = uses.join(known, "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
+        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(spread))).alias("base"),
+        F.sort_array(F.collect_list(F.struct("at", F.array(*map(given, range(STATES))).alias("given")))).alias("words"))
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(shares.value)
-        logs[other] = 0  # other words get their share by the join
+        logs, model = np.log10(shares.value), final.value
         for batch in batches:
             ids = [np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()]
-            scores = np.zeros(len(ids))
+            words = batch.column("given")
+            emits = np.asarray(words.flatten().flatten(), dtype=float).reshape(-1, STATES) * model.emits[other]
+            ids = numbered(ids, words, other, np.arange(len(emits)))
+            extended, scores = model.with_words(emits), np.zeros(len(ids))
             for group in groups(np.array([len(i) for i in ids])):
-                scores[group] = forward(final.value, [ids[i] for i in group])
+                scores[group] = forward(extended, [ids[i] for i in group])[0]
+            frequent = [i[i < other] for i in ids]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("row", "doc_id", "held_out", "n_tokens")], pa.array([int((i != other).sum()) for i in ids], pa.int64()),
-                 pa.array([float(logs[i].sum()) for i in ids], pa.float64()), pa.array(scores)],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "ids").mapInArrow(
-        score, f"row long, doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    uses = encoded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("one")).select("row", F.col("one.rare").alias("word"), F.col("one.times").alias("times"))
-
-    def share(of: float) -> Column:
-        return F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(of)))
-
-    rare = uses.join(vocabulary.where(F.col("n") * FREQUENT < total), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        share(spread).alias("base"), share(rare_spread).alias("given"))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("given", F.lit(0.0))).alias("score"))
+                [*[batch.column(c) for c in columns[:3]], pa.array(np.array([len(i) for i in frequent]) + batch.column("known").to_numpy()),
+                 pa.array(np.array([logs[i].sum() for i in frequent]) + batch.column("base").to_numpy()), pa.array(scores)], names=columns)
+
+    return encoded.select("row", *columns[:3], "ids").join(rare, "row", "left").select(
+        *columns[:3], "ids", F.coalesce("known", F.lit(0)).alias("known"), F.coalesce("base", F.lit(0.0)).alias("base"),
+        F.coalesce(F.col("words.given"), F.array().cast("array<array<float>>")).alias("given")).mapInArrow(
+        score, f"doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
+        *columns[:3], "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,6 +1,9 @@
 """The operators on small tables with nulls, empty and long texts, repeated rows and clashing columns."""
 
+import math
 import os
+import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -78,6 +81,29 @@ def test_scores(docs, empty):
     assert {r["n_tokens"] for r in rows if r["doc_id"] in (3, 4, 5)} == {1}
 
 
+def test_rare_words_have_state_probabilities(spark, monkeypatch):
+    """Rare words follow the topic of the frequent ones, and the model knows it from its joined counts."""
+    pick = random.Random(4)
+    rows = [(i, " ".join(pick.choices([f"{'ab'[i % 2]}{n}" for n in range(3)], k=15) + pick.choices([f"{'xy'[i % 2]}{n}" for n in range(40)], k=15)))
+            for i in range(400)]
+    docs = spark.createDataFrame([*rows, (400, "never seen")], "doc_id long, text string").repartition(3)
+    whole = {r["doc_id"]: r for r in hidden_markov.score_texts(docs).collect()}
+    monkeypatch.setattr(hidden_markov, "FREQUENT", 25)  # leaves x0 to y39 out
+    joined = {r["doc_id"]: r for r in hidden_markov.score_texts(docs).collect()}
+    counts = Counter(w for i, t in rows if crc32(str(i).encode()) % 5 != 1 for w in [*t.split(), ""])
+    if crc32(b"400") % 5 != 1:
+        counts.update(["never", "seen", ""])
+    total = sum(counts.values())
+    for i, text in rows:
+        words = [*text.split(), ""]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
+        for found in (whole[i], joined[i]):
+            assert found["base_score"] == pytest.approx(base) and found["n_known"] == sum(w in counts for w in words)
+    tested = [i for i in whole if whole[i]["held_out"] and i < 400]
+    base, first, second = (sum(r[i][c] for i in tested) for r, c in ((whole, "base_score"), (whole, "score"), (joined, "score")))
+    assert first > base * 0.9 and second - base > 0.8 * (first - base)
+
+
 def test_near_copies(docs, empty):
     assert simhash.near_copies(empty).count() == 0 and simhash.without_near_copies(empty).count() == 0
     found = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash.near_copies(docs).collect()}

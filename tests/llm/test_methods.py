@@ -59,7 +59,9 @@ def test_packing_places_every_token_once_in_the_target_mixture():
     assert (np.abs(shares[:, :-1] - np.array([[600], [300], [100]])) <= 150).all()
 
 
-def test_hidden_markov_counts_and_likelihood():
+@pytest.mark.parametrize("stretch", [512, 1, 2])
+def test_hidden_markov_counts_and_likelihood(monkeypatch, stretch):
+    monkeypatch.setattr(hidden_markov, "STRETCH", stretch)  # cuts between stretches must change nothing
     moves, start, emits = rng.random((2, 2)) + 0.1, np.array([0.3, 0.7]), rng.random((3, 2)) + 0.1
     model = hidden_markov.Model(start, moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
     texts = [rng.integers(0, 3, n).astype("i4") for n in (6, 4, 4, 1)]
@@ -75,7 +77,7 @@ def test_hidden_markov_counts_and_likelihood():
             for a, b in zip(path, path[1:]):
                 want[1][a, b] += share
             np.add.at(want[2], (text, list(path)), share)
-    assert np.allclose(hidden_markov.forward(model, texts), logs)
+    assert np.allclose(hidden_markov.forward(model, texts)[0], logs)
     assert all(np.allclose(a, b) for a, b in zip(got, want))
 
 
