@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 from zlib import crc32
 
@@ -35,6 +36,8 @@ HELD = 1 << 19
 STRETCH = 512
 #: Tokens by whose weight a state's word shares are drawn to those of the corpus.
 DRAWN = 200.0
+#: The states in which a rare word lies are drawn to those of all rare words by so many tokens.
+DRAWN_STATES = 2.0
 END = b""  # no word is empty
 
 
@@ -275,7 +278,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 expected_counts(shared.value.with_words(np.repeat(shared.value.emits[other:], size, axis=0)), ids, start, moves, counts)
                 emitted[:other] += counts[:other]
                 emitted[other] += counts[other:].sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, other, np.int32)), rare.dictionary, *map(pa.array, counts[other:].T.copy())],
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, other, np.int32)), rare.dictionary, *map(pa.array, np.rint(counts[other:].T * 64) / 64)],
                                                  names=["symbol", "word", *columns])
             seen = np.flatnonzero(emitted.any(axis=1))
             # Symbols below zero hold the start counts and the transitions from each state.
@@ -301,37 +304,50 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         model, by_state, in_state = gathered(model, last=at == rounds - 1)
     final = spark.sparkContext.broadcast(model)
 
-    def given(k: int) -> Column:
-        """The share of a word among all other words in state k."""
-        share = (F.coalesce(F.col("n"), F.lit(0)) + 0.5) / F.lit(rare_spread)
-        return ((F.coalesce(F.col(f"s{k}"), F.lit(0.0)) + DRAWN * share) / F.lit(float(in_state[k]) + DRAWN)).cast("float")
+    # A rare word's share of each state's tokens is its share of the corpus, times the word's state
+    # shares, over their mean. The state shares are kept in a byte each, all in one long.
+    mean = (in_state + 1) / (in_state + 1).sum()
+    places = range(STATES)
 
+    def packed(shares_: list[Column]) -> Column:
+        return reduce(Column.bitwiseOR, [F.shiftleft(F.greatest(F.rint(p * 255), F.lit(1)).cast("long"), 8 * k) for k, p in enumerate(shares_)])
+
+    def one_byte(column: str, k: int) -> Column:
+        return F.shiftrightunsigned(column, 8 * k).bitwiseAND(F.lit(255))
+
+    known = stored(vocabulary.where(F.col("n") * FREQUENT < total).join(by_state, "word", "left").select("word", "n", packed(
+        [(F.coalesce(f"s{k}", F.lit(0.0)) + DRAWN_STATES * float(mean[k])) / (F.col("n") + DRAWN_STATES) for k in places]).alias("states")))
+    unseen = packed([F.lit(float(p)) for p in mean])
+    sums = known.agg(*[F.coalesce(F.sum((F.col("n") + 0.5) * one_byte("states", k)), F.lit(0.0)) for k in places]).first()
+    level = (np.array(sums) + 0.5 * np.maximum(np.rint(mean * 255), 1)) / rare_spread
     uses = encoded.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("at", "one")).select(
         "row", "at", F.col("one.rare").alias("word"), F.col("one.times").alias("times"))
-    known = vocabulary.where(F.col("n") * FREQUENT < total).join(by_state, "word", "left")
+    smoothed = F.coalesce("n", F.lit(0)) + 0.5
     rare = uses.join(known, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(spread))).alias("base"),
-        F.sort_array(F.collect_list(F.struct("at", F.array(*map(given, range(STATES))).alias("given")))).alias("words"))
+        F.sum(F.col("times") * F.log10(smoothed)).alias("logs"), F.sum("times").alias("times"),
+        F.sort_array(F.collect_list(F.struct("at", F.coalesce("states", unseen).alias("states")))).alias("words"))
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, model = np.log10(shares.value), final.value
         for batch in batches:
             ids = [np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()]
-            words = batch.column("given")
-            emits = np.asarray(words.flatten().flatten(), dtype=float).reshape(-1, STATES) * model.emits[other]
+            words, rare_logs, times = (batch.column(c) for c in ("states", "logs", "times"))
+            emits = np.asarray(words.flatten(), dtype="<i8").view("u1").reshape(-1, STATES) / level * model.emits[other]
             ids = numbered(ids, words, other, np.arange(len(emits)))
             extended, scores = model.with_words(emits), np.zeros(len(ids))
             for group in groups(np.array([len(i) for i in ids])):
                 scores[group] = forward(extended, [ids[i] for i in group])[0]
             frequent = [i[i < other] for i in ids]
+            base_scores = np.array([logs[i].sum() for i in frequent]) + rare_logs.to_numpy() - times.to_numpy() * np.log10(spread)
+            scores += rare_logs.to_numpy() - times.to_numpy() * np.log10(rare_spread)
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in columns[:3]], pa.array(np.array([len(i) for i in frequent]) + batch.column("known").to_numpy()),
-                 pa.array(np.array([logs[i].sum() for i in frequent]) + batch.column("base").to_numpy()), pa.array(scores)], names=columns)
+                 pa.array(base_scores), pa.array(scores)], names=columns)
 
     return encoded.select("row", *columns[:3], "ids").join(rare, "row", "left").select(
-        *columns[:3], "ids", F.coalesce("known", F.lit(0)).alias("known"), F.coalesce("base", F.lit(0.0)).alias("base"),
-        F.coalesce(F.col("words.given"), F.array().cast("array<array<float>>")).alias("given")).mapInArrow(
+        *columns[:3], "ids", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("known", "logs", "times")],
+        F.coalesce(F.col("words.states"), F.array().cast("array<long>")).alias("states")).mapInArrow(
         score, f"doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
         *columns[:3], "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
