@@ -323,7 +323,8 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     uses = encoded.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("at", "one")).select(
         "row", "at", F.col("one.rare").alias("word"), F.col("one.times").alias("times"))
     smoothed = F.coalesce("n", F.lit(0)) + 0.5
-    rare = uses.join(known, "word", "left").groupBy("row").agg(
+    # Nearly every word of a text comes from another task, so plain rows are moved, not partial lists.
+    rare = uses.join(known, "word", "left").select("row", "at", "times", "n", "states").repartition("row").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(smoothed)).alias("logs"), F.sum("times").alias("times"),
         F.sort_array(F.collect_list(F.struct("at", F.coalesce("states", unseen).alias("states")))).alias("words"))
