@@ -1,92 +1,132 @@
 """Incremental upkeep of the daily revenue mart from batches of new orders and payments.
 
-Each batch is staged and written to a new folder. Applying a batch id again puts a new folder in
-place of the old one, so its rows never count twice (nothing is deleted), and rows that a
-corrected batch no longer holds stop counting. An order that appears in several batches counts
-once, in its latest batch.
-
-Only the orders named by a batch, or by the version that it replaces, can change revenue. What
-they add to each date is computed without and with the batch, and the difference goes to the
-stored totals by date. Stored rows are thus filtered by a join with the batch's order ids, never
-ranked or summed as a whole, and the result equals a full rebuild. Rows, totals and mart are
-published in one commit, so a batch that was interrupted can simply be applied again.
+An order that appears in several batches counts once, in its latest batch. Applying a batch id again
+replaces its rows: the store takes back what the batch held before and adds what it holds now, so
+nothing counts twice and rows that a corrected batch no longer holds stop counting.
+
+Only the orders named by a batch, or by the version that it replaces, can change revenue. Stored rows
+lie in buckets by order id, and only the buckets of these orders are read. What the orders add to each
+date is computed without and with the batch, and the difference goes to the stored totals by date, so
+the result equals a full rebuild. Rows, totals and mart are published in one commit: a batch that was
+interrupted can simply be applied again.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import to_date
 from ..functions.tokens import normalize_nulls
-from ..schemas import MART_DAILY_REVENUE, STAGING_ORDERS, STAGING_PAYMENTS
+from ..schemas import MART_DAILY_REVENUE
 from . import marts, staging
+from .row_log import RowLog, bucket_of
 from .warehouse import Warehouse
 
-REVENUE = "decimal(38,2)"
+REVENUE = T.DecimalType(38, 2)
+
+
+def columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+TEXT, LONG, INT = T.StringType(), T.LongType(), T.IntegerType()
 #: By date: revenue, paid orders, and those among them with an amount.
-TOTALS, TOTALS_SCHEMA = "totals", f"order_date date, revenue {REVENUE}, orders long, valued long"
+TOTALS, TOTALS_SCHEMA = "totals", columns(order_date=T.DateType(), revenue=REVENUE, orders=LONG, valued=LONG)
+#: What each batch added to (or, below zero, took back from) the rows of an order.
+ORDERS = columns(order_id=TEXT, order_status=TEXT, order_purchase_timestamp=T.TimestampNTZType(), batch_id=TEXT, copies=LONG, bucket=INT)
+PAYMENTS = columns(order_id=TEXT, batch_id=TEXT, paid=T.DecimalType(28, 2), valued=LONG, copies=LONG, bucket=INT)
+#: The buckets in which each batch has rows.
+APPLIED = columns(batch_id=TEXT, buckets=T.ArrayType(INT))
+SCHEMAS = {"orders": ORDERS, "payments": PAYMENTS}
+MEASURES = ("paid", "valued", "copies")
+
+
+def net(rows: DataFrame) -> DataFrame:
+    """``rows`` with additions and withdrawals of the same row summed up, and without what is gone."""
+    measures = [c for c in rows.columns if c in MEASURES]
+    summed = rows.groupBy(*[c for c in rows.columns if c not in measures]).agg(
+        *[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in measures])
+    return summed.where(" OR ".join(f"{c} != 0" for c in measures)).select(*rows.columns)
 
 
 class RevenueStore:
-    """Stored batches of staged orders and payments, and the daily revenue mart built from them."""
+    """Stored batches of orders and payments, and the daily revenue mart built from them."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
-        """``prefix`` names the catalog schemas; by default it follows from ``root``."""
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None, buckets: int = 32):
+        """``prefix`` names the catalog schemas; by default it follows from ``root``. ``buckets`` counts
+        for a new store only: choose more, the smaller a batch is next to the history."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.warehouse = Warehouse(spark, f"{self.root}/tables", prefix)
-
-    def _rows(self, kind: str, folders: dict[str, str]) -> DataFrame:
-        """The staged rows of one kind (orders or payments) in some of the batch folders."""
-        spec = STAGING_ORDERS if kind == "orders" else STAGING_PAYMENTS
-        schema = T.StructType(spec.schema.fields + [T.StructField("batch_id", T.StringType())])
-        paths = [path for name, path in sorted(folders.items()) if name.startswith(f"{kind}-")]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        self.log = RowLog(self.warehouse, "batches")
+        self.buckets = buckets
 
     def mart(self) -> DataFrame:
         return self.warehouse.table(MART_DAILY_REVENUE)
 
-    def _totals(self, folders: dict[str, str], touched: DataFrame, sign: int) -> DataFrame:
-        """What the ``touched`` orders add to each date by the rows in ``folders``, times ``sign``."""
-        orders, payments = (self._rows(kind, folders).join(touched, "order_id", "left_semi") for kind in ("orders", "payments"))
-        latest = Window.partitionBy("order_id").orderBy(F.col("batch_id").desc())
-        orders = orders.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-        paid = marts.matched_order_revenue(orders, payments)
-        return paid.select(to_date("order_purchase_timestamp").alias("order_date"),
-                           (F.col("order_revenue") * sign).cast(REVENUE).alias("revenue"),
-                           F.lit(sign).cast("long").alias("orders"),
-                           F.when(F.col("order_revenue").isNotNull(), sign).otherwise(0).cast("long").alias("valued"))
+    def _staged(self, batch_id: str, buckets: int, raw_orders: DataFrame, raw_payments: DataFrame) -> dict[str, DataFrame]:
+        """The rows of a batch, as they are stored."""
+        tag, bucket, one = F.lit(batch_id).alias("batch_id"), bucket_of("order_id", buckets), F.lit(1).cast("long").alias("copies")
+        orders = staging.stage_orders(normalize_nulls(raw_orders), dedupe=False)
+        payments = staging.stage_payments(normalize_nulls(raw_payments)).where("order_id IS NOT NULL")
+        amount = F.col("payment_value")
+        return {"orders": orders.select("order_id", "order_status", "order_purchase_timestamp", tag, one, bucket),
+                "payments": payments.select("order_id", tag, F.coalesce(amount, F.lit(0)).cast("decimal(28,2)").alias("paid"),
+                                            amount.isNotNull().cast("long").alias("valued"), one, bucket)}
+
+    def _stored(self, kind: str, entries: dict[str, str], buckets: list[int]) -> DataFrame:
+        return self.log.rows(kind, SCHEMAS[kind], entries).where(F.col("bucket").isin(buckets))
+
+    def _withdrawn(self, kind: str, batch_id: str, held: dict[str, str], buckets: list[int]) -> DataFrame:
+        """What takes back all stored rows of a batch."""
+        rows = self._stored(kind, held, buckets).where(F.col("batch_id") == batch_id)
+        return rows.select(*[(-F.col(c)).cast(rows.schema[c].dataType).alias(c) if c in MEASURES else c for c in rows.columns])
+
+    def _totals(self, entries: dict[str, str], buckets: list[int], touched: DataFrame, sign: int) -> DataFrame:
+        """What the ``touched`` orders add to each date by the rows that ``entries`` name, times ``sign``."""
+        orders, payments = (self._stored(kind, entries, buckets).join(touched, "order_id", "left_semi") for kind in SCHEMAS)
+        latest = net(orders).groupBy("order_id").agg(F.max(F.struct("batch_id", "order_purchase_timestamp", "order_status")).alias("last"))
+        paid = payments.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in MEASURES]).where("copies > 0")
+        return marts.delivered(latest.select("order_id", "last.*")).join(paid, "order_id").select(
+            to_date("order_purchase_timestamp").alias("order_date"), (F.col("paid") * sign).cast(REVENUE).alias("revenue"),
+            F.lit(sign).cast("long").alias("orders"), F.when(F.col("valued") > 0, sign).otherwise(0).cast("long").alias("valued"))
 
     def apply_batch(self, batch_id: str, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
         """Store one batch of raw rows (tokens are turned into NULL) and merge what it changes
         into the mart. Re-applying the same batch leaves the mart unchanged."""
-        tag = F.lit(batch_id).alias("batch_id")
-        orders = staging.stage_orders(normalize_nulls(raw_orders), dedupe=False).select("*", tag)
-        payments = staging.stage_payments(normalize_nulls(raw_payments)).select("*", tag)
-        held, new = self.warehouse.current("batches"), {}
-        for df, kind in ((orders, "orders"), (payments, "payments")):
-            new[f"{kind}-{batch_id}"] = folder = self.warehouse.new_folder("batches", f"{kind}-{batch_id}")
-            df.write.mode("errorifexists").parquet(folder)
-
-        replaced = {name: held[name] for name in new if name in held}
-        touched = reduce(DataFrame.union, [self._rows(kind, folders).select("order_id")
-                                           for kind in ("orders", "payments") for folders in (new, replaced)]).distinct()
-        parts = [self._totals({**held, **new}, touched, 1), self._totals(held, touched, -1)]
-        if TOTALS in held:
-            parts.append(self.spark.read.schema(TOTALS_SCHEMA).parquet(held[TOTALS]))
+        held = self.warehouse.current("batches")
+        number, buckets = int(held.get("_applied", -1)) + 1, int(held.get("_buckets", self.buckets))
+        lists = self.log.rows("applied", APPLIED, held).where(F.col("batch_id") == batch_id)
+        before = [row[0] for row in lists.select(F.explode("buckets")).distinct().collect()]  # as many as buckets at most
+
+        entries, changes = dict(held), []
+        for kind, rows in self._staged(batch_id, buckets, raw_orders, raw_payments).items():
+            if before:
+                rows = rows.unionByName(self._withdrawn(kind, batch_id, held, before))
+            entries[f"{kind}.0.{number:012d}"] = folder = self.log.write(kind, net(rows))
+            changes.append(self.log.rows(kind, SCHEMAS[kind], {kind: folder}).select("order_id", "bucket"))
+        touched = reduce(DataFrame.union, changes)
+        read = sorted(row[0] for row in touched.select("bucket").distinct().collect())  # likewise
+        touched = touched.select("order_id").distinct()
+
+        parts = [self._totals(entries, read, touched, 1), self._totals(held, read, touched, -1), self.log.rows(TOTALS, TOTALS_SCHEMA, held)]
         # A date without paid orders is absent; one whose amounts are all NULL has NULL revenue.
         totals = reduce(DataFrame.union, parts).groupBy("order_date").agg(
             F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("revenue"), F.sum("orders").alias("orders"),
             F.sum("valued").alias("valued")).where("orders > 0")
-        new[TOTALS] = self.warehouse.new_folder("batches", TOTALS)
-        totals.write.mode("errorifexists").parquet(new[TOTALS])
-
-        mart = self.spark.read.schema(TOTALS_SCHEMA).parquet(new[TOTALS]).select(
+        entries[TOTALS] = self.log.write(TOTALS, totals)
+        mart = self.log.rows(TOTALS, TOTALS_SCHEMA, entries).select(
             "order_date", F.when(F.col("valued") > 0, F.col("revenue")).cast("decimal(20,2)").alias("daily_revenue"))
         self.warehouse.init_tables([MART_DAILY_REVENUE], own=True)
         written = self.warehouse.write(mart.orderBy(F.col("order_date").asc_nulls_last()), MART_DAILY_REVENUE)
-        self.warehouse.commit({MART_DAILY_REVENUE: written.path}, others={"batches": new})
+
+        for kind, schema in SCHEMAS.items():
+            entries = self.log.merged(entries, kind, number, schema, net)
+        lists = self.spark.createDataFrame([(batch_id, read)], APPLIED)
+        entries = self.log.with_rows(entries, "applied", number, lists, lambda rows: rows.repartitionByRange("batch_id").sortWithinPartitions("batch_id"))
+        entries.update(_applied=str(number), _buckets=str(buckets))
+        self.warehouse.commit({MART_DAILY_REVENUE: written.path}, others={"batches": {**dict.fromkeys(held), **entries}})

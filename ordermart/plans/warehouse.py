@@ -110,11 +110,12 @@ class Warehouse:
         """Entry name -> committed version folder of one layer."""
         return self._committed().get(layer, {})
 
-    def commit_paths(self, layers: dict[str, dict[str, str]]) -> None:
+    def commit_paths(self, layers: dict[str, dict[str, str | None]]) -> None:
         """Publish entries (layer -> name -> version folder) in one new commit file;
-        entries not named keep their current folder."""
+        entries not named keep their current folder, and those without a folder (None) end."""
         committed = self._committed()
-        self.replace_entries({layer: {**committed.get(layer, {}), **paths} for layer, paths in layers.items()})
+        merged = {layer: {**committed.get(layer, {}), **paths} for layer, paths in layers.items()}
+        self.replace_entries({layer: {name: path for name, path in paths.items() if path is not None} for layer, paths in merged.items()})
 
     def replace_entries(self, layers: dict[str, dict[str, str]]) -> None:
         """Publish the whole entries of some layers in one new commit file."""
@@ -149,7 +150,7 @@ class Warehouse:
             self._made.discard(path)
 
     def commit(self, versions: dict[TableSpec, str], replace_schema: bool = False,
-               others: dict[str, dict[str, str]] | None = None) -> None:
+               others: dict[str, dict[str, str | None]] | None = None) -> None:
         """Publish new versions of some tables, of one or more layers, in one step; then the
         catalog follows. Tables not named keep their current version. ``others`` are entries
         without a catalog table (layer -> name -> version folder) that belong to the same step."""

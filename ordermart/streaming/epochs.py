@@ -7,22 +7,13 @@ a repeated one starts from the same state and replaces its own result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from ..plans.row_log import RowLog
 
-from ..plans.warehouse import Warehouse
 
-#: So many folders of rows that were added in turn are merged into one, and so many of those again.
-MERGED = 8
-
-
-class EpochState:
-    """Named entries (folders, or short texts) of one stream's sink, in the commits of a warehouse."""
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse, self.name = warehouse, name
+class EpochState(RowLog):
+    """The entries of one stream's sink."""
 
     def before(self, epoch: int) -> dict[str, str]:
         """The entries as they stood before ``epoch``."""
@@ -34,31 +25,3 @@ class EpochState:
 
     def publish(self, epoch: int, entries: Mapping[str, str]) -> None:
         self.warehouse.replace_entries({self.name: {**entries, "_epoch": str(epoch)}, f"{self.name}_before": self.before(epoch)})
-
-    def write(self, name: str, df: DataFrame) -> str:
-        """``df`` in a new folder, which readers see once an entry names it."""
-        folder = self.warehouse.new_folder(self.name, name)
-        df.write.mode("errorifexists").parquet(folder)
-        return folder
-
-    def with_rows(self, entries: Mapping[str, str], name: str, epoch: int, df: DataFrame,
-                  compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, str]:
-        """``entries`` with the rows of ``df`` added to those that ``rows`` reads under ``name``.
-
-        Folders are merged in levels, so their number grows with the logarithm of the epochs.
-        ``compact`` may replace the rows of merged folders by fewer ones that mean the same.
-        """
-        out = {**entries, f"{name}.0.{epoch:012d}": self.write(name, df)}
-        level = 0
-        while len(full := sorted(key for key in out if key.startswith(f"{name}.{level}."))) >= MERGED:
-            merged = compact(self.warehouse.spark.read.schema(df.schema).parquet(*[out.pop(key) for key in full]))
-            level += 1
-            out[f"{name}.{level}.{epoch:012d}"] = self.write(name, merged)
-        return out
-
-    def rows(self, name: str, schema: T.StructType, entries: Mapping[str, str] | None = None) -> DataFrame:
-        """All rows added under ``name``, or the one folder of that name."""
-        entries = self.warehouse.current(self.name) if entries is None else entries
-        paths = [path for key, path in sorted(entries.items()) if key == name or key.startswith(f"{name}.")]
-        spark = self.warehouse.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -8,6 +8,7 @@ import pytest
 
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import RAW_ORDERS
+from ordermart.plans import row_log
 from ordermart.streaming import epochs
 from ordermart.streaming.arrivals import received_orders, start_received_orders
 from ordermart.streaming.cohorts import retention_rates, start_cohort_retention
@@ -36,7 +37,7 @@ def run_parts(spark, folder, parts, schema, start, repeated):
 
 
 def test_unpaid_orders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(epochs, "MERGED", 2)
+    monkeypatch.setattr(row_log, "MERGED", 2)
     draw = random.Random(1)
     rows = sorted(((draw.randrange(60), draw.choice(["placed", "placed", "paid", "canceled", "Paid", None]),
                     START + dt.timedelta(hours=draw.randrange(600))) for _ in range(150)), key=lambda r: r[2])
@@ -77,7 +78,7 @@ def test_sessions(spark, tmp_path, seed):
 
 
 def test_received_orders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(epochs, "MERGED", 2)
+    monkeypatch.setattr(row_log, "MERGED", 2)
     day = START.date()
     rows = [(f"o{i % 70}", day + dt.timedelta(days=i // 10)) for i in range(100)]  # o0 to o29 come again after 7 days
     rows += [("o1", day + dt.timedelta(days=30)), ("x", day + dt.timedelta(days=30))] * 2  # long after: counts as new
@@ -87,7 +88,7 @@ def test_received_orders(spark, tmp_path, monkeypatch):
 
 
 def test_person_counts_and_retention(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(epochs, "MERGED", 2)
+    monkeypatch.setattr(row_log, "MERGED", 2)
     draw = random.Random(3)
     accounts = spark.createDataFrame([(f"a{i}", f"p{i // 2}" if i else None, "x", "y") for i in range(20)],
                                      "customer_id string, customer_unique_id string, customer_city string, customer_state string")
