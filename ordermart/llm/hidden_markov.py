@@ -64,6 +64,21 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
+def by_place(ids: np.ndarray) -> bytes:
+    """Numbers as all their lowest bytes, then all the next ones, and so on. Frequent words have small
+    numbers, so most of the upper bytes are zero and take next to no space once compressed."""
+    return ids.astype("<i4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def from_places(held: bytes) -> np.ndarray:
+    places = np.frombuffer(held, "u1").reshape(4, -1)
+    ids = places[0].astype("<i4")
+    for k in range(1, 4):
+        if places[k].any():
+            ids |= places[k].astype("<i4") << 8 * k
+    return ids
+
+
 class Model:
     """Start, transition and emission probabilities; the last symbol stands for all other words."""
 
@@ -219,7 +234,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary").alias("id"), text_bytes().alias("bytes"))
     vocabulary = stored(texts.select("id", "bytes").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = vocabulary.where(F.col("n") * FREQUENT >= total).orderBy("word").toPandas()  # FREQUENT rows at most
+    frequent = vocabulary.where(F.col("n") * FREQUENT >= total).orderBy(F.desc("n"), "word").toPandas()  # FREQUENT rows at most
     words, counts = frequent["word"].map(bytes).tolist(), frequent["n"].to_numpy(np.int64)
     rare_total, rare_distinct = total - int(counts.sum()), distinct - len(words)
     spread = total + 0.5 * (distinct + 1)
@@ -240,7 +255,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 ids = np.fromiter((known.get(w, other) for w in found), "<i4", len(found))
                 places, rare = np.flatnonzero(ids == other), {}
                 ids[places] += np.fromiter((rare.setdefault(found[i], len(rare)) for i in places.tolist()), "<i4", len(places))
-                rows.append((held_out(doc_id), len(found), ids.tobytes(), list(rare), np.bincount(ids[places] - other).tolist()))
+                rows.append((held_out(doc_id), len(found), by_place(ids), list(rare), np.bincount(ids[places] - other).tolist()))
             tested, sizes, ids, rare, times = zip(*rows) if rows else ((),) * 5
             offsets = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -262,7 +277,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((other + 1, STATES))
             for batch in batches:
-                ids = [np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()]
+                ids = [from_places(b) for b in batch.column("ids").to_pylist()]
                 if not last:
                     ids = [np.minimum(i, other) for i in ids]
                     if shared.value is None:
@@ -332,7 +347,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, model = np.log10(shares.value), final.value
         for batch in batches:
-            ids = [np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()]
+            ids = [from_places(b) for b in batch.column("ids").to_pylist()]
             words, rare_logs, times = (batch.column(c) for c in ("states", "logs", "times"))
             emits = np.asarray(words.flatten(), dtype="<i8").view("u1").reshape(-1, STATES) / level * model.emits[other]
             ids = numbered(ids, words, other, np.arange(len(emits)))
