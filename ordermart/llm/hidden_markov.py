@@ -341,7 +341,9 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     rare = uses.join(known, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(smoothed)).alias("logs"), F.sum("times").alias("times"),
-        F.sort_array(F.collect_list(F.struct("at", F.coalesce("states", unseen).alias("states")))).alias("words"))
+        # Two lists of numbers, filled in the same order, take less space than one of pairs.
+        F.collect_list("at").alias("at"), F.collect_list(F.coalesce("states", unseen)).alias("states")).withColumn(
+        "words", F.sort_array(F.arrays_zip("at", "states")))
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
