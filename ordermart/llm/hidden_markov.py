@@ -38,6 +38,9 @@ STRETCH = 512
 DRAWN = 200.0
 #: The states in which a rare word lies are drawn to those of all rare words by so many tokens.
 DRAWN_STATES = 2.0
+#: Tasks pass their expected counts on in whole parts of so many to a token: the sums then don't
+#: depend on the order of the tasks, and small counts take little space.
+PARTS = 64
 END = b""  # no word is empty
 
 
@@ -79,6 +82,11 @@ def from_places(held: bytes) -> np.ndarray:
     return ids
 
 
+def in_parts(counts: np.ndarray) -> np.ndarray:
+    """Expected counts by state (columns) as whole PARTS of a token, one row for each state."""
+    return np.rint(counts.T * PARTS).astype(np.int64)
+
+
 class Model:
     """Start, transition and emission probabilities; the last symbol stands for all other words."""
 
@@ -293,22 +301,22 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 expected_counts(shared.value.with_words(np.repeat(shared.value.emits[other:], size, axis=0)), ids, start, moves, counts)
                 emitted[:other] += counts[:other]
                 emitted[other] += counts[other:].sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, other, np.int32)), rare.dictionary, *map(pa.array, np.rint(counts[other:].T * 64) / 64)],
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, other, np.int32)), rare.dictionary, *map(pa.array, in_parts(counts[other:]))],
                                                  names=["symbol", "word", *columns])
             seen = np.flatnonzero(emitted.any(axis=1))
             # Symbols below zero hold the start counts and the transitions from each state.
             symbol = np.concatenate([seen, [-1], -2 - np.arange(STATES)])
             values = np.concatenate([emitted[seen], start[None], moves])
-            yield pa.RecordBatch.from_arrays([pa.array(symbol, pa.int32()), pa.nulls(len(symbol), pa.binary()), *map(pa.array, values.T.copy())],
+            yield pa.RecordBatch.from_arrays([pa.array(symbol, pa.int32()), pa.nulls(len(symbol), pa.binary()), *map(pa.array, in_parts(values))],
                                              names=["symbol", "word", *columns])
 
         columns = [f"s{k}" for k in range(STATES)]
-        found = training.mapInArrow(expect, "symbol int, word binary, " + ", ".join(f"{c} double" for c in columns)).groupBy("symbol", "word").agg(
+        found = training.mapInArrow(expect, "symbol int, word binary, " + ", ".join(f"{c} long" for c in columns)).groupBy("symbol", "word").agg(
             *[F.sum(c).alias(c) for c in columns])
         found = stored(found) if last else found
         sums = found.where("word IS NULL").toPandas()  # FREQUENT rows at most, and STATES + 2
         table = np.zeros((other + 1 + 1 + STATES, STATES))
-        table[sums["symbol"].to_numpy()] = sums[columns].to_numpy()
+        table[sums["symbol"].to_numpy()] = sums[columns].to_numpy() / PARTS
         emitted, start, moves = table[:other + 1], table[-1], table[-2:-2 - STATES:-1]
         if model is None:  # texts tend to stay in a state
             start, moves = emitted.sum(axis=0), np.diag(emitted.sum(axis=0)) * 0.9 + emitted.sum() * 0.1 / STATES ** 2
@@ -331,7 +339,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         return F.shiftrightunsigned(column, 8 * k).bitwiseAND(F.lit(255))
 
     known = stored(vocabulary.where(F.col("n") * FREQUENT < total).join(by_state, "word", "left").select("word", "n", packed(
-        [(F.coalesce(f"s{k}", F.lit(0.0)) + DRAWN_STATES * float(mean[k])) / (F.col("n") + DRAWN_STATES) for k in places]).alias("states")))
+        [(F.coalesce(F.col(f"s{k}") / PARTS, F.lit(0.0)) + DRAWN_STATES * float(mean[k])) / (F.col("n") + DRAWN_STATES) for k in places]).alias("states")))
     unseen = packed([F.lit(float(p)) for p in mean])
     sums = known.agg(*[F.coalesce(F.sum((F.col("n") + 0.5) * one_byte("states", k)), F.lit(0.0)) for k in places]).first()
     level = (np.array(sums) + 0.5 * np.maximum(np.rint(mean * 255), 1)) / rare_spread
@@ -340,7 +348,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     smoothed = F.coalesce("n", F.lit(0)) + 0.5
     rare = uses.join(known, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(smoothed)).alias("logs"), F.sum("times").alias("times"),
+        F.sum(F.col("times") * F.log10(smoothed)).alias("logs"),
         # Two lists of numbers, filled in the same order, take less space than one of pairs.
         F.collect_list("at").alias("at"), F.collect_list(F.coalesce("states", unseen)).alias("states")).withColumn(
         "words", F.sort_array(F.arrays_zip("at", "states")))
@@ -350,21 +358,22 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         logs, model = np.log10(shares.value), final.value
         for batch in batches:
             ids = [from_places(b) for b in batch.column("ids").to_pylist()]
-            words, rare_logs, times = (batch.column(c) for c in ("states", "logs", "times"))
+            words, rare_logs = batch.column("states"), batch.column("logs").to_numpy()
             emits = np.asarray(words.flatten(), dtype="<i8").view("u1").reshape(-1, STATES) / level * model.emits[other]
             ids = numbered(ids, words, other, np.arange(len(emits)))
             extended, scores = model.with_words(emits), np.zeros(len(ids))
             for group in groups(np.array([len(i) for i in ids])):
                 scores[group] = forward(extended, [ids[i] for i in group])[0]
             frequent = [i[i < other] for i in ids]
-            base_scores = np.array([logs[i].sum() for i in frequent]) + rare_logs.to_numpy() - times.to_numpy() * np.log10(spread)
-            scores += rare_logs.to_numpy() - times.to_numpy() * np.log10(rare_spread)
+            times = np.array([len(i) - len(f) for i, f in zip(ids, frequent)])
+            base_scores = np.array([logs[i].sum() for i in frequent]) + rare_logs - times * np.log10(spread)
+            scores += rare_logs - times * np.log10(rare_spread)
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in columns[:3]], pa.array(np.array([len(i) for i in frequent]) + batch.column("known").to_numpy()),
                  pa.array(base_scores), pa.array(scores)], names=columns)
 
     return encoded.select("row", *columns[:3], "ids").join(rare, "row", "left").select(
-        *columns[:3], "ids", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("known", "logs", "times")],
+        *columns[:3], "ids", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("known", "logs")],
         F.coalesce(F.col("words.states"), F.array().cast("array<long>")).alias("states")).mapInArrow(
         score, f"doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
         *columns[:3], "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
