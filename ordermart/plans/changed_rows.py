@@ -34,7 +34,7 @@ def _added_removed(changes: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
-def _matching(rows: DataFrame, key: str, values: DataFrame, how: str = "left_semi") -> DataFrame:
+def matching(rows: DataFrame, key: str, values: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows whose ``key`` is (left_semi) or is not (left_anti) among ``values``; NULL equals NULL."""
     values = values.select(F.col(values.columns[0]).alias("_value"))
     return rows.join(values, F.col(key).eqNullSafe(F.col("_value")), how)
@@ -73,18 +73,18 @@ def incremental_refresh(wh: Warehouse, sources: list[SourceFile]) -> list[tuple]
     frames = {spec: after[spec] for spec in STAGING_TABLES if any(counts[spec])}
     if frames:
         orders, customers, payments = after[STAGING_ORDERS], after[STAGING_CUSTOMERS], after[STAGING_PAYMENTS]
-        dates = touched_dates(changes, orders).checkpoint()
+        dates = F.broadcast(touched_dates(changes, orders).checkpoint())  # as many as days at most
         persons = touched_persons(changes, customers).checkpoint()
-        of_dates = _matching(orders.withColumn("order_date", to_date("order_purchase_timestamp")), "order_date", dates)
+        of_dates = matching(orders.withColumn("order_date", to_date("order_purchase_timestamp")), "order_date", dates)
         renewed = {
             MART_DAILY_REVENUE: ("order_date", dates, marts.daily_revenue(of_dates, payments)),
             MART_CUSTOMER_RETENTION: ("customer_unique_id", persons, marts.customer_retention(
-                orders, _matching(customers, "customer_unique_id", persons))),
+                orders, matching(customers, "customer_unique_id", persons))),
         }
         for spec, (key, values, rows) in renewed.items():
             rows = rows.checkpoint()
-            counts[spec] = _added_removed(row_changes(_matching(before[spec], key, values), rows))
+            counts[spec] = _added_removed(row_changes(matching(before[spec], key, values), rows))
             if any(counts[spec]):
-                frames[spec] = _matching(before[spec], key, values, "left_anti").unionByName(rows)
+                frames[spec] = matching(before[spec], key, values, "left_anti").unionByName(rows)
         wh.commit({spec: w.path for spec, w in write_all(wh, frames).items()})
     return [(spec.qualified, *counts.get(spec, (0, 0)), wh.row_count(spec)) for spec in specs]

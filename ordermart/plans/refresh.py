@@ -56,6 +56,21 @@ def delivered_rows(spark: SparkSession, source: SourceFile) -> DataFrame:
     return normalize_nulls(align_to_spec(_read_source(spark, source), source.spec))
 
 
+def repeated_keys(table: DataFrame, spec: TableSpec) -> tuple[int, int]:
+    """How many keys ``table`` holds more than once, and in how many rows.
+
+    Equal keys have equal hashes, so the long keys themselves are only shuffled if a hash repeats.
+    """
+    keyed = table.where(F.col(spec.key[0]).isNotNull())
+
+    def repeated(*key):
+        return keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+    if repeated(F.xxhash64(*spec.key)).isEmpty():
+        return 0, 0
+    return tuple(repeated(*spec.key).agg(F.count(F.lit(1)), F.coalesce(F.sum("copies"), F.lit(0))).first())
+
+
 def load_table(wh: Warehouse, source: SourceFile) -> int:
     """Validate and load one delivered file into its raw table; returns rows loaded.
 
@@ -78,9 +93,7 @@ def load_table(wh: Warehouse, source: SourceFile) -> int:
     written = wh.write(both, spec, checks, out_cols)
     problems = {k: v for k, v in written.metrics.items() if k != "rows" and v}
     if spec.key:
-        keys, rows = (wh.spark.read.parquet(written.path).where(F.col(spec.key[0]).isNotNull())
-                      .groupBy(*spec.key).count().where(F.col("count") > 1)
-                      .agg(F.count(F.lit(1)), F.sum("count")).first())
+        keys, rows = repeated_keys(wh.spark.read.parquet(written.path), spec)
         if keys:
             # plans.quality.primary_key_violations lists them.
             problems["repeated_keys"] = f"{keys} keys in {rows} rows"
@@ -103,11 +116,12 @@ def load_raw_tables(wh: Warehouse, sources: list[SourceFile]) -> list[tuple]:
     return report
 
 
-def write_all(wh: Warehouse, frames: dict) -> dict:
+def write_all(wh: Warehouse, frames: dict, metrics: dict | None = None) -> dict:
     """Write the tables of one layer as concurrent Spark jobs (the scheduler shares the
-    cluster between them); raises the first error after all writes have ended."""
+    cluster between them); raises the first error after all writes have ended. ``metrics`` are
+    observed in the writes of some tables, over all columns of their frames."""
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        futures = {spec: pool.submit(wh.write, df, spec) for spec, df in frames.items()}
+        futures = {spec: pool.submit(wh.write, df, spec, (metrics or {}).get(spec), spec.column_names) for spec, df in frames.items()}
         errors = [f.exception() for f in futures.values() if f.exception() is not None]
     if errors:
         raise errors[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .warehouse import Warehouse
+from .warehouse import COMPRESSION, Warehouse
 
 #: So many folders of rows that were added in turn are merged into one, and so many of those again.
 MERGED = 8
@@ -33,9 +33,9 @@ class RowLog:
         """``df`` in a new folder, which readers see once an entry names it."""
         folder = self.warehouse.new_folder(self.name, name)
         if "bucket" in df.columns:  # a large bucket is still written by several tasks
-            df.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+            df.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder, compression=COMPRESSION)
         else:
-            df.write.mode("errorifexists").parquet(folder)
+            df.write.mode("errorifexists").parquet(folder, compression=COMPRESSION)
         return folder
 
     def with_rows(self, entries: Mapping[str, str], name: str, number: int, df: DataFrame,

@@ -31,6 +31,8 @@ from ..schemas import MART_TABLES, RAW_TABLES, STAGING_TABLES, TableSpec
 
 LAYERS = ("raw", "staging", "marts")
 ALL_TABLES = RAW_TABLES + STAGING_TABLES + MART_TABLES
+#: Most stored bytes are ids of hexadecimal digits, which zstd halves and snappy leaves as they are.
+COMPRESSION = "zstd"
 
 
 def new_version_id() -> str:
@@ -259,7 +261,7 @@ class Warehouse:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *(metrics or []))
         if columns is not None:
             observed = observed.select(*columns)
-        observed.write.mode("errorifexists").parquet(path)
+        observed.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         values = obs.get
         return Written(spec, path, int(values.get("rows", 0)), values)
 
