@@ -4,16 +4,40 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Collection, Sequence
+import struct
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
-from itertools import chain
-
-import numpy as np
 
 #: Bytes of words and ids that one worker keeps. With less, rare words are encoded more often.
 CACHE_BYTES = 192 << 20
 
-RUNS = re.compile(rb"[a-z]+|[^a-z]+").findall
+#: Lower-case Latin letters with and without accents. None of them changes when a text is normalized.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c == c.lower())
+PLAIN = re.compile(f"[!-~{LETTERS}]+").fullmatch
+RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+").findall
+#: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from U+0100 on.
+PRINTED = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+BYTES = dict(zip([b for b in range(256) if b not in PRINTED], range(256, 512)))
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordIds(dict):
+    """The ids of each word, as bytes; a word that is missing is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[bytes], bytes], older: Mapping[bytes, bytes]):
+        super().__init__()
+        self.encode, self.older, self.held = encode, older, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self[word] = ids
+        self.held += len(word) + len(ids) + 130
+        return ids
 
 
 class TextEncoder:
@@ -21,9 +45,9 @@ class TextEncoder:
 
     A tokenizer that lower-cases and drops white space encodes every word alone, so such a
     tokenizer sees each distinct word once and the ids of a text are joined from its words'.
-    In a plain ASCII word the tokenizer also cuts wherever letters begin or end (an apostrophe
-    may bind them), so runs of letters are looked up alone. Any other tokenizer gets the whole
-    texts.
+    In a word of Latin letters and ASCII signs the tokenizer also cuts wherever letters begin or end
+    (an apostrophe may bind them), so runs of letters are looked up alone, in its byte-level vocabulary.
+    Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, path: str, cache_bytes: int = CACHE_BYTES):
@@ -31,53 +55,37 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokens = self.tokenizer.model.tokenize
         self.by_word = (self._ids([" \t\n\r\x0b\x0c"]) == [b""]
-                        and self._ids(["One two.3x-"]) == [b"".join(self._ids(["one", "two", ".3", "x", "-"]))])
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.held = 0
+                        and self._ids(["One two.3x-"]) == [b"".join(self._ids(["one", "two", ".3", "x", "-"]))]
+                        and self._ids(["voilà", "größe"]) == [self._letters("voilà"), self._letters("größe")])
+        self.known = WordIds(self._word, {})
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: Collection[bytes], ids: list[bytes]) -> None:
-        self.known.update(zip(words, ids))
-        self.held += sum(map(len, words)) + sum(map(len, ids)) + 130 * len(words)
-
-    def _learn_whole(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 10_000):
-            self._learn(words[at:at + 10_000], self._ids([w.decode() for w in words[at:at + 10_000]]))
-
-    def _learn_words(self, unseen: set[bytes]) -> None:
-        plain = {w: RUNS(w) for w in unseen if w.isascii() and b"'" not in w and b"<" not in w}
-        self._learn_whole([w for w in unseen if w not in plain])
-        runs = set(chain.from_iterable(plain.values())).difference(self.known)
-        letters = [r for r in runs if r.isalpha()]
-        tokens = self.tokenizer.model.tokenize
-        self._learn(letters, [np.array([t.id for t in tokens(r.decode())], "<u4").tobytes() for r in letters])
-        self._learn_whole([r for r in runs if not r.isalpha()])
-        look = self.known.__getitem__
-        mixed = [w for w, parts in plain.items() if len(parts) > 1]
-        self._learn(mixed, [b"".join(map(look, plain[w])) for w in mixed])
+        return [packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters(self, run: str) -> bytes:
+        coded = run if run.isascii() else run.encode().decode("latin-1").translate(BYTES)
+        return packed([t.id for t in self.tokens(coded)])
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.islower() and "'" not in text and "<" not in text and PLAIN(text):
+            if text.isalpha():
+                return self._letters(text)
+            return b"".join([self.known[run.encode()] for run in RUNS(text)])
+        return self._ids([text])[0]
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as bytes."""
         if not self.by_word:
             return self._ids([t.decode() for t in texts])
-        # The spelling of a special token counts, so texts that may hold one keep their case.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if self.held > self.cache_bytes // 2:
+        if self.known.held > self.cache_bytes // 2:
             # Words that are met again move over from the older half; the others go with it.
-            self.older, self.known, self.held = self.known, {}, 0
-        unseen = set(chain.from_iterable(split)).difference(self.known)
-        again = unseen.intersection(self.older)
-        self._learn(again, [self.older[word] for word in again])
-        unseen -= again
-        cased = {w for w in unseen if w != w.lower()}
-        self._learn_whole(list(cased))
-        self._learn_words(unseen - cased)
+            self.known = WordIds(self._word, dict(self.known))
         look = self.known.__getitem__
-        return [b"".join(map(look, words)) for words in split]
+        # The spelling of a special token counts, so texts that may hold one keep their case.
+        return [b"".join(map(look, (t if b"<|" in t else t.lower()).split())) for t in texts]
 
 
 @lru_cache(maxsize=2)

@@ -3,12 +3,13 @@
 import itertools
 import os
 import random
+import struct
 from itertools import accumulate, chain
 
 import numpy as np
 import pytest
 
-from ordermart.llm import contiguous_shards, hidden_markov, mixture_packing, piece_encoding, quality_rules, simhash, token_blocks
+from ordermart.llm import contiguous_shards, hidden_markov, jobs, mixture_packing, piece_encoding, quality_rules, simhash, token_blocks, token_ids
 
 rng = np.random.default_rng(5)
 
@@ -21,6 +22,23 @@ def test_blocks_round_trip(size, high):
     assert (token_blocks.unpack(token_blocks.pack(ids), size) == ids).all()
 
 
+def test_ids_by_word_are_those_of_whole_texts():
+    encoder = token_ids.TextEncoder(jobs.tokenizer(jobs.WORD_TOKENIZER), cache_bytes=20_000)
+    pick = random.Random(7)
+    # Made up for the test: letters, signs and marks that a tokenizer may bind to their neighbours.
+    signs = [*map(chr, range(1, 0x250)), *"''<|>.,12\u0338\u0301\u2014\u03b1\u4e2d\u212a" * 5, *"abcde\u00e9 " * 20]
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 30))) for _ in range(5000)] + ["A <|endoftext|> b", "<|ENDOFTEXT|>"]
+    wanted = [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids for text in texts for ids in encoder.encode([text.encode()])] == wanted
+
+
+def test_accented_words_need_no_pass_of_the_whole_tokenizer(monkeypatch):
+    encoder = token_ids.TextEncoder(jobs.tokenizer(jobs.WORD_TOKENIZER))
+    wanted = encoder._ids(["d\u00e9j\u00e0 gr\u00f6\u00dfe"])
+    monkeypatch.setattr(encoder, "_ids", None)
+    assert encoder.encode(["D\u00e9j\u00e0 gr\u00f6\u00dfe".encode()]) == wanted
+
+
 @pytest.mark.parametrize("size", [0, 1, 3000])
 def test_close_fingerprints(size):
     points = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
