@@ -3,6 +3,7 @@
 import os
 import random
 
+from ordermart.plans.changed_rows import row_changes
 from ordermart.plans.refresh import repeated_keys
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import STAGING_CUSTOMERS
@@ -22,3 +23,11 @@ def test_repeated_keys_are_counted(spark):
 
     assert count(["a", "b", None, None]) == (0, 0)
     assert count(["a", "b", "a", "c", "c", "c", None]) == (2, 5)
+
+
+def test_changed_rows_are_found_without_moving_their_text(spark):
+    before = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "c"), ("d", "d")], "x string, y string")
+    after = spark.createDataFrame([("a", None), (None, "a"), (None, "a"), ("b", "c"), ("d", None)], "x string, y string")
+    changes = row_changes(before, after)
+    assert sorted(row.change for row in changes.collect()) == [-1, -1, 1, 1]
+    assert changes.columns == ["change"]
