@@ -13,9 +13,8 @@ list, since such lists are sorted by frequency but a byte-pair model has no prob
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.storage import text_bytes
+from ordermart.llm.token_ids import packed
 
 SPACE = "▁"
-#: Words whose ids a worker keeps, up to a length; beyond that number it starts afresh.
+#: Words whose ids a worker keeps, up to a length.
 KNOWN_WORDS, KNOWN_LENGTH = 400_000, 40
 
+LATIN, OTHER = "A-Za-zÀ-ÖØ-öø-ɏ", f"[^A-Za-zÀ-ÖØ-öø-ɏ{SPACE}\n]"
+WORD = f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+"
+#: Ways to cut a text into words, the finest first. It cuts a last sign, such as a comma, off a word of letters, but no
+#: longer run of signs: of several ways to write "%%%" at one price, the choice would then no longer be that of the whole word.
+CUTS = [re.compile(pattern).findall for pattern in (f"{SPACE}*[{LATIN}]+(?={OTHER}(?:[{SPACE}\n]|\\Z))|{WORD}", WORD)]
+
+
+class KnownWords(dict):
+    """The ids of each word, as bytes; a word that is missing is searched when it is looked up."""
+
+    def __init__(self, search: Callable[[str], bytes]):
+        super().__init__()
+        self.search, self.older = search, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.search(word)
+        if len(word) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_WORDS // 2:
+                # Words that are met again move over from the older half; the others go with it.
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
 
 class PieceModel:
     """The pieces of a model file with their scores."""
@@ -42,33 +68,42 @@ class PieceModel:
         spread = np.log(np.arange(1, len(usual) + 1)) + np.log(np.sum(1 / np.arange(1, len(usual) + 1)))
         self.score = {self.pieces[i]: (-float(s), i) for i, s in zip(usual, spread)}
         self.longest = max(map(len, self.score), default=1)
-        #: All ends of pieces, so that a search backwards stops where no piece can follow.
-        self.ends = {p[at:]: None for p in self.score for at in range(1, len(p))} | self.score
+        #: All pieces by their characters from the last one on, so that a search backwards stops where no piece can follow.
+        #: Each place holds a piece's score and id (-1 for none), and the places before it.
+        self.ends: dict[str, list] = {}
+        for p, scored in self.score.items():
+            before = self.ends
+            for char in reversed(p):
+                place = before.setdefault(char, [0.0, -1, {}])
+                before = place[2]
+            place[:2] = scored
         #: A character without a piece is written as its bytes, at a price below any piece's.
         self.byte_score = -2 * float(spread[-1]) if usual else -1.0
         self.text = [p.replace(SPACE, " ").encode() for p in self.pieces]
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
-        self.known: dict[str, bytes] = {}
-        # If no piece goes on from another character to a space, or over a line's end, all paths
-        # meet there, and words can be searched alone.
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.score)
+        self.known = KnownWords(self._ids)
+        # Where no piece goes on over a cut, all paths meet there, and words can be searched alone.
+        self.words = next((words for words in CUTS if all(len(words(p)) == 1 for p in self.score)), None)
 
     def search(self, text: str) -> Iterator[list[int]]:
         """The ids of a text in runs, each given out as soon as it is final."""
-        base, due, look = 0, 4 * self.longest, self.ends.get  # base: the last final boundary
+        base, due, last_char, byte_score = 0, 4 * self.longest, self.ends.get, self.byte_score  # base: the last final boundary
         best, starts, pieces = [0.0], [0], [-1]  # of the best path to each boundary from there on
         for end, char in enumerate(text, 1):
-            top = best[-1] + (self.byte_score if char < "\x80" else self.byte_score * len(char.encode()))
-            choice, piece = end - 1, -1
-            for start in range(end - 1, base - 1, -1):
-                found = look(text[start:end], 0)
-                if found:
-                    score = best[start - base] + found[0]
+            top = best[-1] + (byte_score if char < "\x80" else byte_score * len(char.encode()))
+            start = choice = end - 1
+            piece, place = -1, last_char(char)
+            while place:
+                cost, found, before = place
+                if found >= 0:
+                    score = best[start - base] + cost
                     if score > top:
-                        top, choice, piece = score, start, found[1]
-                elif found == 0:
+                        top, choice, piece = score, start, found
+                if start == base or not before:
                     break
+                start -= 1
+                place = before.get(text[start])
             best.append(top)
             starts.append(choice)
             pieces.append(piece)
@@ -95,33 +130,23 @@ class PieceModel:
             end = start
         return ids[::-1]
 
-    def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            found = np.fromiter(chain.from_iterable(self.search(word)), "<i4").tobytes()
-            if len(word) <= KNOWN_LENGTH:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = found
-        return found
+    def _ids(self, text: str) -> bytes:
+        return b"".join(map(packed, self.search(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers. A text that isn't empty gets a space in front."""
         if not text:
             return b""
         marked = SPACE + text.replace(" ", SPACE)
-        if not self.by_word:
-            return np.fromiter(chain.from_iterable(self.search(marked)), "<i4").tobytes()
-        return b"".join(map(self._word, WORDS(marked)))
+        if self.words is None:
+            return self._ids(marked)
+        return b"".join(map(self.known.__getitem__, self.words(marked)))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of ids."""
         return b"".join(map(self.text.__getitem__, ids.tolist()))[1:]
 
 
-WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+").findall
-
-
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
     return PieceModel(path)

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 import struct
 from itertools import accumulate, chain
 
@@ -122,6 +123,14 @@ def test_streaming_search_finds_the_best_pieces():
             assert cost == pytest.approx(best(marked))
 
 
+def test_a_comma_makes_no_new_word():
+    model = piece_encoding.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "größe größe, größe. größe%%% (größe) größe,\n größe"
+    ids = np.frombuffer(model.encode(text), "<i4").tolist()
+    assert ids == list(chain.from_iterable(chain.from_iterable(map(model.search, re.findall("▁+[^▁\n]*|\n|[^▁\n]+", "▁" + text.replace(" ", "▁"))))))
+    assert "▁größe" in model.known and not {"▁größe,", "▁größe."} & set(model.known)
+
+
 def test_binomial_tail():
     exact = sum(0.9 ** (20 - k) * 0.1 ** k * c for k, c in ((0, 1), (1, 20), (2, 190)))
     assert quality_rules.tail(2, 20, 0.1) == pytest.approx(exact)
