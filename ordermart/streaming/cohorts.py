@@ -3,14 +3,12 @@
 A person's cohort is the month of their first delivered purchase, so a late order can
 move a person, and all of their months, to an earlier cohort. The sink keeps the distinct
 (person, purchase month) pairs, and how many persons of each cohort bought in each later month. A
-micro-batch looks up the pairs of its own persons only, counts them without and with its new
-pairs, and adds the difference.
+micro-batch gathers the months of each person once, counts those of its own persons without and with
+their new months, and adds the difference.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,21 +27,33 @@ STATE = "cohort_retention"
 
 
 def person_months(orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
-    """Distinct (person, purchase month) of delivered orders of known accounts, without
-    NULL persons or NULL purchase times."""
+    """(person, purchase month) of delivered orders of known accounts, without NULL persons or
+    NULL purchase times. The months are gathered by account before the person is looked up, so an
+    account with many orders is one row of that join."""
     staged = staging.stage_orders(normalize_nulls(orders), dedupe=False)
-    rows = marts.delivered_orders_with_person(staged, staged_customers)
-    return (rows.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-            .select("customer_unique_id", month_start(to_date("order_purchase_timestamp")).alias("purchase_month"))
-            .distinct())
+    months = (marts.delivered(staged).where(F.col("order_purchase_timestamp").isNotNull()).groupBy("customer_id")
+              .agg(F.collect_set(month_start(to_date("order_purchase_timestamp"))).alias("months")))
+    persons = staged_customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    return months.join(persons, "customer_id").select("customer_unique_id", F.explode("months").alias("purchase_month"))
+
+
+def changed_persons(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Persons with a month in ``new`` that ``known`` lacks: their ``known`` months and the ``added`` ones."""
+    pairs = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    months = pairs.groupBy("customer_unique_id").agg(
+        F.collect_set(F.when(~F.col("is_new"), F.col("purchase_month"))).alias("known"),
+        F.collect_set(F.when(F.col("is_new"), F.col("purchase_month"))).alias("new"))
+    return months.select("customer_unique_id", "known", F.array_except("new", "known").alias("added")).where(F.size("added") > 0)
 
 
-def active_counts(pairs: DataFrame, sign: int = 1) -> DataFrame:
-    """By cohort and month offset: the persons active in distinct ``pairs``, times ``sign``."""
-    cohorts = pairs.groupBy("customer_unique_id").agg(F.min("purchase_month").alias("cohort_month"))
-    return (pairs.join(cohorts, "customer_unique_id")
-            .withColumn("month_offset", month_offset("purchase_month", "cohort_month"))
-            .groupBy("cohort_month", "month_offset").agg((F.count(F.lit(1)) * sign).alias("active_customers")))
+def active_changes(persons: DataFrame) -> DataFrame:
+    """By cohort and month offset: how the number of active persons changes with the added months."""
+    before = F.struct(F.col("known").alias("months"), F.lit(-1).alias("sign"))
+    after = F.struct(F.concat("known", "added").alias("months"), F.lit(1).alias("sign"))
+    return (persons.select(F.inline(F.array(before, after)))
+            .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("purchase_month"), "sign")
+            .groupBy("cohort_month", month_offset("purchase_month", "cohort_month").alias("month_offset"))
+            .agg(F.sum("sign").alias("active_customers")))
 
 
 def start_cohort_retention(orders: DataFrame, staged_customers: DataFrame, warehouse: Warehouse,
@@ -53,17 +63,14 @@ def start_cohort_retention(orders: DataFrame, staged_customers: DataFrame, wareh
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         held = state.before(epoch_id)
-        new = person_months(batch, staged_customers).persist()
+        persons = changed_persons(state.rows("pairs", PERSON_MONTHS, held), person_months(batch, staged_customers)).persist()
         try:
-            known = state.rows("pairs", PERSON_MONTHS, held).join(new.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")
-            added = new.join(known, PERSON_MONTHS.names, "left_anti").select(*PERSON_MONTHS.names)
-            parts = [state.rows("active", ACTIVE, held), active_counts(known, -1), active_counts(known.unionByName(added))]
-            active = reduce(DataFrame.unionByName, parts).groupBy("cohort_month", "month_offset").agg(
+            entries = state.with_rows(held, "pairs", epoch_id, persons.select("customer_unique_id", F.explode("added").alias("purchase_month")))
+            active = state.rows("active", ACTIVE, held).unionByName(active_changes(persons)).groupBy("cohort_month", "month_offset").agg(
                 F.sum("active_customers").alias("active_customers")).where("active_customers > 0")
-            entries = state.with_rows(held, "pairs", epoch_id, added)
             state.publish(epoch_id, {**entries, "active": state.write("active", active)})
         finally:
-            new.unpersist()
+            persons.unpersist()
 
     writer = orders.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -11,7 +11,7 @@ from ordermart.schemas import RAW_ORDERS
 from ordermart.plans import row_log
 from ordermart.streaming import epochs
 from ordermart.streaming.arrivals import received_orders, start_received_orders
-from ordermart.streaming.cohorts import retention_rates, start_cohort_retention
+from ordermart.streaming.cohorts import person_months, retention_rates, start_cohort_retention
 from ordermart.streaming.persons import person_counts, start_person_order_counts
 from ordermart.streaming.sessions import event_sessions, start_event_sessions
 from ordermart.streaming.unpaid import start_unpaid_order_alerts, unpaid_orders
@@ -122,3 +122,11 @@ def test_a_new_checkpoint_needs_a_new_warehouse(spark, tmp_path):
     assert state.before(3) == {} and state.before(4)["a"] == "y"
     with pytest.raises(ValueError):
         state.before(2)
+
+
+def test_months_of_a_batch_are_gathered_by_account_before_the_join(spark):
+    orders = spark.createDataFrame([(f"o{i}", "a", "delivered", f"2024-0{i % 2 + 1}-05", None, None, None, None) for i in range(50)], RAW_ORDERS.schema)
+    accounts = spark.createDataFrame([("a", "p", "x", "y")], "customer_id string, customer_unique_id string, customer_city string, customer_state string")
+    months = person_months(orders, accounts.hint("merge"))
+    assert months._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # one for each side
+    assert sorted(str(r["purchase_month"]) for r in months.collect()) == ["2024-01-01", "2024-02-01"]
