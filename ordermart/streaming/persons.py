@@ -1,10 +1,9 @@
 """Running delivered-order counts and latest purchase per person from the order stream.
 
-A stream-static join attaches the person (the account table is fixed); the keyed
-aggregation keeps one state row per person, combined per micro-batch before the
-shuffle, so a hot person adds one partial row per task, not one per order. Each micro-batch
-stores the full totals of the persons it changed, and nothing else. Totals only grow, so a
-person's greatest ones are the current ones.
+Each micro-batch counts its orders by account, looks up the person of each account (the account
+table is fixed) and stores what it adds to each person. A hot account is one row of that join, and
+no totals are read or written again, so a micro-batch costs what its own orders cost. The additions are
+summed when they are read, and when folders of them are merged.
 """
 
 from __future__ import annotations
@@ -21,21 +20,19 @@ from .epochs import EpochState
 
 PERSON_COUNTS = T.StructType([T.StructField("customer_unique_id", T.StringType()), T.StructField("delivered_orders", T.LongType()),
                               T.StructField("last_purchase", T.TimestampNTZType())])
-STATE = "person_counts"
+STATE = "person_additions"
 
 
-def person_order_counts(orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
-    """Delivered orders of known accounts counted per person (batch or streaming input)."""
-    staged = staging.stage_orders(normalize_nulls(orders), dedupe=False)
-    with_person = marts.delivered_orders_with_person(staged, staged_customers)
-    return with_person.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.max("order_purchase_timestamp").alias("last_purchase"))
+def summed(counts: DataFrame, key: str = "customer_unique_id") -> DataFrame:
+    """Counts added up, and the latest purchase, by ``key``."""
+    return counts.groupBy(key).agg(F.sum("delivered_orders").alias("delivered_orders"), F.max("last_purchase").alias("last_purchase"))
 
 
-def newest(totals: DataFrame) -> DataFrame:
-    """The current totals of each person among older ones."""
-    return totals.groupBy("customer_unique_id").agg(F.max("delivered_orders").alias("delivered_orders"), F.max("last_purchase").alias("last_purchase"))
+def person_order_counts(orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Delivered orders of known accounts counted per person."""
+    staged = staging.stage_orders(normalize_nulls(orders), dedupe=False)
+    accounts = summed(marts.delivered(staged).select("customer_id", F.lit(1).alias("delivered_orders"), F.col("order_purchase_timestamp").alias("last_purchase")), "customer_id")
+    return summed(accounts.join(staged_customers.select("customer_id", "customer_unique_id"), "customer_id"))
 
 
 def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, warehouse: Warehouse,
@@ -43,11 +40,11 @@ def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, wa
     """Start the stream; ``person_counts`` reads the current result."""
     state = EpochState(warehouse, STATE)
 
-    def each_batch(updated: DataFrame, epoch_id: int) -> None:
-        state.publish(epoch_id, state.with_rows(state.before(epoch_id), "totals", epoch_id, updated.select(*PERSON_COUNTS.names), newest))
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        added = person_order_counts(batch, staged_customers).select(*PERSON_COUNTS.names)
+        state.publish(epoch_id, state.with_rows(state.before(epoch_id), "added", epoch_id, added, summed))
 
-    writer = (person_order_counts(orders, staged_customers).writeStream.outputMode("update")
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
+    writer = orders.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -55,4 +52,4 @@ def start_person_order_counts(orders: DataFrame, staged_customers: DataFrame, wa
 
 def person_counts(warehouse: Warehouse) -> DataFrame:
     """By person: delivered_orders and last_purchase."""
-    return newest(EpochState(warehouse, STATE).rows("totals", PERSON_COUNTS))
+    return summed(EpochState(warehouse, STATE).rows("added", PERSON_COUNTS))

@@ -130,3 +130,11 @@ def test_months_of_a_batch_are_gathered_by_account_before_the_join(spark):
     months = person_months(orders, accounts.hint("merge"))
     assert months._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # one for each side
     assert sorted(str(r["purchase_month"]) for r in months.collect()) == ["2024-01-01", "2024-02-01"]
+
+
+def test_person_counts_keep_no_second_copy_of_all_totals(spark, tmp_path):
+    accounts = spark.createDataFrame([("a", "p", "x", "y")], "customer_id string, customer_unique_id string, customer_city string, customer_state string")
+    parts = [[(f"o{i}", "a", "delivered", f"2024-01-0{i}", None, None, None, None)] for i in (1, 2)]
+    wh = run_parts(spark, tmp_path, parts, RAW_ORDERS.schema, lambda *a: start_person_order_counts(a[0], accounts, *a[1:]), {1})
+    assert [tuple(r)[:2] for r in person_counts(wh).collect()] == [("p", 2)]
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
