@@ -5,7 +5,7 @@ replaces its rows: the store takes back what the batch held before and adds what
 nothing counts twice and rows that a corrected batch no longer holds stop counting.
 
 Only the orders named by a batch, or by the version that it replaces, can change revenue. Stored rows
-lie in buckets by order id, and only the buckets of these orders are read. What the orders add to each
+lie in buckets by order id, and only the buckets of these orders are read, once. What the orders add to each
 date is computed without and with the batch, and the difference goes to the stored totals by date, so
 the result equals a full rebuild. Rows, totals and mart are published in one commit: a batch that was
 interrupted can simply be applied again.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import to_date
+from ..functions.ids import packed
 from ..functions.tokens import normalize_nulls
 from ..schemas import MART_DAILY_REVENUE
 from . import marts, staging
@@ -86,14 +87,26 @@ class RevenueStore:
         rows = self._stored(kind, held, buckets).where(F.col("batch_id") == batch_id)
         return rows.select(*[(-F.col(c)).cast(rows.schema[c].dataType).alias(c) if c in MEASURES else c for c in rows.columns])
 
-    def _totals(self, entries: dict[str, str], buckets: list[int], touched: DataFrame, sign: int) -> DataFrame:
-        """What the ``touched`` orders add to each date by the rows that ``entries`` name, times ``sign``."""
-        orders, payments = (self._stored(kind, entries, buckets).join(touched, "order_id", "left_semi") for kind in SCHEMAS)
-        latest = net(orders).groupBy("order_id").agg(F.max(F.struct("batch_id", "order_purchase_timestamp", "order_status")).alias("last"))
-        paid = payments.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in MEASURES]).where("copies > 0")
-        return marts.delivered(latest.select("order_id", "last.*")).join(paid, "order_id").select(
-            to_date("order_purchase_timestamp").alias("order_date"), (F.col("paid") * sign).cast(REVENUE).alias("revenue"),
-            F.lit(sign).cast("long").alias("orders"), F.when(F.col("valued") > 0, sign).otherwise(0).cast("long").alias("valued"))
+    def _changes(self, held: dict[str, str], added: dict[str, str], buckets: list[int], touched: DataFrame) -> DataFrame:
+        """What the ``touched`` orders add to each date once the rows of ``added`` join those of ``held``, and, below
+        zero, what they added before."""
+        def counted(kind: str) -> DataFrame:
+            """Stored rows of the orders, with each measure as it counts now and as it counted before."""
+            measures = [c for c in SCHEMAS[kind].names if c in MEASURES]
+            now, before = (self._stored(kind, entries, buckets).withColumns({f"{c}_before": F.col(c) * share for c in measures})
+                           for entries, share in ((added, 0), (held, 1)))
+            return now.unionByName(before).withColumn("order_id", packed("order_id")).join(touched, "order_id", "left_semi")
+
+        row = ("batch_id", "order_purchase_timestamp", "order_status")
+        copies = counted("orders").groupBy("order_id", *row).agg(F.sum("copies").alias("now"), F.sum("copies_before").alias("before"))
+        latest = copies.groupBy("order_id").agg(*[F.max(F.when(F.col(c) != 0, F.struct(*row))).alias(c) for c in ("now", "before")])
+        paid = counted("payments").groupBy("order_id").agg(*[F.sum(f"{c}{when}").alias(f"{c}{when}") for c in MEASURES for when in ("", "_before")])
+        both = F.array(*[F.struct(F.col(last).alias("last"), *[F.col(f"{c}{when}").alias(c) for c in MEASURES], F.lit(sign).alias("sign"))
+                         for last, when, sign in (("now", "", 1), ("before", "_before", -1))])
+        states = latest.join(paid, "order_id").select(F.inline(both)).where("copies > 0").select("last.*", *MEASURES, "sign")
+        return marts.delivered(states).select(
+            to_date("order_purchase_timestamp").alias("order_date"), (F.col("paid") * F.col("sign")).cast(REVENUE).alias("revenue"),
+            F.col("sign").cast("long").alias("orders"), F.when(F.col("valued") > 0, F.col("sign")).otherwise(0).cast("long").alias("valued"))
 
     def apply_batch(self, batch_id: str, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
         """Store one batch of raw rows (tokens are turned into NULL) and merge what it changes
@@ -103,17 +116,18 @@ class RevenueStore:
         lists = self.log.rows("applied", APPLIED, held).where(F.col("batch_id") == batch_id)
         before = [row[0] for row in lists.select(F.explode("buckets")).distinct().collect()]  # as many as buckets at most
 
-        entries, changes = dict(held), []
+        added, changes = {}, []
         for kind, rows in self._staged(batch_id, buckets, raw_orders, raw_payments).items():
-            if before:
-                rows = rows.unionByName(self._withdrawn(kind, batch_id, held, before))
-            entries[f"{kind}.0.{number:012d}"] = folder = self.log.write(kind, net(rows))
-            changes.append(self.log.rows(kind, SCHEMAS[kind], {kind: folder}).select("order_id", "bucket"))
+            if before:  # rows that the batch held already cancel out
+                rows = net(rows.unionByName(self._withdrawn(kind, batch_id, held, before)))
+            added[f"{kind}.0.{number:012d}"] = self.log.write(kind, rows)
+            changes.append(self.log.rows(kind, SCHEMAS[kind], added).select("order_id", "bucket"))
+        entries = {**held, **added}
         touched = reduce(DataFrame.union, changes)
         read = sorted(row[0] for row in touched.select("bucket").distinct().collect())  # likewise
-        touched = touched.select("order_id").distinct()
+        touched = touched.select(packed("order_id").alias("order_id")).distinct()
 
-        parts = [self._totals(entries, read, touched, 1), self._totals(held, read, touched, -1), self.log.rows(TOTALS, TOTALS_SCHEMA, held)]
+        parts = [self._changes(held, added, read, touched), self.log.rows(TOTALS, TOTALS_SCHEMA, held)]
         # A date without paid orders is absent; one whose amounts are all NULL has NULL revenue.
         totals = reduce(DataFrame.union, parts).groupBy("order_date").agg(
             F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("revenue"), F.sum("orders").alias("orders"),

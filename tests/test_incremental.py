@@ -99,6 +99,21 @@ def test_a_batch_reads_only_the_buckets_of_its_orders(spark, tmp_path, monkeypat
     assert len(read) == 4 and len(folders) == 1
 
 
+def test_a_batch_reads_stored_rows_once(spark, tmp_path, monkeypatch):
+    store, read = RevenueStore(spark, str(tmp_path), buckets=1), []
+    apply_rows(spark, store, "b1", [("a", JAN, "delivered")], [("a", 1, "1.00")])
+    stored = store._stored
+
+    def watched(*args):
+        rows = stored(*args)
+        read.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(store, "_stored", watched)
+    assert apply_rows(spark, store, "b2", [("a", FEB, "delivered")], [("a", 2, "5.00")]) == {"2018-02-01": "6.00"}
+    assert len(read) == len(set(read)) == 4
+
+
 def test_the_commit_does_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(row_log, "MERGED", 2)
     store = RevenueStore(spark, str(tmp_path), buckets=1)
