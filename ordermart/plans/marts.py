@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import days_between, month_start, to_date
+from ..functions.ids import packed, unpacked
 from ..operators.sequence import ordered_sequence, time_buckets
 from ..operators.skew import salted_lookup_join
 
@@ -36,7 +37,8 @@ def matched_order_revenue(staged_orders: DataFrame, staged_payments: DataFrame,
     Columns: order_id, customer_id, order_purchase_timestamp, order_revenue, payment_rows.
     """
     orders = delivered(staged_orders, status).select("order_id", "customer_id", "order_purchase_timestamp")
-    return orders.join(order_payment_totals(staged_payments), "order_id", "inner")
+    orders, payments = (rows.withColumn("order_id", packed("order_id")) for rows in (orders, staged_payments))
+    return orders.join(order_payment_totals(payments), "order_id", "inner").withColumn("order_id", unpacked("order_id"))
 
 
 def daily_revenue(staged_orders: DataFrame, staged_payments: DataFrame, status: str = DELIVERED) -> DataFrame:
@@ -65,7 +67,9 @@ def delivered_orders_with_person(staged_orders: DataFrame, staged_customers: Dat
     accounts = staged_customers.select("customer_id", "customer_unique_id")
     if not salted or orders.isStreaming:
         return orders.join(accounts, "customer_id", "inner")
-    return salted_lookup_join(orders, accounts, "customer_id", identity=["order_id"])
+    orders, accounts = orders.withColumn("order_id", packed("order_id")), accounts.withColumn("customer_unique_id", packed("customer_unique_id"))
+    joined = salted_lookup_join(orders, accounts, "customer_id", identity=["order_id"])
+    return joined.withColumns({c: unpacked(c) for c in ("order_id", "customer_unique_id")})
 
 
 def purchase_sequence(orders_with_person: DataFrame, revenue_col: str | None = None) -> DataFrame:
