@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ids import packed, unpacked
+
 _UNB_P = Window.unboundedPreceding
 _UNB_F = Window.unboundedFollowing
 
@@ -79,7 +81,7 @@ def ordered_sequence(
     # summary side carry the same columns into the bucket shuffle and share it.
     rows = df.withColumns({
         "_g_null": F.col(group).isNull(),
-        "_g_value": F.coalesce(F.col(group).cast("string"), F.lit("")),
+        "_g_value": F.coalesce(packed(F.col(group).cast("string")), F.lit(b"")),
         **{name: expr for name, expr in buckets},
     }).drop(group)
     keys = ["_g_null", "_g_value", *bucket_names]
@@ -122,7 +124,7 @@ def ordered_sequence(
 
     joined = rows.join(summary, on=keys, how="inner")
     out_cols: dict[str, Column] = {
-        group: F.when(~F.col("_g_null"), F.col("_g_value")).cast(group_type),
+        group: F.when(~F.col("_g_null"), unpacked("_g_value")).cast(group_type),
     }
     if seq:
         out_cols[seq] = (F.col("_s_off") + F.col("_l_rn")).cast("long")

@@ -15,6 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.ids import packed, unpacked
 
 #: Keys that a sketch tracks for each one that may be hot.
 TRACKED = 8
@@ -47,4 +50,9 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, identity: S
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*identity), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     salted_lookup = lookup.join(hot, key, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    return salted_rows.drop("_hot").join(salted_lookup.drop("_hot"), [key, "_salt"], "inner").drop("_salt")
+    sides = [side.drop("_hot") for side in (salted_rows, salted_lookup)]
+    texts = all(side.schema[key].dataType == T.StringType() for side in sides)
+    if texts:
+        sides = [side.withColumn(key, packed(key)) for side in sides]
+    joined = sides[0].join(sides[1], [key, "_salt"], "inner").drop("_salt")
+    return joined.withColumn(key, unpacked(key)) if texts else joined

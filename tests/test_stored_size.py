@@ -77,4 +77,4 @@ def test_marts_move_ids_as_bytes(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    assert sizes[1] < 68  # two ids of 32 digits, a time and an amount for each order
+    assert sizes[0] < 168 and sizes[1] < 68  # with ids as texts: 181 and 79
